@@ -24,7 +24,7 @@ def file_day(path: Column) -> Column:
     name = _name(path)
     parts = F.split(name, "_", -1)
     text = F.get(parts, 1)
-    day = F.try_to_date(text, F.lit("yyyy-MM-dd"))
+    day = F.try_to_date(text, "yyyy-MM-dd")
     ok = (F.size(parts) >= 3) & text.rlike(_ISO_DAY) & ~name.endswith(".count")
     return F.when(ok & (F.date_format(day, "yyyy-MM-dd") == text), day)
 

@@ -169,22 +169,27 @@ def best_path_spans(phrase: Column, pieces: Column, total: int) -> Column:
         gap = F.array_repeat(F.lit(None).cast(cand_type), x["e"] - F.size(best))
         return F.when(F.size(best) > x["e"], replace).otherwise(F.concat(best, gap, F.array(cand)))
 
-    best = F.aggregate(edges, start, relax)
     n_chars = F.length(phrase)
+    span_type = "array<struct<s:int,len:int>>"
+
+    def backtrack(best):
+        # Runs once on the finished table: walk the back-pointers from the
+        # end of the phrase to its start.
+        def back(acc, _):
+            step = -F.get(best, acc["p"])["nl"]
+            return F.when(
+                acc["p"] > 0,
+                F.struct(
+                    (acc["p"] - step).alias("p"),
+                    F.array_prepend(acc["t"], F.struct((acc["p"] - step).alias("s"), step.alias("len"))).alias("t"),
+                ),
+            ).otherwise(acc)
+
+        init = F.struct(n_chars.alias("p"), F.array().cast(span_type).alias("t"))
+        return F.aggregate(F.sequence(F.lit(1), F.greatest(n_chars, F.lit(1))), init, back)["t"]
 
-    def back(acc, _):
-        step = -F.get(best, acc["p"])["nl"]
-        return F.when(
-            acc["p"] > 0,
-            F.struct(
-                (acc["p"] - step).alias("p"),
-                F.array_prepend(acc["t"], F.struct((acc["p"] - step).alias("s"), step.alias("len"))).alias("t"),
-            ),
-        ).otherwise(acc)
-
-    init = F.struct(n_chars.alias("p"), F.array().cast("array<struct<s:int,len:int>>").alias("t"))
-    spans = F.aggregate(F.sequence(F.lit(1), F.greatest(n_chars, F.lit(1))), init, back)["t"]
-    return F.when(n_chars > 0, spans).otherwise(F.array().cast("array<struct<s:int,len:int>>"))
+    spans = F.aggregate(edges, start, relax, backtrack)
+    return F.when(n_chars > 0, spans).otherwise(F.array().cast(span_type))
 
 
 def best_path_tokens(phrase: Column, pieces: Column, total: int) -> Column:
