@@ -56,31 +56,3 @@ def text_after_marker(col: Column, marker: str) -> Column:
     rest = F.substring(col, F.instr(col, marker) + len(marker), 1 << 30)
     cut = F.substring_index(F.substring_index(rest, "&", 1), marker, 1)
     return F.when(col.contains(marker), cut)
-
-
-def phrase_runs(col: Column) -> Column:
-    """Array of ``struct(s, run, kind)`` covering the text, in order.
-
-    ``s`` is the 0-based start offset in characters (code points), ``kind`` is
-    ``han``, ``word`` (letters and digits) or ``other`` (one character).
-    """
-    runs = F.regexp_extract_all(col, F.lit(RUN_PATTERN), 1)
-    starts = F.aggregate(
-        runs,
-        F.struct(F.array().cast("array<int>").alias("s"), F.lit(0).alias("at")),
-        lambda acc, r: F.struct(
-            F.array_append(acc["s"], acc["at"]).alias("s"),
-            (acc["at"] + F.length(r)).alias("at"),
-        ),
-    )["s"]
-    return F.transform(
-        runs,
-        lambda r, i: F.struct(
-            F.get(starts, i).alias("s"),
-            r.alias("run"),
-            F.when(r.rlike(HAN_RUN), F.lit("han"))
-            .when(r.rlike(WORD_RUN), F.lit("word"))
-            .otherwise(F.lit("other"))
-            .alias("kind"),
-        ),
-    )

@@ -10,13 +10,15 @@ Two modes over a dictionary table ``(word, freq)``:
   unknown character has frequency 1.  Among equal costs the longer final piece
   wins.  Every other run, and every other single character, is one token.
 
-The work runs once per distinct phrase.  Candidate substrings of each Han run,
-no longer than the longest dictionary word, are exploded and matched to the
-dictionary with a (size-checked) broadcast join; the matches are regrouped by
-phrase, which needs no second shuffle because the distinct step already
-partitioned the phrases.  The path search runs in the JVM as higher-order
-array functions.  Callers join the token arrays back to their rows by phrase,
-after pre-aggregating their rows per phrase.
+A phrase is first cut into runs (one row per run).  Han runs are segmented
+independently of one another, so each *distinct* Han run is segmented once,
+however many phrases hold it: its candidate substrings, no longer than the
+longest dictionary word, are exploded and matched to the dictionary with a
+(size-checked) broadcast join, regrouped by run, and the path search runs in
+the JVM as higher-order array functions over that one short run.  The tokens
+of a phrase are then reassembled from its runs in order.  Callers join the
+token arrays back to their rows by phrase, after pre-aggregating their rows
+per phrase.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagewise.functions.text import phrase_runs
+from pagewise.functions.text import HAN_RUN, RUN_PATTERN, WORD_RUN
 from pagewise.session import dimension
 
 _HAN_WORD = r"^\p{IsHan}+$"
@@ -58,181 +60,187 @@ def lexicon(dictionary: DataFrame) -> Lexicon:
     return Lexicon(words=words, max_len=max(max_len, 1), total=total)
 
 
-def _han_candidates(runs: Column, max_len: int, min_len: int) -> Column:
-    """``struct(s, len, piece)`` for each substring of each Han run."""
-    han = F.filter(runs, lambda r: r["kind"] == "han")
+def _runs(phrases: DataFrame, col: str) -> DataFrame:
+    """``phrase, i, run, kind``: one row per run of each distinct phrase."""
+    distinct = phrases.select(F.col(col).alias("phrase")).where(F.col("phrase").isNotNull()).distinct()
+    runs = distinct.select("phrase", F.posexplode(F.regexp_extract_all("phrase", F.lit(RUN_PATTERN), 1)).alias("i", "run"))
+    kind = (
+        F.when(F.col("run").rlike(HAN_RUN), F.lit("han"))
+        .when(F.col("run").rlike(WORD_RUN), F.lit("word"))
+        .otherwise(F.lit("other"))
+    )
+    return runs.withColumn("kind", kind)
 
-    def from_run(r):
-        n_chars = F.length(r["run"])
 
-        def at(i):
-            longest = F.least(F.lit(max_len), n_chars - i)
-            return F.transform(
-                F.sequence(F.lit(1), longest),
-                lambda n: F.struct(
-                    (r["s"] + i).alias("s"),
-                    n.alias("len"),
-                    F.substring(r["run"], i + 1, n).alias("piece"),
-                ),
-            )
+def _candidates(run: Column, max_len: int, min_len: int) -> Column:
+    """``struct(s, len, piece)`` for each substring of a Han run, ``s`` 0-based."""
+    n_chars = F.length(run)
 
-        return F.flatten(F.transform(F.sequence(F.lit(0), n_chars - 1), at))
+    def at(i):
+        longest = F.least(F.lit(max_len), n_chars - i)
+        return F.transform(
+            F.sequence(F.lit(min_len), F.greatest(longest, F.lit(min_len))),
+            lambda n: F.struct(i.alias("s"), n.alias("len"), F.substring(run, i + 1, n).alias("piece")),
+        )
 
-    cands = F.flatten(F.transform(han, from_run))
-    if min_len > 1:
-        cands = F.filter(cands, lambda c: c["len"] >= min_len)
-    return cands
+    cands = F.flatten(F.transform(F.sequence(F.lit(0), n_chars - 1), at))
+    return F.filter(cands, lambda c: c["s"] + c["len"] <= n_chars)
 
 
-def _matched_pieces(phrases: DataFrame, col: str, lex: Lexicon, min_len: int) -> DataFrame:
-    """One row per distinct phrase with its dictionary-matched pieces.
+def _run_pieces(runs: DataFrame, lex: Lexicon, min_len: int) -> DataFrame:
+    """``run, pieces`` for each distinct Han run of ``runs``.
 
-    Output: ``phrase``, ``pieces`` = array of ``struct(s, len, freq)``, where
-    ``freq`` is null for a single character that is no word.
+    ``pieces`` = array of ``struct(s, len, freq)``: dictionary words of at
+    least ``min_len`` characters, plus (when ``min_len`` is 1) every single
+    character, with a null ``freq`` when it is no word.
     """
-    distinct = phrases.select(F.col(col).alias("phrase")).where(F.col("phrase").isNotNull()).distinct()
-    exploded = distinct.select(
-        "phrase",
-        F.explode_outer(_han_candidates(phrase_runs(F.col("phrase")), lex.max_len, min_len)).alias("c"),
-    ).select("phrase", F.col("c.s").alias("s"), F.col("c.len").alias("len"), F.col("c.piece").alias("piece"))
+    distinct = runs.where(F.col("kind") == "han").select("run").distinct()
+    exploded = distinct.select("run", F.explode_outer(_candidates(F.col("run"), lex.max_len, min_len)).alias("c"))
+    flat = exploded.select("run", F.col("c.s").alias("s"), F.col("c.len").alias("len"), F.col("c.piece").alias("piece"))
     words = dimension(lex.words).select(F.col("word").alias("piece"), "freq")
-    joined = exploded.join(words, "piece", "left")
+    joined = flat.join(words, "piece", "left")
     keep = F.col("s").isNotNull() & (F.col("freq").isNotNull() | (F.col("len") == 1))
-    return joined.groupBy("phrase").agg(
-        F.collect_list(F.when(keep, F.struct("s", "len", "freq"))).alias("pieces")
-    )
+    return joined.groupBy("run").agg(F.collect_list(F.when(keep, F.struct("s", "len", "freq"))).alias("pieces"))
 
 
-def all_words_tokens(phrase: Column, pieces: Column) -> Column:
-    """All-words tokens of ``phrase`` from its matched pieces, in offset order."""
-    runs = phrase_runs(phrase)
+def all_words_spans(run: Column, pieces: Column) -> Column:
+    """All-words pieces of one Han run as ``struct(s, len)``, by offset then length."""
     words = F.filter(pieces, lambda p: p["len"] >= 2)
-    word_items = F.transform(
-        words, lambda w: F.struct(w["s"].alias("s"), w["len"].alias("len"))
-    )
 
-    def han_chars(r):
-        def char_at(i):
-            pos = r["s"] + i
-            covered = F.exists(words, lambda w: (w["s"] <= pos) & (pos < w["s"] + w["len"]))
-            return F.when(~covered, F.struct(pos.alias("s"), F.lit(1).alias("len")))
+    def single(i):
+        covered = F.exists(words, lambda w: (w["s"] <= i) & (i < w["s"] + w["len"]))
+        return F.when(~covered, F.struct(i.alias("s"), F.lit(1).alias("len")))
 
-        return F.transform(F.sequence(F.lit(0), F.length(r["run"]) - 1), char_at)
+    singles = F.filter(F.transform(F.sequence(F.lit(0), F.length(run) - 1), single), lambda x: x.isNotNull())
+    word_spans = F.transform(words, lambda w: F.struct(w["s"].alias("s"), w["len"].alias("len")))
+    return F.array_sort(F.concat(word_spans, singles))
 
-    singles = F.filter(
-        F.flatten(F.transform(F.filter(runs, lambda r: r["kind"] == "han"), han_chars)),
-        lambda x: x.isNotNull(),
-    )
-    letter_runs = F.transform(
-        F.filter(runs, lambda r: r["kind"] == "word"),
-        lambda r: F.struct(r["s"].alias("s"), F.length(r["run"]).alias("len")),
-    )
-    spans = F.array_sort(F.concat(word_items, singles, letter_runs))
-    return F.transform(spans, lambda x: F.substring(phrase, x["s"] + 1, x["len"]))
-
-
-def best_path_spans(phrase: Column, pieces: Column, total: int) -> Column:
-    """Best-path pieces of ``phrase`` as ``struct(s, len)``, in order."""
-    unknown_cost = F.lit(int(round(1e6 * math.log(total))) if total > 0 else 0).cast("bigint")
-    runs = phrase_runs(phrase)
-    han_edges = F.transform(
-        pieces,
-        lambda p: F.struct(
-            (p["s"] + p["len"]).alias("e"),
-            p["len"].alias("len"),
-            F.coalesce(
-                F.round(F.lit(1e6) * F.log(F.lit(float(total)) / p["freq"].cast("double"))).cast("bigint"),
-                unknown_cost,
-            ).alias("cost"),
-        ),
-    )
-    forced = F.transform(
-        F.filter(runs, lambda r: r["kind"] != "han"),
-        lambda r: F.struct(
-            (r["s"] + F.length(r["run"])).alias("e"),
-            F.length(r["run"]).alias("len"),
-            F.lit(0).cast("bigint").alias("cost"),
-        ),
+
+def best_path_spans(run: Column, pieces: Column, total: int) -> Column:
+    """Least-cost cover of one Han run as ``struct(s, len, known)``, in order.
+
+    ``best[e]`` holds the cost of the best cover of the first ``e`` characters
+    and the negated length of its last piece, so that ``least`` prefers the
+    lower cost and, on a tie, the longer last piece.  Edges are relaxed in
+    order of their end; every position is reachable by a single character.
+    """
+    unknown_cost = F.lit(int(round(1e6 * math.log(total))) if total > 1 else 0).cast("bigint")
+    edges = F.array_sort(
+        F.transform(
+            pieces,
+            lambda p: F.struct(
+                (p["s"] + p["len"]).alias("e"),
+                p["len"].alias("len"),
+                F.coalesce(
+                    F.round(F.lit(1e6) * F.log(F.lit(float(total)) / p["freq"].cast("double"))).cast("bigint"),
+                    unknown_cost,
+                ).alias("cost"),
+                p["freq"].isNotNull().alias("known"),
+            ),
+        )
     )
-    edges = F.array_sort(F.concat(han_edges, forced))
-    start = F.array(F.struct(F.lit(0).cast("bigint").alias("c"), F.lit(0).alias("nl")))
-    cand_type = "struct<c:bigint,nl:int>"
+    start = F.array(F.struct(F.lit(0).cast("bigint").alias("c"), F.lit(0).alias("nl"), F.lit(True).alias("k")))
 
     def relax(best, x):
         cand = F.struct(
             (F.get(best, x["e"] - x["len"])["c"] + x["cost"]).alias("c"),
             (-x["len"]).alias("nl"),
+            x["known"].alias("k"),
         )
-        replace = F.concat(F.slice(best, 1, x["e"]), F.array(F.least(F.get(best, x["e"]), cand)))
-        # Positions inside a letter run are never ends; they hold nulls so
-        # that the array index stays the character offset.
-        gap = F.array_repeat(F.lit(None).cast(cand_type), x["e"] - F.size(best))
-        return F.when(F.size(best) > x["e"], replace).otherwise(F.concat(best, gap, F.array(cand)))
+        improved = F.concat(F.slice(best, 1, x["e"]), F.array(F.least(F.get(best, x["e"]), cand)))
+        return F.when(F.size(best) > x["e"], improved).otherwise(F.array_append(best, cand))
 
-    n_chars = F.length(phrase)
-    span_type = "array<struct<s:int,len:int>>"
+    n_chars = F.length(run)
+    span_type = "array<struct<s:int,len:int,known:boolean>>"
 
     def backtrack(best):
-        # Runs once on the finished table: walk the back-pointers from the
-        # end of the phrase to its start.
         def back(acc, _):
-            step = -F.get(best, acc["p"])["nl"]
+            last = F.get(best, acc["p"])
+            step = -last["nl"]
+            piece = F.struct((acc["p"] - step).alias("s"), step.alias("len"), last["k"].alias("known"))
             return F.when(
                 acc["p"] > 0,
-                F.struct(
-                    (acc["p"] - step).alias("p"),
-                    F.array_prepend(acc["t"], F.struct((acc["p"] - step).alias("s"), step.alias("len"))).alias("t"),
-                ),
+                F.struct((acc["p"] - step).alias("p"), F.array_prepend(acc["t"], piece).alias("t")),
             ).otherwise(acc)
 
         init = F.struct(n_chars.alias("p"), F.array().cast(span_type).alias("t"))
-        return F.aggregate(F.sequence(F.lit(1), F.greatest(n_chars, F.lit(1))), init, back)["t"]
+        return F.aggregate(F.sequence(F.lit(1), n_chars), init, back)["t"]
 
-    spans = F.aggregate(edges, start, relax, backtrack)
-    return F.when(n_chars > 0, spans).otherwise(F.array().cast(span_type))
+    return F.aggregate(edges, start, relax, backtrack)
 
 
-def best_path_tokens(phrase: Column, pieces: Column, total: int) -> Column:
-    """Best-path tokens of ``phrase``; they concatenate back to the phrase."""
-    spans = best_path_spans(phrase, pieces, total)
-    return F.transform(spans, lambda x: F.substring(phrase, x["s"] + 1, x["len"]))
+def _pieces_text(run: Column, spans: Column) -> Column:
+    return F.transform(spans, lambda x: F.substring(run, x["s"] + 1, x["len"]))
 
 
-def unknown_characters(spans: Column, pieces: Column) -> Column:
-    """Number of one-character Han pieces of a path that are no dictionary word."""
-    unknown = F.filter(pieces, lambda p: (p["len"] == 1) & p["freq"].isNull())
-    return F.size(
-        F.filter(spans, lambda x: (x["len"] == 1) & F.exists(unknown, lambda u: u["s"] == x["s"]))
+def _assemble(runs: DataFrame, han_tokens: DataFrame, keep_other: bool, extra: dict | None = None) -> DataFrame:
+    """Reassemble ``phrase, tokens`` (plus summed ``extra`` columns) from run rows."""
+    extra = extra or {}
+    han = runs.where(F.col("kind") == "han").join(han_tokens, "run")
+    rest = runs.where(F.col("kind") != "han")
+    kept = F.lit(True) if keep_other else (F.col("kind") == "word")
+    rest = rest.withColumn("tokens", F.when(kept, F.array(F.col("run"))).otherwise(F.array().cast("array<string>")))
+    for name in extra:
+        rest = rest.withColumn(name, F.lit(0).cast("bigint"))
+    cols = ["phrase", "i", "tokens", *extra]
+    parts = han.select(*cols).unionByName(rest.select(*cols))
+    grouped = parts.groupBy("phrase").agg(
+        F.array_sort(F.collect_list(F.struct("i", "tokens"))).alias("parts"),
+        *[F.sum(name).cast("bigint").alias(name) for name in extra],
     )
+    tokens = F.flatten(F.transform(F.col("parts"), lambda x: x["tokens"]))
+    return grouped.select("phrase", tokens.alias("tokens"), *extra)
+
+
+def _with_empty(phrases: DataFrame, col: str, arrays: DataFrame, extra: dict | None = None) -> DataFrame:
+    """Add phrases that have no runs at all (the empty phrase)."""
+    extra = extra or {}
+    empty = phrases.select(F.col(col).alias("phrase")).where(F.col("phrase") == "").distinct()
+    filler = [F.lit(0).cast("bigint").alias(name) for name in extra]
+    return arrays.unionByName(empty.select("phrase", F.array().cast("array<string>").alias("tokens"), *filler))
 
 
 def all_words_arrays(phrases: DataFrame, dictionary: DataFrame | Lexicon, col: str = "phrase") -> DataFrame:
     """``phrase, tokens`` (all-words mode), one row per distinct phrase."""
     lex = dictionary if isinstance(dictionary, Lexicon) else lexicon(dictionary)
-    matched = _matched_pieces(phrases, col, lex, min_len=2)
-    return matched.select("phrase", all_words_tokens(F.col("phrase"), F.col("pieces")).alias("tokens"))
+    runs = _runs(phrases, col)
+    pieces = _run_pieces(runs, lex, min_len=2)
+    run_tokens = pieces.select(
+        "run", _pieces_text(F.col("run"), all_words_spans(F.col("run"), F.col("pieces"))).alias("tokens")
+    )
+    return _with_empty(phrases, col, _assemble(runs, run_tokens, keep_other=False))
 
 
 def best_path_arrays(phrases: DataFrame, dictionary: DataFrame | Lexicon, col: str = "phrase") -> DataFrame:
     """``phrase, tokens`` (best-path mode), one row per distinct phrase."""
     lex = dictionary if isinstance(dictionary, Lexicon) else lexicon(dictionary)
-    matched = _matched_pieces(phrases, col, lex, min_len=1)
-    return matched.select(
-        "phrase", best_path_tokens(F.col("phrase"), F.col("pieces"), lex.total).alias("tokens")
+    runs = _runs(phrases, col)
+    pieces = _run_pieces(runs, lex, min_len=1)
+    run_tokens = pieces.select(
+        "run", _pieces_text(F.col("run"), best_path_spans(F.col("run"), F.col("pieces"), lex.total)).alias("tokens")
     )
+    return _with_empty(phrases, col, _assemble(runs, run_tokens, keep_other=True))
 
 
 def best_path_coverage(phrases: DataFrame, dictionary: DataFrame | Lexicon, col: str = "phrase") -> DataFrame:
-    """``phrase, han_chars, unknown_chars`` per distinct phrase (best-path mode)."""
+    """``phrase, han_chars, unknown_chars`` per distinct phrase (best-path mode).
+
+    ``unknown_chars`` counts one-character pieces of the path that are no
+    dictionary word.
+    """
     lex = dictionary if isinstance(dictionary, Lexicon) else lexicon(dictionary)
-    matched = _matched_pieces(phrases, col, lex, min_len=1)
-    spans = best_path_spans(F.col("phrase"), F.col("pieces"), lex.total)
-    han_chars = F.length(F.regexp_replace(F.col("phrase"), r"\P{IsHan}", ""))
-    return matched.select(
-        "phrase",
-        han_chars.cast("bigint").alias("han_chars"),
-        unknown_characters(spans, F.col("pieces")).cast("bigint").alias("unknown_chars"),
+    runs = _runs(phrases, col)
+    pieces = _run_pieces(runs, lex, min_len=1)
+    spans = best_path_spans(F.col("run"), F.col("pieces"), lex.total)
+    run_stats = pieces.select(
+        "run",
+        F.array().cast("array<string>").alias("tokens"),
+        F.length("run").cast("bigint").alias("han_chars"),
+        F.size(F.filter(spans, lambda x: (x["len"] == 1) & ~x["known"])).cast("bigint").alias("unknown_chars"),
     )
+    extra = {"han_chars": None, "unknown_chars": None}
+    stats = _with_empty(phrases, col, _assemble(runs, run_stats, keep_other=False, extra=extra), extra)
+    return stats.select("phrase", "han_chars", "unknown_chars")
 
 
 def long_form(arrays: DataFrame, token_col: str = "token") -> DataFrame:
