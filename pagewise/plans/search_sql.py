@@ -78,6 +78,8 @@ _ALL_DAYS_REPORT = (
 
 SEARCH_TERM_BACKFILL = with_ctes(*_ALL_DAYS_REPORT, "SELECT * FROM report")
 
+SEARCH_TERMS_ALL_DAYS = SEARCH_TERM_BACKFILL
+
 # The registered daily report and its publication run on the latest report day.
 _LATEST = "SELECT max(day) FROM dated"
 
