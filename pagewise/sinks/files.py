@@ -21,11 +21,13 @@ from pagewise.session import join_path
 def write_count_files(counts: DataFrame, path: str, by: list[str], key: str, mode: str = "overwrite") -> None:
     """Write ``cnt<TAB>key`` lines per group, ordered by cnt descending, then key.
 
-    Rows of a group are brought to one task and sorted there (an external,
-    spilling sort), so each group folder holds one ordered file.
+    A global sort range-partitions the rows by (group, cnt, key), so a group
+    too large for one task is split over several; its folder then holds
+    several files whose name order is the row order.  The writer keeps the
+    sort, which already leads with the group columns.
     """
     text = F.concat(F.col("cnt").cast("string"), F.lit("\t"), F.col(key)).alias("value")
-    ordered = counts.repartition(*by).sortWithinPartitions(*by, F.desc("cnt"), F.col(key))
+    ordered = counts.orderBy(*by, F.desc("cnt"), F.col(key))
     ordered.select(*by, text).write.mode(mode).partitionBy(*by).text(path)
 
 
