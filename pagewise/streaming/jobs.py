@@ -32,19 +32,30 @@ from pagewise.operators.tenants import listed_tenants
 from pagewise.plans import search as SP
 from pagewise.plans.inputs import Inputs
 from pagewise.session import dimension, join_path
-from pagewise.sources.tables import SCHEMAS
+from pagewise.sources.tables import SCHEMAS, table_path
 
 DELTAS = "deltas"
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A table of ``folder`` read as a file stream with its declared schema."""
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(folder)
-    )
+    """Table ``name`` of ``folder`` read as a file stream with its declared schema.
+
+    The table is either a folder of Parquet files (``<name>.parquet/part-*``,
+    as Spark writes it, and new files are picked up as they land) or a single
+    ``<name>.parquet`` file.
+    """
+    path = table_path(folder, name)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def _await(query) -> None:
