@@ -63,10 +63,25 @@ def repeated_across_files(dated: DataFrame) -> DataFrame:
 def count_lines_text(counts: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Render ``cnt<TAB>value`` lines, largest count first, numbered from 1.
 
-    The numbering is a window per key; a key holds one file's distinct lines.
+    A group may hold far more distinct values than one task should sort, so
+    the numbering never gathers a group in one place.  The rows are range
+    partitioned by (group, cnt descending, value) and checkpointed, which
+    fixes each row's partition; each row's number is its rank within its
+    (group, partition) slice plus the sizes of the group's slices in earlier
+    partitions, taken from a small per-slice count.
     """
     from pyspark.sql import Window
 
-    w = Window.partitionBy(*keys).orderBy(F.desc("cnt"), F.col(value))
+    order = [F.desc("cnt"), F.col(value)]
+    placed = (
+        counts.repartitionByRange(*keys, *order)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    local = placed.withColumn("_r", F.row_number().over(Window.partitionBy(*keys, "_part").orderBy(*order)))
+    sizes = placed.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    numbered = local.join(offsets, [*keys, "_part"])
     text = F.concat(F.col("cnt").cast("string"), F.lit("\t"), F.col(value))
-    return counts.select(*keys, F.row_number().over(w).cast("int").alias("line_no"), text.alias("text"))
+    return numbered.select(*keys, (F.col("_off") + F.col("_r")).cast("int").alias("line_no"), text.alias("text"))

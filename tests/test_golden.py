@@ -235,3 +235,19 @@ def test_no_python_in_plans(spark):
     plan = seg.best_path_arrays(phrases, lex)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert T.StringType() == seg.best_path_arrays(phrases, lex).schema["tokens"].dataType.elementType
+
+
+def test_numbering_spans_partitions(spark):
+    rows = [("k", f"v{i:04d}", i % 7) for i in range(3000)] + [("j", "only", 1)]
+    counts = spark.createDataFrame(rows, "path string, line string, cnt bigint")
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        got = L.count_lines_text(counts, ["path"], "line").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    ordered = sorted(rows, key=lambda r: (r[0], -r[2], r[1]))
+    expected = {}
+    for path in ("k", "j"):
+        mine = [r for r in ordered if r[0] == path]
+        expected.update({(path, i): f"{r[2]}\t{r[1]}" for i, r in enumerate(mine, start=1)})
+    assert {(r["path"], r["line_no"]): r["text"] for r in got} == expected
