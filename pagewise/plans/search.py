@@ -170,6 +170,21 @@ def segment_best_path(spark: SparkSession, folder: str) -> DataFrame:
     return seg.segment_best_path(phrases.unionByName(swords), inputs.lexicon)
 
 
+def new_word_segmentation(spark: SparkSession, folder: str) -> DataFrame:
+    """Best-path segmentation that re-cuts unknown characters into new words.
+
+    Covers the distinct search phrases and trace phrases, like
+    :func:`segment_best_path`: ``phrase, pos, token``.
+    """
+    from pagewise.operators.engagement import parse_traces
+    from pagewise.operators.newwords import new_word_arrays
+
+    inputs = Inputs(spark, folder)
+    phrases = S.referer_phrases(inputs.pageviews).select("phrase")
+    swords = parse_traces(inputs.trace_lines).select(F.col("sword").alias("phrase"))
+    return seg.long_form(new_word_arrays(phrases.unionByName(swords), inputs.lexicon))
+
+
 def search_term_report(spark: SparkSession, folder: str, day=None) -> DataFrame:
     """One report day's term counts, both kinds (default day: yesterday)."""
     return day_search_counts(Inputs(spark, folder), day)

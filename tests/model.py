@@ -132,3 +132,77 @@ def profiles(lines, words):
         k: (c, [sums[k][p] / c for p in range(width[k])])
         for k, c in cnt.items()
     }
+
+
+NEVER = -1e18
+
+
+def _log(num: float, den: float) -> float:
+    return math.log(num / den) if num > 0 and den > 0 else NEVER
+
+
+def char_model(words: dict[str, int]):
+    """Four-state (B, M, E, S) character model estimated from the dictionary."""
+    han = {w: f for w, f in words.items() if regex.fullmatch(r"\p{Han}+", w)}
+    counts: dict = defaultdict(int)
+    for w, f in han.items():
+        n = len(w)
+        for i, ch in enumerate(w):
+            counts[ch, "S" if n == 1 else "B" if i == 0 else "E" if i == n - 1 else "M"] += f
+    totals: dict = defaultdict(int)
+    for (_, s), c in counts.items():
+        totals[s] += c
+    vocab = len({ch for ch, _ in counts})
+    single = float(sum(f for w, f in han.items() if len(w) == 1))
+    multi = float(sum(f for w, f in han.items() if len(w) >= 2))
+    b_e = float(sum(f for w, f in han.items() if len(w) == 2))
+    b_m = float(sum(f for w, f in han.items() if len(w) >= 3))
+    m_m = float(sum(f * (len(w) - 3) for w, f in han.items() if len(w) >= 3))
+    start = {"B": _log(multi, single + multi), "S": _log(single, single + multi)}
+    trans = {("B", "M"): _log(b_m, b_m + b_e), ("B", "E"): _log(b_e, b_m + b_e),
+             ("M", "M"): _log(m_m, m_m + b_m), ("M", "E"): _log(b_m, m_m + b_m)}
+    for prev in ("E", "S"):
+        for nxt in ("B", "S"):
+            trans[prev, nxt] = start[nxt]
+    denom = {s: float(totals[s]) + vocab + 1 for s in "BMES"}
+
+    def emit(ch, s):
+        c = counts.get((ch, s))
+        return math.log((c + 1) / denom[s]) if c is not None else math.log(1.0 / denom[s])
+
+    return start, trans, emit
+
+
+def viterbi_cut(block: str, model) -> list[str]:
+    start, trans, emit = model
+    froms = {"B": "ES", "M": "BM", "E": "BM", "S": "ES"}
+    acc = {s: ((start[s] + emit(block[0], s)) if s in start else NEVER, s) for s in "BMES"}
+    for ch in block[1:]:
+        nxt = {}
+        for to in "BMES":
+            a, b = froms[to]
+            pa, pb = acc[a][0] + trans.get((a, to), NEVER), acc[b][0] + trans.get((b, to), NEVER)
+            p, path = (pa, acc[a][1]) if pa >= pb else (pb, acc[b][1])
+            nxt[to] = (p + emit(ch, to), path + to)
+        acc = nxt
+    states = acc["E"][1] if acc["E"][0] >= acc["S"][0] else acc["S"][1]
+    out, at = [], 0
+    for m in _re.findall("BM*E|BM*|S|M+E?|E", states):
+        out.append(block[at : at + len(m)])
+        at += len(m)
+    return out
+
+
+def new_words(text: str, words: dict[str, int], model) -> list[str]:
+    out: list[str] = []
+    block = ""
+    for tok in best_path(text, words) + [None]:
+        if tok is not None and len(tok) == 1 and HAN.match(tok) and tok not in words:
+            block += tok
+            continue
+        if block:
+            out += viterbi_cut(block, model) if len(block) >= 2 else [block]
+            block = ""
+        if tok is not None:
+            out.append(tok)
+    return out

@@ -186,3 +186,18 @@ def test_streaming_engagement_equals_backfill(spark):
     streamed = jobs.run_streaming_engagement(spark, data_dir(SCALE))
     batch = EP.all_days_engagement(spark, data_dir(SCALE))
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_new_word_segmentation_matches_model(spark, words):
+    df = search.new_word_segmentation(spark, data_dir(SCALE))
+    chars = model.char_model(words)
+    got = defaultdict(list)
+    for r in df.collect():
+        got[r["phrase"]].append((r["pos"], r["token"]))
+    changed = 0
+    for phrase, toks in got.items():
+        tokens = [t for _, t in sorted(toks)]
+        assert "".join(tokens) == phrase
+        assert tokens == model.new_words(phrase, words, chars), phrase
+        changed += tokens != model.best_path(phrase, words)
+    assert changed > 0
