@@ -26,7 +26,17 @@ class Inputs:
 
     @property
     def tenants(self) -> DataFrame:
-        return self.read("tenants")
+        """The tenant list; an absent list is an error, never an empty report."""
+        from pyspark.errors import AnalysisException
+
+        from pagewise.operators.tenants import TenantListUnavailable
+
+        try:
+            return self.read("tenants")
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err):
+                raise TenantListUnavailable(f"no tenant list under {self.folder}") from err
+            raise
 
     @property
     def catalog(self) -> DataFrame:

@@ -32,13 +32,19 @@ def write_count_files(counts: DataFrame, path: str, by: list[str], key: str, mod
 
 
 def write_lines(df: DataFrame, path: str, column: str, by: list[str] | None = None, mode: str = "overwrite") -> None:
-    """Write one text line per row from ``column``, optionally one folder per group."""
+    """Write one text line per row from ``column``, optionally one folder per group.
+
+    With groups, rows are range partitioned by the group columns and a hash of
+    the line, so each task writes a few whole groups (one file per folder)
+    while a group too large for one task still spreads over several.
+    """
     by = by or []
     out = df.select(*by, F.col(column).alias("value"))
-    writer = out.write.mode(mode)
     if by:
-        writer = writer.partitionBy(*by)
-    writer.text(path)
+        out = out.repartitionByRange(*by, F.xxhash64("value"))
+        out.write.mode(mode).partitionBy(*by).text(path)
+    else:
+        out.write.mode(mode).text(path)
 
 
 def day_folder(root: str, day: _dt.date, column: str = "day") -> str:

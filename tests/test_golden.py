@@ -251,3 +251,10 @@ def test_numbering_spans_partitions(spark):
         mine = [r for r in ordered if r[0] == path]
         expected.update({(path, i): f"{r[2]}\t{r[1]}" for i, r in enumerate(mine, start=1)})
     assert {(r["path"], r["line_no"]): r["text"] for r in got} == expected
+
+
+def test_absent_tenant_list_fails_clearly(spark, scratch):
+    from pagewise.plans.inputs import Inputs
+
+    with pytest.raises(TenantListUnavailable):
+        Inputs(spark, scratch).tenants
