@@ -27,7 +27,7 @@ from pagewise.plans import engagement as EP
 from pagewise.plans import lines as LP
 from pagewise.plans import search as SP
 from pagewise.plans.inputs import Inputs
-from pagewise.session import fresh_folder, join_path
+from pagewise.session import fresh_folder, join_path, stable
 from pagewise.sinks import files
 from pagewise.sinks.backfill import run_backfill
 
@@ -59,7 +59,7 @@ def run_search_term_report(spark: SparkSession, folder: str, day=None, out: str
     """Daily search-term report: rows returned, count files written."""
     inputs = Inputs(spark, folder)
     day = inputs.latest_report_day() if day == "latest" else as_date(day)
-    rows = SP.day_search_counts(inputs, day).checkpoint(eager=True)
+    rows = stable(SP.day_search_counts(inputs, day))
     write_search_report(rows, _out(spark, out, "search-report"), day)
     return rows.select(*REPORT_COLUMNS)
 
@@ -116,7 +116,7 @@ def run_publish_latest_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_search_phrase_extract(spark: SparkSession, folder: str, day=None, out: str | None = None) -> DataFrame:
     """Phrase, segment and whole-term extracts per tenant for one report day."""
-    rows = SP.search_phrase_extract(spark, folder, day).checkpoint(eager=True)
+    rows = stable(SP.search_phrase_extract(spark, folder, day))
     root = _out(spark, out, "extracts")
     by = ["app_id", "day"]
     files.write_lines(rows, join_path(root, "phrases"), "phrase", by)
@@ -170,7 +170,7 @@ def run_catalog_load(spark: SparkSession, folder: str) -> DataFrame:
 def run_trace_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Parse trace lines into a table; malformed lines go to a quarantine."""
     root = _out(spark, out, "traces")
-    parsed = E.with_parsed(Inputs(spark, folder).trace_lines).checkpoint(eager=True)
+    parsed = stable(E.with_parsed(Inputs(spark, folder).trace_lines))
     good = parsed.where(F.col("bad_cell") == 0).select("file_name", "sword", "dwell")
     good.write.mode("overwrite").parquet(join_path(root, "parsed"))
     parsed.where(F.col("bad_cell") > 0).select("file_name", "line", "bad_cell").write.mode("overwrite").parquet(
@@ -188,7 +188,7 @@ def run_trace_scoring(spark: SparkSession, folder: str, out: str | None = None)
     """Scores file per trace file, plus the quarantine of malformed lines."""
     root = _out(spark, out, "scores")
     lines = Inputs(spark, folder).trace_lines
-    parsed = E.with_parsed(lines).checkpoint(eager=True)
+    parsed = stable(E.with_parsed(lines))
     good = parsed.where(F.col("bad_cell") == 0).select(
         "file_name", "sword", E.DEFAULT_MODEL.score_vector(F.col("dwell")).alias("scores")
     )
@@ -201,7 +201,7 @@ def run_trace_scoring(spark: SparkSession, folder: str, out: str | None = None)
 
 def run_tag_profiles_from_scores(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """By-tags file per scores file (all trace files, no catalog)."""
-    profiles = EP.tag_profiles_from_scores(spark, folder).checkpoint(eager=True)
+    profiles = stable(EP.tag_profiles_from_scores(spark, folder))
     text = EP.profile_text(profiles, ["file_name"])
     files.write_lines(text, join_path(_out(spark, out, "bytags"), "bytags"), "text", ["file_name"])
     return profiles
@@ -219,7 +219,7 @@ def run_engagement_report(spark: SparkSession, folder: str, day=None, out: str |
     root = _out(spark, out, "engagement")
     report_failed_catalog(inputs.catalog.where(F.col("fetched_on") == F.lit(day)))
     day_files = EP.day_files(inputs, day)
-    listed = E.listed_trace_lines(inputs.trace_lines, day_files).checkpoint(eager=True)
+    listed = stable(E.listed_trace_lines(inputs.trace_lines, day_files))
     present = listed.select("file_name").distinct()
     day_files.join(present, "file_name", "left_anti").write.mode("overwrite").parquet(join_path(root, "missing"))
     parsed = E.with_parsed(listed)
@@ -230,7 +230,7 @@ def run_engagement_report(spark: SparkSession, folder: str, day=None, out: str |
     files.write_lines(scores_text(good), join_path(root, "scores"), "text", ["file_name"])
     scored = E.scored(E.weighted_lines(listed, EP.MATERIAL_DAY))
     occ = E.tag_occurrences(scored, inputs.lexicon, keep=[*EP.MATERIAL_DAY, "n", "scores"])
-    profiles = E.tag_profiles(occ, EP.MATERIAL_DAY).checkpoint(eager=True)
+    profiles = stable(E.tag_profiles(occ, EP.MATERIAL_DAY))
     text = EP.profile_text(profiles, EP.MATERIAL_DAY)
     files.write_lines(text, join_path(root, "bytags"), "text", EP.MATERIAL_DAY)
     return profiles.select(*PROFILE_COLUMNS)
@@ -271,7 +271,7 @@ def run_daily_line_report(spark: SparkSession, folder: str, day=None, out: str |
     """Count file per selected daily file, cnt descending then line."""
     lines = Inputs(spark, folder).daily_lines
     day = LP.latest_crawl_day(lines) if day == "latest" else as_date(day)
-    counts = L.line_counts(L.selected_for_day(lines, day)).checkpoint(eager=True)
+    counts = stable(L.line_counts(L.selected_for_day(lines, day)))
     files.write_count_files(counts, join_path(_out(spark, out, "line-counts"), "counts"), ["path"], "line")
     return counts
 
@@ -284,7 +284,7 @@ def run_latest_daily_line_report(spark: SparkSession, folder: str) -> DataFrame:
 def run_browser_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Token file of the first 1,000 usable views; 'Mobile' views as a side list."""
     root = _out(spark, out, "browser")
-    sample = AP.sample_tokens(Inputs(spark, folder).pageviews).checkpoint(eager=True)
+    sample = stable(AP.sample_tokens(Inputs(spark, folder).pageviews))
     files.write_lines(sample.orderBy("_id"), join_path(root, "tokens"), "token")
     mobile = sample.where(F.col("is_mobile")).select("_id")
     mobile.write.mode("overwrite").parquet(join_path(root, "mobile"))
@@ -294,7 +294,7 @@ def run_browser_report(spark: SparkSession, folder: str, out: str | None = None)
 def run_browser_family_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Family file and family count file of the first 1,000 usable views."""
     root = _out(spark, out, "browser-families")
-    fams = A.with_family(AP.sample_tokens(Inputs(spark, folder).pageviews)).checkpoint(eager=True)
+    fams = stable(A.with_family(AP.sample_tokens(Inputs(spark, folder).pageviews)))
     files.write_lines(fams.orderBy("_id"), join_path(root, "families"), "family")
     counts = A.count_by(fams, "family")
     text = counts.orderBy(F.desc("cnt"), "family").select(

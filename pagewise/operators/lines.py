@@ -73,11 +73,9 @@ def count_lines_text(counts: DataFrame, keys: list[str], value: str) -> DataFram
     from pyspark.sql import Window
 
     order = [F.desc("cnt"), F.col(value)]
-    placed = (
-        counts.repartitionByRange(*keys, *order)
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    from pagewise.session import stable
+
+    placed = stable(counts.repartitionByRange(*keys, *order).withColumn("_part", F.spark_partition_id()))
     local = placed.withColumn("_r", F.row_number().over(Window.partitionBy(*keys, "_part").orderBy(*order)))
     sizes = placed.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

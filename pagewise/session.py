@@ -33,6 +33,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or root
 
 
+def stable(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved under the checkpoint folder, lineage cut.
+
+    Later uses read the saved rows, so a lost executor never recomputes the
+    plan, and two writes of one result see the same rows.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the checkpoint root for one run."""
     return join_path(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")

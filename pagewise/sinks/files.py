@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagewise.session import join_path
+from pagewise.session import stable as checkpointed
 
 
 def write_count_files(counts: DataFrame, path: str, by: list[str], key: str, mode: str = "overwrite") -> None:
@@ -70,7 +71,7 @@ def replace_days(df: DataFrame, root: str, days: list[_dt.date], column: str = "
     no earlier copy of a recomputed day survives.
     """
     in_range = df.where(F.col(column).isin(list(days)))
-    stable = in_range.checkpoint(eager=True)
+    stable = checkpointed(in_range)
     present = {r[column] for r in stable.select(column).distinct().collect()}
     (
         stable.write.mode("overwrite")
