@@ -229,8 +229,7 @@ def run_engagement_report(spark: SparkSession, folder: str, day=None, out: str |
     good = parsed.where(F.col("bad_cell") == 0).withColumn("scores", E.DEFAULT_MODEL.score_vector(F.col("dwell")))
     files.write_lines(scores_text(good), join_path(root, "scores"), "text", ["file_name"])
     scored = E.scored(E.weighted_lines(listed, EP.MATERIAL_DAY))
-    occ = E.tag_occurrences(scored, inputs.lexicon, keep=[*EP.MATERIAL_DAY, "n", "scores"])
-    profiles = stable(E.tag_profiles(occ, EP.MATERIAL_DAY))
+    profiles = stable(E.profiles_of_lines(scored, inputs.lexicon, EP.MATERIAL_DAY))
     text = EP.profile_text(profiles, EP.MATERIAL_DAY)
     files.write_lines(text, join_path(root, "bytags"), "text", EP.MATERIAL_DAY)
     return profiles.select(*PROFILE_COLUMNS)

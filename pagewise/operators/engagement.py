@@ -116,6 +116,39 @@ def tag_profiles(occurrences: DataFrame, keys: list[str]) -> DataFrame:
     return profiles_from_sums(tag_position_sums(occurrences, keys), keys)
 
 
+def sword_position_sums(scored_lines: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, phrase and position: lines reaching it (``occ``) and their score sum.
+
+    Lines are combined per phrase before any tag is attached, so a phrase
+    shared by a large share of lines becomes one row per key and position.
+    A null ``pos`` stands for lines without cells.
+    """
+    cells = scored_lines.select(*keys, "sword", "n", F.posexplode_outer("scores").alias("pos", "score"))
+    return cells.groupBy(*keys, "sword", "pos").agg(
+        F.sum("n").cast("bigint").alias("occ"), F.sum(F.col("score") * F.col("n")).cast("bigint").alias("total")
+    )
+
+
+def tag_sums_from_phrases(phrase_sums: DataFrame, lexicon, keys: list[str]) -> DataFrame:
+    """Tag position sums from phrase position sums.
+
+    Each best-path token of a phrase is one occurrence of that tag in every
+    line holding the phrase, so the phrase's sums add once per token.  The
+    result has the shape of :func:`tag_position_sums`.
+    """
+    tags = seg.best_path_arrays(phrase_sums.select(F.col("sword").alias("phrase")), lexicon)
+    joined = phrase_sums.join(tags, phrase_sums["sword"] == tags["phrase"])
+    exploded = joined.select(*keys, "pos", "occ", "total", F.explode("tokens").alias("tag"))
+    return exploded.groupBy(*keys, "tag", "pos").agg(
+        F.sum("occ").cast("bigint").alias("occ"), F.sum("total").cast("bigint").alias("total")
+    )
+
+
+def profiles_of_lines(scored_lines: DataFrame, lexicon, keys: list[str]) -> DataFrame:
+    """``*keys, tag, cnt, means`` from scored, weighted lines."""
+    return profiles_from_sums(tag_sums_from_phrases(sword_position_sums(scored_lines, keys), lexicon, keys), keys)
+
+
 def listed_trace_lines(trace_lines: DataFrame, files: DataFrame) -> DataFrame:
     """Trace rows of listed material files, keyed by ``router, page, day``."""
     from pagewise.session import dimension

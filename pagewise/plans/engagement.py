@@ -22,15 +22,15 @@ def material_profiles(trace_lines: DataFrame, files: DataFrame, lexicon) -> Data
     """``router, page, day, tag, cnt, means`` of listed material files."""
     listed = E.listed_trace_lines(trace_lines, files)
     scored = E.scored(E.weighted_lines(listed, MATERIAL_DAY))
-    occ = E.tag_occurrences(scored, lexicon, keep=[*MATERIAL_DAY, "n", "scores"])
-    return E.tag_profiles(occ, MATERIAL_DAY)
+    return E.profiles_of_lines(scored, lexicon, MATERIAL_DAY)
 
 
-def listed_occurrences(inputs: Inputs) -> DataFrame:
+def listed_tag_sums(inputs: Inputs) -> DataFrame:
+    """Tag position sums of every listed material and day."""
     files = C.material_files(inputs.catalog)
     listed = E.listed_trace_lines(inputs.trace_lines, files)
     scored = E.scored(E.weighted_lines(listed, MATERIAL_DAY))
-    return E.tag_occurrences(scored, inputs.lexicon, keep=[*MATERIAL_DAY, "n", "scores"])
+    return E.tag_sums_from_phrases(E.sword_position_sums(scored, MATERIAL_DAY), inputs.lexicon, MATERIAL_DAY)
 
 
 def all_profiles(inputs: Inputs) -> DataFrame:
@@ -105,8 +105,7 @@ def tag_profiles_from_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per trace file (no catalog) and tag: ``cnt`` and ``means``."""
     inputs = Inputs(spark, folder)
     scored = E.scored(E.weighted_lines(inputs.trace_lines, ["file_name"]))
-    occ = E.tag_occurrences(scored, inputs.lexicon, keep=["file_name", "n", "scores"])
-    return E.tag_profiles(occ, ["file_name"])
+    return E.profiles_of_lines(scored, inputs.lexicon, ["file_name"])
 
 
 def trace_file_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,13 +209,18 @@ def material_page_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tag_score_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Per tag and day over all listed materials: occurrences, materials, mean score."""
-    occ = listed_occurrences(Inputs(spark, folder))
-    n = F.col("n")
-    per_material = occ.groupBy("tag", "day", "router", "page").agg(
-        F.sum(n).alias("occ"),
-        F.sum(n * F.size("scores")).alias("cells"),
-        F.sum(n * F.aggregate("scores", F.lit(0).cast("bigint"), lambda a, x: a + x)).alias("score_sum"),
+    """Per tag and day over all listed materials: occurrences, materials, mean score.
+
+    Built from the tag position sums: occurrences are the rows at the first
+    position (or without cells), cells and score sums the rows with a position.
+    """
+    sums = listed_tag_sums(Inputs(spark, folder))
+    first_slot = F.col("pos").isNull() | (F.col("pos") == 0)
+    has_cell = F.col("pos").isNotNull()
+    per_material = sums.groupBy("tag", "day", "router", "page").agg(
+        F.sum(F.when(first_slot, F.col("occ"))).alias("occ"),
+        F.sum(F.when(has_cell, F.col("occ"))).alias("cells"),
+        F.sum(F.when(has_cell, F.col("total"))).alias("score_sum"),
     )
     per_day = per_material.groupBy("tag", "day").agg(
         F.sum("occ").cast("bigint").alias("occurrences"),

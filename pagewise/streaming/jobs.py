@@ -155,8 +155,7 @@ def engagement(spark: SparkSession, folder: str, root: str) -> DataFrame:
             join_path(root, "quarantine", f"batch_id={batch_id}")
         )
         scored = E.scored(E.weighted_lines(listed, keys))
-        occ = E.tag_occurrences(scored, lexicon, keep=[*keys, "n", "scores"])
-        sums = E.tag_position_sums(occ, keys)
+        sums = E.tag_sums_from_phrases(E.sword_position_sums(scored, keys), lexicon, keys)
         sums.write.mode("overwrite").parquet(join_path(root, DELTAS, f"batch_id={batch_id}"))
 
     query = (
