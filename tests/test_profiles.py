@@ -201,3 +201,17 @@ def test_new_word_segmentation_matches_model(spark, words):
         assert tokens == model.new_words(phrase, words, chars), phrase
         changed += tokens != model.best_path(phrase, words)
     assert changed > 0
+
+
+def test_search_engagement_join_relates_checked_parts(spark):
+    folder = data_dir(SCALE)
+    searched = defaultdict(int)
+    for r in search.all_days_search_counts(spark, folder).where("kind = 'segmented'").collect():
+        searched[r["day"], r["term"]] += r["cnt"]
+    engaged = {(r["day"], r["tag"]): r for r in EP.tag_score_by_day(spark, folder).collect()}
+    expected = {k: (c, engaged[k]["occurrences"], engaged[k]["mean_score"]) for k, c in searched.items() if k in engaged}
+    got = {
+        (r["day"], r["term"]): (r["search_cnt"], r["occurrences"], r["mean_score"])
+        for r in insights.search_engagement_join(spark, folder).collect()
+    }
+    assert got == expected and got
