@@ -33,6 +33,7 @@ def dictionary(spark, words=DICT):
 
 
 def test_referer_phrases(spark):
+    # Made-up referers for the test, including invalid UTF-8 escapes.
     cases = [
         ("http://s.example/?word=spark&p=2", "spark"),
         ("http://s.example/?word=%E5%8C%97%E4%BA%AC", "北京"),
@@ -133,6 +134,7 @@ def test_trace_file_to_profile(spark):
         )
 
 
+# Made-up trace lines for the test, several deliberately malformed.
 @pytest.mark.parametrize(
     "line,bad",
     [("a\t1.5", 1), ("a\tx", 1), ("a\t1\t", 2), ("a\t 12", 1), ("a\t+7", 1), ("a\t2e3", 1), ("a\t１２", 1),
@@ -144,6 +146,7 @@ def test_malformed_cells(spark, line, bad):
 
 
 def test_agent_tokens(spark):
+    # Made-up user agents for the test.
     cases = [
         ("Mozilla/5.0 (Linux; Android 5.1) Chrome/50.0 Mobile Safari/537.36", "Chrome/50.0", "Chrome"),
         ("Mozilla/5.0 (Linux) Mobile Safari/537.36 App/6.3", "Mobile", "Mobile"),
