@@ -8,12 +8,15 @@ its progress in a checkpoint folder, so a restart resumes where it stopped.
 * Running counts are kept as per-batch deltas: each micro-batch computes its
   counts with the batch plans and overwrites its own ``batch_id`` folder, so a
   batch replayed after a crash replaces its earlier attempt instead of adding
-  to it.  The current counts are the sum of all deltas, which ``compact``
-  folds into one table.  A late row updates the count of its own day, however
-  late, because deltas are keyed by day rather than limited by a watermark.
-
-``run(..., until_done=True)`` processes everything available and stops, which
-is how scheduled runs and tests drive the streams.
+  to it.  The current counts are the latest snapshot plus the deltas after
+  it; ``compact`` writes a new snapshot once enough deltas wait, so reading
+  stays cheap however long the stream runs.  A late row updates the count of
+  its own day, however late, because deltas are keyed by day rather than
+  limited by a watermark.
+
+Each query runs with the ``availableNow`` trigger: it processes everything
+available and stops, which is how scheduled runs and tests drive the streams;
+the next run resumes from the checkpoint.
 """
 
 from __future__ import annotations
@@ -35,6 +38,9 @@ from pagewise.session import dimension, join_path
 from pagewise.sources.tables import SCHEMAS, table_path
 
 DELTAS = "deltas"
+SNAPSHOTS = "snapshots"
+# Deltas waiting before a stream folds them into a new snapshot.
+COMPACT_EVERY = 50
 
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
@@ -81,8 +87,20 @@ def run_deltas(source: DataFrame, root: str, per_batch: Callable[[DataFrame], Da
     _await(query)
 
 
-def read_deltas(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(join_path(root, DELTAS)).drop("batch_id")
+def _committed(spark: SparkSession, folder: str, column: str) -> list[int]:
+    """Numbers ``N`` of the committed ``column=N`` sub-folders of ``folder``, in order."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        if status.isDirectory() and name.startswith(column + "=") and fs.exists(done):
+            found.append(int(name.split("=", 1)[1]))
+    return sorted(found)
 
 
 def rollup(deltas: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
@@ -90,10 +108,47 @@ def rollup(deltas: DataFrame, keys: list[str], measures: list[str]) -> DataFrame
     return deltas.groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
 
 
-def compact(spark: SparkSession, root: str, keys: list[str], measures: list[str], into: str) -> DataFrame:
-    """Fold all deltas into one table at ``into`` and return it."""
-    rollup(read_deltas(spark, root), keys, measures).write.mode("overwrite").parquet(into)
-    return spark.read.parquet(into)
+def read_current(
+    spark: SparkSession, root: str, keys: list[str], measures: list[str], through: int | None = None
+) -> DataFrame:
+    """Current totals: the latest compacted snapshot plus the deltas after it.
+
+    ``through`` stops at that batch, so a compaction never folds in a batch
+    that a running stream is still writing.
+    """
+    snapshots = _committed(spark, join_path(root, SNAPSHOTS), "upto")
+    upto = snapshots[-1] if snapshots else -1
+    deltas = spark.read.parquet(join_path(root, DELTAS)).where(F.col("batch_id") > upto)
+    if through is not None:
+        deltas = deltas.where(F.col("batch_id") <= through)
+    parts = deltas.drop("batch_id")
+    if snapshots:
+        parts = spark.read.parquet(join_path(root, SNAPSHOTS, f"upto={upto}")).unionByName(parts)
+    return rollup(parts, keys, measures)
+
+
+def compact(spark: SparkSession, root: str, keys: list[str], measures: list[str], every: int = 1) -> None:
+    """Fold the committed deltas into a new snapshot once ``every`` of them wait.
+
+    A snapshot ``upto=N`` holds the totals of batches up to ``N``; readers take
+    the latest committed one and the deltas after it, so compaction bounds the
+    read cost without removing any earlier output.  Writing the same snapshot
+    again gives the same rows.
+    """
+    batches = _committed(spark, join_path(root, DELTAS), "batch_id")
+    snapshots = _committed(spark, join_path(root, SNAPSHOTS), "upto")
+    upto = snapshots[-1] if snapshots else -1
+    waiting = [b for b in batches if b > upto]
+    if len(waiting) < every:
+        return
+    last = waiting[-1]
+    current = read_current(spark, root, keys, measures, through=last)
+    current.write.mode("overwrite").parquet(join_path(root, SNAPSHOTS, f"upto={last}"))
+
+
+def current_totals(spark: SparkSession, root: str, keys: list[str], measures: list[str], every: int) -> DataFrame:
+    compact(spark, root, keys, measures, every)
+    return read_current(spark, root, keys, measures)
 
 
 # --------------------------------------------------------------- queries
@@ -136,7 +191,7 @@ def search_term_counts(spark: SparkSession, folder: str, root: str) -> DataFrame
         return SP.search_term_counts(SP.listed_day_phrases(batch, tenants), lexicon)
 
     run_deltas(stream_table(spark, folder, "pageviews"), root, per_batch, "search_term_counts")
-    return rollup(read_deltas(spark, root), ["app_id", "day", "kind", "term"], ["cnt"]).select(
+    return current_totals(spark, root, ["app_id", "day", "kind", "term"], ["cnt"], COMPACT_EVERY).select(
         "app_id", "day", "kind", "term", "cnt"
     )
 
@@ -167,8 +222,7 @@ def engagement(spark: SparkSession, folder: str, root: str) -> DataFrame:
         .start()
     )
     _await(query)
-    deltas = read_deltas(spark, root)
-    sums = deltas.groupBy(*keys, "tag", "pos").agg(F.sum("occ").alias("occ"), F.sum("total").alias("total"))
+    sums = current_totals(spark, root, [*keys, "tag", "pos"], ["occ", "total"], COMPACT_EVERY)
     return E.profiles_from_sums(sums, keys).select("router", "page", "day", "tag", "cnt", "means")
 
 
@@ -179,7 +233,8 @@ def line_counts(spark: SparkSession, folder: str, root: str) -> DataFrame:
         return L.line_counts(L.with_file_day(batch), ("path", "day"))
 
     run_deltas(stream_table(spark, folder, "daily_lines"), root, per_batch, "line_counts")
-    return rollup(read_deltas(spark, root), ["path", "line", "day"], ["cnt"]).select("path", "line", "day", "cnt")
+    totals = current_totals(spark, root, ["path", "line", "day"], ["cnt"], COMPACT_EVERY)
+    return totals.select("path", "line", "day", "cnt")
 
 
 def agent_token_counts(spark: SparkSession, folder: str, root: str) -> DataFrame:
@@ -189,4 +244,4 @@ def agent_token_counts(spark: SparkSession, folder: str, root: str) -> DataFrame
         return A.count_by(A.agent_tokens(batch), "token")
 
     run_deltas(stream_table(spark, folder, "pageviews"), root, per_batch, "agent_token_counts")
-    return rollup(read_deltas(spark, root), ["token"], ["cnt"])
+    return current_totals(spark, root, ["token"], ["cnt"], COMPACT_EVERY)

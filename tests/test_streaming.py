@@ -44,9 +44,14 @@ def test_search_counts_resume(spark, scratch, growing):
     root = os.path.join(scratch, "stream")
     add(0)
     SJ.search_term_counts(spark, target, root).count()
+    keys, measures = ["app_id", "day", "kind", "term"], ["cnt"]
+    SJ.compact(spark, root, keys, measures, every=1)
+    SJ.compact(spark, root, keys, measures, every=1)
     add(1)
     final = SJ.search_term_counts(spark, target, root)
     assert same(final, search.all_days_search_counts(spark, target))
+    SJ.compact(spark, root, keys, measures, every=1)
+    assert same(SJ.read_current(spark, root, keys, measures).select(*keys, "cnt"), final)
 
 
 def test_landing_and_counts_resume(spark, scratch, growing):
