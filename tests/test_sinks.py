@@ -118,3 +118,22 @@ def test_pageview_ingest_rerun_replaces(spark, scratch):
     assert again.count() == first == spark.read.parquet(os.path.join(folder, "pageviews.parquet")).count()
     quarantine = spark.read.parquet(os.path.join(scratch, "quarantine"))
     assert quarantine.count() == again.where(F.col("report_day").isNull()).count()
+
+
+def test_engagement_report_is_one_day_of_all_days(spark, scratch):
+    folder = data_dir(SCALE)
+    inputs = search.Inputs(spark, folder)
+    catalog = inputs.catalog
+    day = (
+        catalog.where((F.col("result") == "success") & F.col("urls").isNotNull())
+        .agg(F.max("fetched_on").alias("d"))
+        .first()["d"]
+    )
+    from pagewise.plans import engagement
+
+    report = jobs.run_engagement_report(spark, folder, day, out=scratch)
+    everything = engagement.all_days_engagement(spark, folder).where(F.col("day") == F.lit(day))
+    assert report.count() > 0
+    assert report.exceptAll(everything).count() == 0 and everything.exceptAll(report).count() == 0
+    for side in ("missing", "quarantine", "scores", "bytags"):
+        assert os.path.isdir(os.path.join(scratch, side)), side
