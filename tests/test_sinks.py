@@ -137,3 +137,17 @@ def test_engagement_report_is_one_day_of_all_days(spark, scratch):
     assert report.exceptAll(everything).count() == 0 and everything.exceptAll(report).count() == 0
     for side in ("missing", "quarantine", "scores", "bytags"):
         assert os.path.isdir(os.path.join(scratch, side)), side
+
+
+def test_daily_line_report_count_files(spark, scratch):
+    folder = data_dir(SCALE)
+    counts = jobs.run_daily_line_report(spark, folder, "latest", out=scratch)
+    paths = [r["path"] for r in counts.select("path").distinct().collect()]
+    assert paths and not any(p.endswith(".count") for p in paths)
+    root = os.path.join(scratch, "counts")
+    for path in paths:
+        folder_name = "path=" + path.replace("/", "%2F")
+        lines = group_lines(os.path.join(root, folder_name))
+        rows = counts.where(F.col("path") == path).collect()
+        ordered = sorted(rows, key=lambda x: (-x["cnt"], x["line"].encode("utf-8")))
+        assert lines == [f"{x['cnt']}\t{x['line']}" for x in ordered]
