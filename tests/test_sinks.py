@@ -151,3 +151,19 @@ def test_daily_line_report_count_files(spark, scratch):
         rows = counts.where(F.col("path") == path).collect()
         ordered = sorted(rows, key=lambda x: (-x["cnt"], x["line"].encode("utf-8")))
         assert lines == [f"{x['cnt']}\t{x['line']}" for x in ordered]
+
+
+def test_browser_report_files(spark, scratch):
+    folder = data_dir(SCALE)
+    sample = jobs.run_browser_report(spark, folder, out=scratch)
+    rows = sorted(sample.collect(), key=lambda r: r["_id"])
+    assert len(rows) == min(1000, agents_usable(spark, folder))
+    assert group_lines(os.path.join(scratch, "tokens")) == [r["token"] for r in rows]
+    mobile = {r["_id"] for r in spark.read.parquet(os.path.join(scratch, "mobile")).collect()}
+    assert mobile == {r["_id"] for r in rows if r["token"] == "Mobile"}
+
+
+def agents_usable(spark, folder) -> int:
+    from pagewise.plans import agents
+
+    return agents.usable_agents(spark, folder).count()
