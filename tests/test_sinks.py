@@ -167,3 +167,13 @@ def agents_usable(spark, folder) -> int:
     from pagewise.plans import agents
 
     return agents.usable_agents(spark, folder).count()
+
+
+def test_trace_ingest_quarantine(spark, scratch):
+    folder = data_dir(SCALE)
+    parsed = jobs.run_trace_ingest(spark, folder, out=scratch)
+    quarantine = spark.read.parquet(os.path.join(scratch, "quarantine"))
+    total = spark.read.parquet(os.path.join(folder, "trace_lines.parquet")).count()
+    assert parsed.count() + quarantine.count() == total
+    assert spark.read.parquet(os.path.join(scratch, "parsed")).count() == parsed.count()
+    assert quarantine.where(F.col("bad_cell") < 1).count() == 0
