@@ -177,3 +177,15 @@ def test_trace_ingest_quarantine(spark, scratch):
     assert parsed.count() + quarantine.count() == total
     assert spark.read.parquet(os.path.join(scratch, "parsed")).count() == parsed.count()
     assert quarantine.where(F.col("bad_cell") < 1).count() == 0
+
+
+def test_search_phrase_extracts(spark, scratch):
+    folder = data_dir(SCALE)
+    rows = jobs.run_search_phrase_extract(spark, folder, "latest", out=scratch).collect()
+    assert rows
+    for kind, expected in (
+        ("phrases", sorted(r["phrase"] for r in rows)),
+        ("segments", sorted(s for r in rows for s in r["segments"])),
+    ):
+        written = sorted(line for path in glob.glob(os.path.join(scratch, kind, "*", "*")) for line in group_lines(path))
+        assert written == expected, kind
