@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagewise.llm import secrets as secret_scan
 from pagewise.llm.decontamination import with_contamination
+from pagewise.llm.mixing import with_curriculum, word_count
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,3 +46,25 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return _span_report(secret_scan.with_secrets(docs), "secrets", ("assign", "access", "hex"))
+
+
+def repeating_schedules(docs: DataFrame) -> DataFrame:
+    """Schedules for the sources in code-point order: weights 5, 2 and 1, repeating.
+
+    Heavy sources fade over training, light ones grow; the means stay as given.
+    """
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    ramps = F.array(
+        *[
+            F.array(*[F.struct(F.lit(at).alias("at"), F.lit(weight).alias("weight")) for at, weight in knots])
+            for knots in [((0.0, 6.0), (1.0, 4.0)), ((0.0, 2.0), (1.0, 2.0)), ((0.0, 0.5), (1.0, 1.5))]
+        ]
+    )
+    return docs.select("source").distinct().select("source", F.get(ramps, place % 3).alias("knots"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix by source weights takes."""
+    docs = _table(spark, folder, "documents")
+    sized = docs.select("doc_id", "source", word_count("text").alias("size"))
+    return with_curriculum(sized, repeating_schedules(docs)).select("doc_id", "size", "source_size", "target", "taken")
