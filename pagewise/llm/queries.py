@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pagewise.llm import secrets as secret_scan
 from pagewise.llm.decontamination import with_contamination
 from pagewise.llm.mixing import with_curriculum, word_count
+from pagewise.llm.near_duplicates import with_components
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,3 +69,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     sized = docs.select("doc_id", "source", word_count("text").alias("size"))
     return with_curriculum(sized, repeating_schedules(docs)).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs."""
+    return with_components(_table(spark, folder, "documents"), shingle=2)

@@ -21,6 +21,11 @@ _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _WORDS = bytes(_LOWER[b] if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 
+def lower(text: bytes) -> bytes:
+    """``text`` with A-Z in lower case."""
+    return text.translate(_LOWER)
+
+
 def folded(text: bytes) -> bytes:
     """``text`` in lower case, with spaces for all but letters, digits and non-ASCII characters."""
     return text.translate(_WORDS)
