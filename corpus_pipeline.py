@@ -6,12 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagewise.llm.decontamination import with_contamination
+from pagewise.llm.language import fit_text_model, with_language
 from pagewise.llm.mixing import in_training_order, with_curriculum, word_count
+from pagewise.llm.near_duplicates import with_components
 from pagewise.llm.queries import repeating_schedules
 from pagewise.llm.secrets import redacted, with_secrets
 from pagewise.session import fresh_folder
 
 
+def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents whose text is in a language; those without any letters go."""
+    text, declared = F.col("text"), F.col("lang")
+    found = with_language(docs, fit_text_model(docs, text, declared), text, declared, F.col("source"), F.lit(None))
+    return found.where("language is not null").select(docs.columns)
+
+
+def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The first document of each group that shares four fifths of its five-word passages."""
+    others = with_components(docs).where("not kept and doc_id is not null").select("doc_id").distinct()
+    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+
+
 def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that share no ten-word passage with a test item."""
     items = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
@@ -33,6 +48,8 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
+    ("language", in_known_language),
+    ("near duplicates", one_of_each_group),
     ("benchmark decontamination", decontaminated),
     ("secret scans", without_secrets),
     ("source mixing", mixed),

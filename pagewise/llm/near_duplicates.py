@@ -9,14 +9,17 @@ similarity 0.8 about twice in 100,000 cases.
 
 Candidates are confirmed on whole shingle sets.  Documents with equal sets are
 one class and enter the tables once.  Within a bucket not all pairs are
-compared: members are first compared with a few common centres, and only what
-is still apart from the rest of its bucket is compared with all of it.
+compared: members are first compared with a few common centres.  What is then
+still apart from its bucket is compared with the whole bucket by bit sketches of
+the sets, whose difference is a lower bound of the sets' own, and only pairs
+that the bound leaves open are compared in full.
 """
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from hashlib import md5
 
 import numpy as np
@@ -30,8 +33,12 @@ from pagewise.llm.texts import lower, per_text
 from pagewise.session import stable
 
 GROUPS, HALVES, ROWS = 5, 4, 3
-#: Bit masks that give each comparison round another order of ids, and so other centres.
-CENTRE_ORDERS = (0, 0x2A5F3C96D1B4E87, 0x5C31E7A90F6D2B8)
+#: Bit masks that give other orders of ids, and so other centres.  There is a
+#: comparison round for each group of masks; few documents reach the last one.
+_MASKS = [0, *(random.Random(7).getrandbits(62) for _ in range(15))]
+CENTRE_ROUNDS = (_MASKS[:1], _MASKS[1:3], _MASKS[3:])
+
+SKETCH_BITS = 4096
 
 #: Two odd factors for each minhash.
 _FIRST, _SECOND = np.random.default_rng(20240229).integers(0, 1 << 32, (2, GROUPS * 2 * HALVES * ROWS), np.uint32) | 1
@@ -77,13 +84,22 @@ def _linked(first: DataFrame, docs: DataFrame, shingle: int, percent: int) -> Da
         compared = pairs.join(b, "b").join(a, "a")
         return compared.where(_similar(shingle, percent)(F.col("text_a"), F.col("text_b"))).select("a", "b")
 
+    def sketched(placed: DataFrame) -> DataFrame:
+        """The members of buckets that hold several components, with their sketches."""
+        mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        apart = placed.join(mixed.where("low < high").select("key"), "key")
+        sketch = texts.join(apart.select(F.col("id").alias("doc_id")).distinct(), "doc_id").select(
+            F.col("doc_id").alias("id"), per_text(lambda: _sketcher(shingle), "size long, bits array<long>")(F.col("text")).alias("s")
+        )
+        return apart.join(sketch, "id").select("key", "id", "component", "s.*")
+
     links = tried = None
-    for mask in (*CENTRE_ORDERS, None):
+    for masks in (*CENTRE_ROUNDS, None):
         placed = buckets.withColumn("component", F.col("id"))
         if links is not None:
             reached = components(links)
             placed = buckets.join(reached, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        pairs = _across(placed) if mask is None else _to_centres(placed, F.lit(mask))
+        pairs = reduce(DataFrame.unionAll, [_to_centres(placed, F.lit(m)) for m in masks]) if masks else _across(sketched(placed), percent)
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
@@ -102,13 +118,36 @@ def _to_centres(placed: DataFrame, mask: Column) -> DataFrame:
     return apart.groupBy(F.col("id").alias("a")).agg(F.min(F.col("centre").bitwiseXOR(mask)).bitwiseXOR(mask).alias("b"))
 
 
-def _across(placed: DataFrame) -> DataFrame:
-    """All pairs of a bucket that are in different components, without those inside its main component."""
-    parts = placed.groupBy("key", "component").count()
-    mixed = parts.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("n"))
-    members = placed.join(mixed.where("n > 1"), "key")
-    rest = members.where("component <> main").select("key", F.col("id").alias("a"), F.col("component").alias("of_a"))
-    return rest.join(members, "key").where("component <> of_a").select("a", F.col("id").alias("b"))
+def _across(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a bucket that are in different components and may be similar.
+
+    Pairs inside the main component of a bucket are never formed.
+    """
+    parts = members.groupBy("key", "component").count()
+    main = parts.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
+    rest = members.join(main, "key").where("component <> main").drop("main")
+    a, b = rest.alias("a"), members.alias("b")
+    unlike = reduce(
+        Column.__add__,
+        [F.bit_count(F.get("a.bits", F.lit(i)).bitwiseXOR(F.get("b.bits", F.lit(i)))) for i in range(SKETCH_BITS // 64)],
+    )
+    # similarity s and sizes a and b allow for (1 - s) / (1 + s) * (a + b) shingles of only one set
+    open_ = unlike * (100 + percent) <= (F.col("a.size") + F.col("b.size")) * (100 - percent)
+    return a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component")) & open_).select(
+        F.col("a.id").alias("a"), F.col("b.id").alias("b")
+    )
+
+
+def _sketcher(size: int):
+    """The size of a text's set, and a bitmap with a bit for each shingle."""
+
+    def sketch(text: bytes) -> tuple:
+        found = shingles(text, size)
+        bits = np.zeros(SKETCH_BITS, np.uint8)
+        bits[found % np.uint64(SKETCH_BITS)] = 1
+        return len(found), np.packbits(bits).view(np.int64).tolist()
+
+    return sketch
 
 
 def _table_keys(halves: Column) -> Column:

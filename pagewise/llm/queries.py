@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pagewise.llm import personal_data
 from pagewise.llm import secrets as secret_scan
 from pagewise.llm.decontamination import with_contamination
+from pagewise.llm.html import with_main_text
+from pagewise.llm.language import fit_text_model, with_language
 from pagewise.llm.mixing import with_curriculum, word_count
 from pagewise.llm.near_duplicates import with_components
+from pagewise.llm.quality import fit_quality, with_quality
+from pagewise.llm.vectors import nearest
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,10 +27,13 @@ def _listed(spans: Column | str) -> Column:
 
 def _span_report(docs: DataFrame, spans: str, kinds: tuple[str, ...]) -> DataFrame:
     """Per document: a count for each kind, a digest of their spans, and all spans."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     of_kinds = F.filter(spans, lambda s: s["kind"].isin(*kinds))
-    counts = [F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds]
     return docs.select(
-        "doc_id", *counts, F.sha2(_listed(of_kinds), 256).alias("base_sha256"), _listed(spans).alias("spans")
+        "doc_id", *map(count, kinds), F.sha2(_listed(of_kinds), 256).alias("base_sha256"), _listed(spans).alias("spans")
     )
 
 
@@ -74,3 +82,38 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs."""
     return with_components(_table(spark, folder, "documents"), shingle=2)
+
+
+def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data, and words that give it away, in every document."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return _span_report(personal_data.with_personal_data(docs), "personal", tuple(personal_data.PATTERNS))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page."""
+    pages = with_main_text(_table(spark, folder, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that each document is of good quality."""
+    docs = _table(spark, folder, "documents")
+    model = fit_quality(docs, _table(spark, folder, "labels"))
+    return with_quality(docs, model).select("doc_id", "text_score", "side_score", "quality")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all others."""
+    return nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every web page, from its text, markup and address."""
+    pages = _table(spark, folder, "pages")
+    text = F.regexp_replace("html", r"(?is)<(script|style|nav|footer)\b.*?</\1>|<[^>]*>", " ")
+    declared = F.nullif(F.regexp_extract("html", r"""(?i)<html[^>]*\slang=["']?([a-z]+)""", 1), F.lit(""))
+    host = F.try_parse_url("url", F.lit("HOST"))
+    model = fit_text_model(pages, text, declared)
+    found = with_language(pages, model, text, declared, host, F.element_at(F.split(host, r"\."), -1))
+    return found.select("page_id", "url", "language", "confidence")

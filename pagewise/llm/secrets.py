@@ -15,16 +15,17 @@ import zlib
 from functools import lru_cache
 
 import ahocorasick
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagewise.llm.spans import SPANS, replaced
 from pagewise.llm.texts import code_points, per_text
 
 #: The kinds of findings, in the order in which equal starts are listed.
 KINDS = ("assign", "access", "hex", "checked")
 SHORTEST_VALUE, SHORTEST_ACCESS, SHORTEST_HEX = 6, 20, 24
 
-FIELDS = "spans array<struct<kind: string, start: long, end: long>>"
+FIELDS = f"spans {SPANS}"
 
 _HEX = b"0123456789abcdef"
 _FOLD = bytes(48 if (c := ord(chr(b).lower()) if b < 128 else b) in _HEX else c for b in range(256))
@@ -65,27 +66,9 @@ def with_secrets(docs: DataFrame, text: str = "text", into: str = "secrets") ->
     return docs.withColumn(into, per_text(lambda: find_secrets, FIELDS)(F.col(text))["spans"])
 
 
-def redacted(text: str, spans: str, mark: str = "[secret]") -> F.Column:
-    """``text`` with every span of the array column ``spans`` replaced by ``mark``.
-
-    Overlapping spans are replaced once; a text without spans is unchanged.
-    """
-    whole = F.col(text)
-
-    def between(start, end):
-        return F.substring(whole, (start + 1).cast("int"), (end - start).cast("int"))
-
-    def step(done, span):
-        return F.when(span["start"] < done["at"], done.withField("at", F.greatest(done["at"], span["end"]))).otherwise(
-            F.struct(
-                F.concat(done["out"], between(done["at"], span["start"]), F.lit(mark)).alias("out"),
-                span["end"].alias("at"),
-            )
-        )
-
-    start = F.struct(F.lit("").alias("out"), F.lit(0).cast("long").alias("at"))
-    cut = F.aggregate(spans, start, step, lambda done: F.concat(done["out"], between(done["at"], F.length(whole))))
-    return F.when(F.size(spans) > 0, cut).otherwise(whole)
+def redacted(text: str, spans: str, mark: str = "[secret]") -> Column:
+    """``text`` with every span of the array column ``spans`` replaced by ``mark``."""
+    return replaced(text, spans, lambda span, whole: F.lit(mark))
 
 
 @lru_cache(maxsize=1)
