@@ -56,3 +56,11 @@ def text_after_marker(col: Column, marker: str) -> Column:
     rest = F.substring(col, F.instr(col, marker) + len(marker), 1 << 30)
     cut = F.substring_index(F.substring_index(rest, "&", 1), marker, 1)
     return F.when(col.contains(marker), cut)
+
+
+def whole_parameter(col: Column, marker: str) -> Column:
+    """The value of the first URL parameter that is ``marker`` as a whole, up to the next ``&``.
+
+    Null without one.  A ``#fragment`` stays, as in :func:`text_after_marker`.
+    """
+    return F.get(F.regexp_extract_all(col, F.lit(rf"[?&#]\Q{marker}\E([^&]*)"), F.lit(1)), F.lit(0))

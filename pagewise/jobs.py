@@ -29,7 +29,7 @@ from pagewise.plans import search as SP
 from pagewise.plans.inputs import Inputs
 from pagewise.session import fresh_folder, join_path, stable
 from pagewise.sinks import files
-from pagewise.sinks.backfill import run_backfill
+from pagewise.sinks.backfill import fingerprint, run_backfill
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +42,14 @@ def _out(spark: SparkSession, out: str | None, label: str) -> str:
     return out or fresh_folder(spark, label)
 
 
+def _day(day, latest) -> _dt.date:
+    """The given day, or for ``"latest"`` the one that the function ``latest`` finds."""
+    found = latest() if day == "latest" else as_date(day)
+    if found is None:
+        raise ValueError("there is no latest day: the input has no dated rows")
+    return found
+
+
 # ------------------------------------------------------------- search terms
 
 
@@ -55,11 +63,17 @@ def write_search_report(counts: DataFrame, out: str, day: _dt.date) -> None:
     files.write_count_files(named.drop("day", "kind"), folder, ["app_id", "file"], "term")
 
 
-def run_search_term_report(spark: SparkSession, folder: str, day=None, out: str | None = None) -> DataFrame:
-    """Daily search-term report: rows returned, count files written."""
+def run_search_term_report(
+    spark: SparkSession, folder: str, day=None, out: str | None = None, exact: bool = False
+) -> DataFrame:
+    """Daily search-term report: rows returned, count files written.
+
+    With ``exact`` only the URL parameter ``word`` counts, so no text of
+    ``password=`` or ``keyword=`` can reach the report.
+    """
     inputs = Inputs(spark, folder)
-    day = inputs.latest_report_day() if day == "latest" else as_date(day)
-    rows = stable(SP.day_search_counts(inputs, day))
+    day = _day(day, inputs.latest_report_day)
+    rows = stable(SP.day_search_counts(inputs, day, exact=exact))
     write_search_report(rows, _out(spark, out, "search-report"), day)
     return rows.select(*REPORT_COLUMNS)
 
@@ -69,10 +83,18 @@ def run_latest_search_term_report(spark: SparkSession, folder: str) -> DataFrame
     return run_search_term_report(spark, folder, "latest")
 
 
-def report_days(views: DataFrame) -> list[_dt.date]:
-    """Every report day holding at least one view (one small row per day)."""
-    days = views.select(report_day(F.col("created_at")).alias("d")).where(F.col("d").isNotNull()).distinct()
-    return sorted(r["d"] for r in days.collect())
+def report_days(views: DataFrame) -> dict[_dt.date, str]:
+    """Every report day that has views, with a fingerprint of them (one small row per day)."""
+    days = views.groupBy(report_day(F.col("created_at")).alias("d")).agg(
+        fingerprint("c1", "created_at", "referer").alias("source")
+    )
+    return {r["d"]: r["source"] for r in days.where(F.col("d").isNotNull()).collect()}
+
+
+def _with_shared(days: dict[_dt.date, str], *tables: DataFrame) -> dict[_dt.date, str]:
+    """Fingerprints that also change with tables that all days depend on."""
+    shared = [t.agg(fingerprint(*t.columns)).first()[0] for t in tables]
+    return {day: " ".join([source, *shared]) for day, source in days.items()}
 
 
 def search_counts_for_days(inputs: Inputs, days: list[_dt.date]) -> DataFrame:
@@ -84,17 +106,21 @@ def search_counts_for_days(inputs: Inputs, days: list[_dt.date]) -> DataFrame:
         _, end = report_window(max(days))
         views = S.in_time_range(views, start, end)
     phrases = SP.listed_day_phrases(views, tenants).where(F.col("day").isin(list(days)))
-    return SP.search_term_counts(phrases, inputs.lexicon)
+    return SP.search_term_counts(phrases, inputs.lexicon, save=True)
 
 
 def run_search_term_backfill(
     spark: SparkSession, folder: str, out: str | None = None, days_per_batch: int = 7, resume: bool = True
 ) -> DataFrame:
-    """Search-term report for every report day, one partition per day, resumable."""
+    """Search-term report for every report day, one partition per day, resumable.
+
+    A rerun recomputes the days whose views, or whose tenants or dictionary,
+    have changed.
+    """
     inputs = Inputs(spark, folder)
     listed_tenants(inputs.tenants)
     root = _out(spark, out, "search-backfill")
-    days = report_days(inputs.pageviews)
+    days = _with_shared(report_days(inputs.pageviews), inputs.tenants, inputs.dictionary)
     table = run_backfill(
         spark, root, days, lambda batch: search_counts_for_days(inputs, batch), days_per_batch, resume
     )
@@ -104,7 +130,7 @@ def run_search_term_backfill(
 def publish_day(spark: SparkSession, folder: str, shared: str, day=None) -> DataFrame:
     """Publish day ``day``'s report rows to ``shared``, replacing only that day."""
     inputs = Inputs(spark, folder)
-    day = inputs.latest_report_day() if day == "latest" else as_date(day)
+    day = _day(day, inputs.latest_report_day)
     files.replace_day(SP.day_search_counts(inputs, day), shared, day)
     return files.read_days(spark, shared).where(F.col("day") == F.lit(day)).select(*REPORT_COLUMNS)
 
@@ -144,9 +170,12 @@ def run_pageview_ingest(spark: SparkSession, folder: str, out: str | None = None
     """
     root = _out(spark, out, "pageviews")
     views = Inputs(spark, folder).pageviews.withColumn("report_day", report_day(F.col("created_at")))
-    views.write.mode("overwrite").partitionBy("report_day").parquet(join_path(root, "table"))
-    views.where(F.col("report_day").isNull()).write.mode("overwrite").parquet(join_path(root, "quarantine"))
-    return files.read_days(spark, join_path(root, "table"), "report_day")
+    table = join_path(root, "table")
+    views.hint("rebalance", "report_day").write.mode("overwrite").partitionBy("report_day").parquet(table)
+    landed = files.read_days(spark, table, "report_day", schema=views.schema)
+    undated = landed.where(F.col("report_day").isNull())
+    undated.write.mode("overwrite").parquet(join_path(root, "quarantine"))
+    return landed
 
 
 # --------------------------------------------------------------- engagement
@@ -215,11 +244,12 @@ def run_engagement_report(spark: SparkSession, folder: str, day=None, out: str |
     scores and by-tags files per material.
     """
     inputs = Inputs(spark, folder)
-    day = inputs.latest_catalog_day() if day == "latest" else as_date(day)
+    day = _day(day, inputs.latest_catalog_day)
     root = _out(spark, out, "engagement")
     report_failed_catalog(inputs.catalog.where(F.col("fetched_on") == F.lit(day)))
     day_files = EP.day_files(inputs, day)
-    listed = stable(E.listed_trace_lines(inputs.trace_lines, day_files))
+    lines = inputs.trace_lines.where(F.col("file_name").endswith(f"-{day.isoformat()}"))
+    listed = stable(E.listed_trace_lines(lines, day_files))
     present = listed.select("file_name").distinct()
     day_files.join(present, "file_name", "left_anti").write.mode("overwrite").parquet(join_path(root, "missing"))
     parsed = E.with_parsed(listed)
@@ -252,13 +282,26 @@ def profiles_for_days(inputs: Inputs, days: list[_dt.date]) -> DataFrame:
     return EP.material_profiles(lines, C.material_files(catalog), inputs.lexicon)
 
 
+def catalog_days(inputs: Inputs) -> dict[_dt.date, str]:
+    """Every catalog day with a fingerprint of its catalog and of its traces."""
+    catalog = inputs.catalog.groupBy("fetched_on").agg(fingerprint("result", "urls").alias("listed"))
+    lines = inputs.trace_lines.groupBy(F.substring("file_name", -10, 10).try_cast("date").alias("fetched_on"))
+    both = catalog.join(lines.agg(fingerprint("file_name", "line").alias("traced")), "fetched_on", "left")
+    rows = both.select("fetched_on", F.concat_ws(" ", "listed", "traced").alias("source")).collect()
+    return {r["fetched_on"]: r["source"] for r in rows}
+
+
 def run_engagement_backfill(
     spark: SparkSession, folder: str, out: str | None = None, days_per_batch: int = 7, resume: bool = True
 ) -> DataFrame:
-    """Engagement report for every catalog day, one partition per day, resumable."""
+    """Engagement report for every catalog day, one partition per day, resumable.
+
+    A rerun recomputes the days whose catalog or traces, or whose dictionary,
+    have changed.
+    """
     inputs = Inputs(spark, folder)
     root = _out(spark, out, "engagement-backfill")
-    days = sorted(r["fetched_on"] for r in inputs.catalog.select("fetched_on").distinct().collect())
+    days = _with_shared(catalog_days(inputs), inputs.dictionary)
     table = run_backfill(spark, root, days, lambda batch: profiles_for_days(inputs, batch), days_per_batch, resume)
     return table.select(*PROFILE_COLUMNS)
 

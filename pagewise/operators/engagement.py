@@ -151,6 +151,5 @@ def profiles_of_lines(scored_lines: DataFrame, lexicon, keys: list[str]) -> Data
 
 def listed_trace_lines(trace_lines: DataFrame, files: DataFrame) -> DataFrame:
     """Trace rows of listed material files, keyed by ``router, page, day``."""
-    from pagewise.session import dimension
-
-    return trace_lines.join(dimension(files), "file_name").select("router", "page", "day", "file_name", "line")
+    
+    return trace_lines.join(files, "file_name").select("router", "page", "day", "file_name", "line")

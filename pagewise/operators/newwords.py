@@ -28,7 +28,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagewise.operators import segmentation as seg
-from pagewise.session import dimension
 
 STATES = ("B", "M", "E", "S")
 _NEVER = -1e18
@@ -153,7 +152,7 @@ def discover_blocks(blocks: DataFrame, model: CharModel) -> DataFrame:
     """``block, words``: the Viterbi cut of each distinct block."""
     distinct = blocks.select("block").distinct()
     chars = distinct.select("block", F.posexplode(F.regexp_extract_all("block", F.lit(_CHAR), 0)).alias("i", "ch"))
-    emitted = chars.join(dimension(model.emissions), "ch", "left")
+    emitted = chars.join(model.emissions, "ch", "left")
     cells = emitted.groupBy("block").agg(
         F.array_sort(F.collect_list(F.struct("i", *STATES))).alias("cells")
     )

@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagewise.functions.text import percent_decode_utf8, text_after_marker, whitespace_tokens
+from pagewise.functions.text import percent_decode_utf8, text_after_marker, whitespace_tokens, whole_parameter
 from pagewise.functions.time import DEFAULT_CUTOFF_HOUR, in_open_window, report_day
 
 MARKER = "word="
@@ -28,30 +28,33 @@ def with_report_day(views: DataFrame, cutoff_hour: int = DEFAULT_CUTOFF_HOUR, na
     return views.withColumn(name, report_day(F.col("created_at"), cutoff_hour))
 
 
-def search_referrals(views: DataFrame, marker: str = MARKER) -> DataFrame:
+def search_referrals(views: DataFrame, marker: str = MARKER, exact: bool = False) -> DataFrame:
     """Views whose referer contains the case-sensitive ``marker``.
 
     ``word=`` also matches inside ``keyword=`` or ``password=``; the check is a
-    plain substring test that the Parquet scan can evaluate.
+    plain substring test that the Parquet scan can evaluate.  With ``exact``
+    the marker must be a whole URL parameter.
     """
-    return views.where(F.col("referer").contains(marker) & (F.col("referer") != ""))
+    found = views.where(F.col("referer").contains(marker) & (F.col("referer") != ""))
+    return found.where(whole_parameter(F.col("referer"), marker).isNotNull()) if exact else found
 
 
-def with_raw_phrase(views: DataFrame, marker: str = MARKER) -> DataFrame:
+def with_raw_phrase(views: DataFrame, marker: str = MARKER, exact: bool = False) -> DataFrame:
     """Add ``raw``: the text after the first marker, up to ``&`` or the next marker."""
-    return views.withColumn("raw", text_after_marker(F.col("referer"), marker))
+    value = whole_parameter if exact else text_after_marker
+    return views.withColumn("raw", value(F.col("referer"), marker))
 
 
-def with_phrase(views: DataFrame, marker: str = MARKER) -> DataFrame:
+def with_phrase(views: DataFrame, marker: str = MARKER, exact: bool = False) -> DataFrame:
     """Add ``raw`` and the percent-decoded ``phrase`` (null when not UTF-8)."""
-    return with_raw_phrase(search_referrals(views, marker), marker).withColumn(
+    return with_raw_phrase(search_referrals(views, marker, exact), marker, exact).withColumn(
         "phrase", percent_decode_utf8(F.col("raw"))
     )
 
 
-def referer_phrases(views: DataFrame, marker: str = MARKER) -> DataFrame:
+def referer_phrases(views: DataFrame, marker: str = MARKER, exact: bool = False) -> DataFrame:
     """Search views with a decodable phrase; an empty phrase is a row."""
-    return with_phrase(views, marker).where(F.col("phrase").isNotNull())
+    return with_phrase(views, marker, exact).where(F.col("phrase").isNotNull())
 
 
 def undecodable_phrases(views: DataFrame, marker: str = MARKER) -> DataFrame:

@@ -30,7 +30,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagewise.functions.text import HAN_RUN, RUN_PATTERN, WORD_RUN
-from pagewise.session import dimension
 
 _HAN_WORD = r"^\p{IsHan}+$"
 
@@ -97,7 +96,7 @@ def _run_pieces(runs: DataFrame, lex: Lexicon, min_len: int) -> DataFrame:
     distinct = runs.where(F.col("kind") == "han").select("run").distinct()
     exploded = distinct.select("run", F.explode_outer(_candidates(F.col("run"), lex.max_len, min_len)).alias("c"))
     flat = exploded.select("run", F.col("c.s").alias("s"), F.col("c.len").alias("len"), F.col("c.piece").alias("piece"))
-    words = dimension(lex.words).select(F.col("word").alias("piece"), "freq")
+    words = lex.words.select(F.col("word").alias("piece"), "freq")
     joined = flat.join(words, "piece", "left")
     keep = F.col("s").isNotNull() & (F.col("freq").isNotNull() | (F.col("len") == 1))
     return joined.groupBy("run").agg(F.collect_list(F.when(keep, F.struct("s", "len", "freq"))).alias("pieces"))

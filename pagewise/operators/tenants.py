@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagewise.session import dimension
 
 
 class TenantListUnavailable(RuntimeError):
@@ -34,11 +33,11 @@ def for_listed_tenants(views: DataFrame, tenants: DataFrame) -> DataFrame:
     A left-semi join never multiplies rows, so a tenant listed twice does not
     double its views.  The list is a dimension and is broadcast when small.
     """
-    listed = dimension(tenants.select(F.col("app_id")).distinct())
+    listed = tenants.select(F.col("app_id")).distinct()
     return views.join(listed, views["c1"] == listed["app_id"], "left_semi")
 
 
 def unlisted(views: DataFrame, tenants: DataFrame) -> DataFrame:
     """Views whose ``c1`` is not listed, null and empty values included."""
-    listed = dimension(tenants.select(F.col("app_id")).distinct())
+    listed = tenants.select(F.col("app_id")).distinct()
     return views.join(listed, views["c1"] == listed["app_id"], "left_anti")

@@ -10,7 +10,6 @@ from pagewise.functions.time import as_date
 from pagewise.operators import catalog as C
 from pagewise.operators import engagement as E
 from pagewise.plans.inputs import Inputs
-from pagewise.session import dimension
 
 MATERIAL_DAY = ["router", "page", "day"]
 
@@ -117,7 +116,7 @@ def trace_file_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.when(F.col("bad_cell") > 0, 1)).alias("malformed"),
         F.count(F.when((F.col("bad_cell") == 0) & (F.col("sword") == ""), 1)).alias("empty_phrase"),
     )
-    listed = dimension(C.material_files(inputs.catalog).select("file_name").distinct().withColumn("hit", F.lit(True)))
+    listed = C.material_files(inputs.catalog).select("file_name").distinct().withColumn("hit", F.lit(True))
     return per_file.join(listed, "file_name", "left").select(
         "file_name", "lines", "malformed", "empty_phrase", F.coalesce("hit", F.lit(False)).alias("listed")
     )
@@ -140,7 +139,7 @@ def missing_trace_files(spark: SparkSession, folder: str) -> DataFrame:
     """Listed materials without a trace file that day: ``day, router, page``."""
     inputs = Inputs(spark, folder)
     files = C.material_files(inputs.catalog)
-    present = inputs.trace_lines.join(dimension(files.select("file_name")), "file_name", "left_semi")
+    present = inputs.trace_lines.join(files.select("file_name"), "file_name", "left_semi")
     present = present.select("file_name").distinct()
     return files.join(present, "file_name", "left_anti").select("day", "router", "page")
 
@@ -148,7 +147,7 @@ def missing_trace_files(spark: SparkSession, folder: str) -> DataFrame:
 def unmatched_trace_files(spark: SparkSession, folder: str) -> DataFrame:
     """Trace files no successful snapshot of their day names: ``file_name, lines``."""
     inputs = Inputs(spark, folder)
-    names = dimension(C.material_files(inputs.catalog).select("file_name").distinct())
+    names = C.material_files(inputs.catalog).select("file_name").distinct()
     unmatched = inputs.trace_lines.join(names, "file_name", "left_anti")
     return unmatched.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
 

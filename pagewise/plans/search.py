@@ -16,6 +16,7 @@ from pagewise.operators import search as S
 from pagewise.operators import segmentation as seg
 from pagewise.operators.tenants import for_listed_tenants, listed_tenants
 from pagewise.plans.inputs import Inputs
+from pagewise.session import stable
 
 WHOLE = "whole"
 SEGMENTED = "segmented"
@@ -24,11 +25,14 @@ SEGMENTED = "segmented"
 # ---------------------------------------------------------------- builders
 
 
-def listed_day_phrases(views: DataFrame, tenants: DataFrame) -> DataFrame:
-    """``_id, app_id, day, phrase`` for every listed tenant's search view with a day."""
+def listed_day_phrases(views: DataFrame, tenants: DataFrame, exact: bool = False) -> DataFrame:
+    """``_id, app_id, day, phrase`` for every listed tenant's search view with a day.
+
+    With ``exact`` only the parameter ``word`` counts, not ``keyword`` or ``password``.
+    """
     listed = for_listed_tenants(views, tenants)
     dated = S.with_report_day(listed).where(F.col("day").isNotNull())
-    return S.referer_phrases(dated).select("_id", F.col("c1").alias("app_id"), "day", "phrase")
+    return S.referer_phrases(dated, exact=exact).select("_id", F.col("c1").alias("app_id"), "day", "phrase")
 
 
 def phrase_weights(phrases: DataFrame, keys=("app_id", "day")) -> DataFrame:
@@ -49,22 +53,26 @@ def segmented_term_counts_from(weights: DataFrame, lexicon, keys=("app_id", "day
     return S.count_terms(joined, list(keys), weight="n")
 
 
-def search_term_counts(phrases: DataFrame, lexicon) -> DataFrame:
-    """Both kinds of term counts: ``app_id, day, kind, term, cnt``."""
-    weights = phrase_weights(phrases)
+def search_term_counts(phrases: DataFrame, lexicon, save: bool = False) -> DataFrame:
+    """Both kinds of term counts: ``app_id, day, kind, term, cnt``.
+
+    Both start from the phrase weights; ``save`` keeps those in the checkpoint
+    folder, so that a large log is scanned and decoded once.
+    """
+    weights = stable(phrase_weights(phrases)) if save else phrase_weights(phrases)
     whole = whole_term_counts(weights).withColumn("kind", F.lit(WHOLE))
     segmented = segmented_term_counts_from(weights, lexicon).withColumn("kind", F.lit(SEGMENTED))
     cols = ["app_id", "day", "kind", "term", "cnt"]
     return whole.select(*cols).unionByName(segmented.select(*cols))
 
 
-def day_search_counts(inputs: Inputs, day, check_tenants: bool = True) -> DataFrame:
+def day_search_counts(inputs: Inputs, day, check_tenants: bool = True, exact: bool = False) -> DataFrame:
     """Report rows of one report day; scans only that day's views."""
     day = as_date(day)
     start, end = report_window(day)
     tenants = listed_tenants(inputs.tenants, check=check_tenants)
     views = S.in_time_range(inputs.pageviews, start, end)
-    return search_term_counts(listed_day_phrases(views, tenants), inputs.lexicon)
+    return search_term_counts(listed_day_phrases(views, tenants, exact), inputs.lexicon)
 
 
 # ------------------------------------------------------------ view queries
@@ -199,7 +207,7 @@ def latest_search_term_report(spark: SparkSession, folder: str) -> DataFrame:
 def all_days_search_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Report rows for every report day at once, without writing them."""
     inputs = Inputs(spark, folder)
-    return search_term_counts(_listed_phrases(inputs), inputs.lexicon)
+    return search_term_counts(_listed_phrases(inputs), inputs.lexicon, save=True)
 
 
 def search_phrase_extract(spark: SparkSession, folder: str, day=None) -> DataFrame:

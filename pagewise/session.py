@@ -1,4 +1,4 @@
-"""Helpers that depend on the caller's SparkSession: work folders, size checks."""
+"""Helpers that depend on the caller's SparkSession: work folders and checkpoints."""
 
 from __future__ import annotations
 
@@ -7,11 +7,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Dimension tables (tenants, catalog, dictionary) are broadcast only when they
-# hold at most this many rows; beyond it the join falls back to a shuffle.
-BROADCAST_MAX_ROWS = 2_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -52,17 +47,3 @@ def join_path(root: str, *parts: str) -> str:
     if "://" in root:
         return "/".join([root.rstrip("/"), *parts])
     return os.path.join(root, *parts)
-
-
-def is_bounded(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most one more."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def dimension(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a dimension for broadcast when its size is proven small.
-
-    Otherwise the plan keeps a shuffle join, which adaptive execution may still
-    turn into a broadcast at run time from measured sizes.
-    """
-    return F.broadcast(df) if is_bounded(df, max_rows) else df

@@ -35,14 +35,15 @@ def write_count_files(counts: DataFrame, path: str, by: list[str], key: str, mod
 def write_lines(df: DataFrame, path: str, column: str, by: list[str] | None = None, mode: str = "overwrite") -> None:
     """Write one text line per row from ``column``, optionally one folder per group.
 
-    With groups, rows are range partitioned by the group columns and a hash of
-    the line, so each task writes a few whole groups (one file per folder)
-    while a group too large for one task still spreads over several.
+    With groups, rows are rebalanced by group, so each task writes a few whole
+    groups (one file per folder), and a group too large for one task spreads
+    over several even if its lines are all the same.  A line break inside a
+    value becomes a space, so that every row stays one line.
     """
     by = by or []
-    out = df.select(*by, F.col(column).alias("value"))
+    out = df.select(*by, F.regexp_replace(column, r"[\r\n]+", " ").alias("value"))
     if by:
-        out = out.repartitionByRange(*by, F.xxhash64("value"))
+        out = out.hint("rebalance", *by)
         out.write.mode(mode).partitionBy(*by).text(path)
     else:
         out.write.mode(mode).text(path)
@@ -85,6 +86,10 @@ def replace_days(df: DataFrame, root: str, days: list[_dt.date], column: str = "
             replace_day(stable.limit(0), root, day, column, fmt)
 
 
-def read_days(spark, root: str, column: str = "day", fmt: str = "parquet") -> DataFrame:
-    """Read a day-partitioned table back, the day as a date column."""
-    return spark.read.format(fmt).option("basePath", root).load(root).withColumn(column, F.col(column).cast("date"))
+def read_days(spark, root: str, column: str = "day", fmt: str = "parquet", schema=None) -> DataFrame:
+    """Read a day-partitioned table back, the day as a date column.
+
+    Pass the ``schema`` if the table may be empty.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.format(fmt).option("basePath", root).load(root).withColumn(column, F.col(column).cast("date"))

@@ -34,7 +34,7 @@ from pagewise.operators import lines as L
 from pagewise.operators.tenants import listed_tenants
 from pagewise.plans import search as SP
 from pagewise.plans.inputs import Inputs
-from pagewise.session import dimension, join_path
+from pagewise.session import join_path
 from pagewise.sources.tables import SCHEMAS, table_path
 
 DELTAS = "deltas"
@@ -50,15 +50,16 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, batch_bytes: int = 64 << 30) -> DataFrame:
     """Table ``name`` of ``folder`` read as a file stream with its declared schema.
 
     The table is either a folder of Parquet files (``<name>.parquet/part-*``,
     as Spark writes it, and new files are picked up as they land) or a single
-    ``<name>.parquet`` file.
+    ``<name>.parquet`` file.  A batch takes as many files as fit in
+    ``batch_bytes``, and one at least.
     """
     path = table_path(folder, name)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     if _is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
@@ -70,12 +71,24 @@ def _await(query) -> None:
         raise query.exception()
 
 
-def run_deltas(source: DataFrame, root: str, per_batch: Callable[[DataFrame], DataFrame], name: str) -> None:
-    """Write ``per_batch(batch)`` of every micro-batch to ``root/deltas/batch_id=N``."""
+def run_deltas(
+    source: DataFrame,
+    root: str,
+    per_batch: Callable[[DataFrame], DataFrame],
+    name: str,
+    keys: list[str],
+    measures: list[str],
+) -> None:
+    """Write ``per_batch(batch)`` of every micro-batch to ``root/deltas/batch_id=N``.
+
+    Waiting deltas are folded into a snapshot between batches, however long
+    the stream runs.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = join_path(root, DELTAS, f"batch_id={batch_id}")
         per_batch(batch).write.mode("overwrite").parquet(out)
+        compact(source.sparkSession, root, keys, measures, COMPACT_EVERY)
 
     query = (
         source.writeStream.queryName(name)
@@ -190,7 +203,7 @@ def search_term_counts(spark: SparkSession, folder: str, root: str) -> DataFrame
     def per_batch(batch: DataFrame) -> DataFrame:
         return SP.search_term_counts(SP.listed_day_phrases(batch, tenants), lexicon)
 
-    run_deltas(stream_table(spark, folder, "pageviews"), root, per_batch, "search_term_counts")
+    run_deltas(stream_table(spark, folder, "pageviews"), root, per_batch, "search_term_counts", ["app_id", "day", "kind", "term"], ["cnt"])
     return current_totals(spark, root, ["app_id", "day", "kind", "term"], ["cnt"], COMPACT_EVERY).select(
         "app_id", "day", "kind", "term", "cnt"
     )
@@ -199,7 +212,7 @@ def search_term_counts(spark: SparkSession, folder: str, root: str) -> DataFrame
 def engagement(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """Per-material daily tag profiles kept current from the trace-line stream."""
     inputs = Inputs(spark, folder)
-    files = dimension(C.material_files(inputs.catalog))
+    files = C.material_files(inputs.catalog)
     lexicon = inputs.lexicon
     keys = ["router", "page", "day"]
 
@@ -212,6 +225,7 @@ def engagement(spark: SparkSession, folder: str, root: str) -> DataFrame:
         scored = E.scored(E.weighted_lines(listed, keys))
         sums = E.tag_sums_from_phrases(E.sword_position_sums(scored, keys), lexicon, keys)
         sums.write.mode("overwrite").parquet(join_path(root, DELTAS, f"batch_id={batch_id}"))
+        compact(spark, root, [*keys, "tag", "pos"], ["occ", "total"], COMPACT_EVERY)
 
     query = (
         stream_table(spark, folder, "trace_lines")
@@ -232,7 +246,7 @@ def line_counts(spark: SparkSession, folder: str, root: str) -> DataFrame:
     def per_batch(batch: DataFrame) -> DataFrame:
         return L.line_counts(L.with_file_day(batch), ("path", "day"))
 
-    run_deltas(stream_table(spark, folder, "daily_lines"), root, per_batch, "line_counts")
+    run_deltas(stream_table(spark, folder, "daily_lines"), root, per_batch, "line_counts", ["path", "line", "day"], ["cnt"])
     totals = current_totals(spark, root, ["path", "line", "day"], ["cnt"], COMPACT_EVERY)
     return totals.select("path", "line", "day", "cnt")
 
@@ -243,5 +257,5 @@ def agent_token_counts(spark: SparkSession, folder: str, root: str) -> DataFrame
     def per_batch(batch: DataFrame) -> DataFrame:
         return A.count_by(A.agent_tokens(batch), "token")
 
-    run_deltas(stream_table(spark, folder, "pageviews"), root, per_batch, "agent_token_counts")
+    run_deltas(stream_table(spark, folder, "pageviews"), root, per_batch, "agent_token_counts", ["token"], ["cnt"])
     return current_totals(spark, root, ["token"], ["cnt"], COMPACT_EVERY)

@@ -6,11 +6,13 @@ import datetime as dt
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from pagewise import jobs
-from pagewise.plans import search
+from pagewise.operators.search import referer_phrases
+from pagewise.plans import engagement, search
 from pagewise.sinks import files
 from pagewise.sinks.backfill import completed_days, run_backfill
 
@@ -61,12 +63,12 @@ def test_backfill_resumes_after_a_stop(spark, scratch):
         rows = [(d, f"row-{d.isoformat()}-{k}") for d in batch for k in range(2)]
         return spark.createDataFrame(rows, "day date, v string")
 
-    run_backfill(spark, scratch, days, compute, days_per_batch=2, stop_after_batches=1)
-    assert completed_days(spark, scratch) == set(days[:2])
-    table = run_backfill(spark, scratch, days, compute, days_per_batch=2)
+    run_backfill(spark, scratch, dict.fromkeys(days, "v1"), compute, days_per_batch=2, stop_after_batches=1)
+    assert set(completed_days(spark, scratch)) == set(days[:2])
+    table = run_backfill(spark, scratch, dict.fromkeys(days, "v1"), compute, days_per_batch=2)
     assert computed == [days[:2], days[2:4], days[4:]]
     assert table.count() == 10 and table.select("day").distinct().count() == 5
-    rerun = run_backfill(spark, scratch, days, compute, days_per_batch=2, resume=False)
+    rerun = run_backfill(spark, scratch, dict.fromkeys(days, "v1"), compute, days_per_batch=2, resume=False)
     assert rerun.count() == 10
 
 
@@ -80,6 +82,70 @@ def test_search_backfill_equals_all_days_plan(spark, scratch):
         assert df.exceptAll(plan).count() == 0 and plan.exceptAll(df).count() == 0
 
 
+def test_backfills_follow_a_growing_log(spark, scratch):
+    """Rows that arrive after a run are counted by the next one into the same folder."""
+    source, grown = data_dir(SCALE), os.path.join(scratch, "tables")
+
+    def land(share: int) -> None:
+        for name in ("tenants", "dictionary", "catalog_snapshots", "pageviews", "trace_lines"):
+            table = search.Inputs(spark, source).read(name)
+            if name in ("pageviews", "trace_lines"):
+                table = table.where(F.pmod(F.xxhash64(*table.columns[:2]), F.lit(10)) < share)
+            if name == "catalog_snapshots" and share < 10:  # one fetch fails at first
+                lost = F.dayofmonth("fetched_on") == 5
+                table = table.withColumn("urls", F.when(~lost, F.col("urls")))
+            table.write.mode("overwrite").parquet(os.path.join(grown, f"{name}.parquet"))
+
+    outs = [os.path.join(scratch, name) for name in ("terms", "tags")]
+    for share in (6, 10):
+        land(share)
+        terms = jobs.run_search_term_backfill(spark, grown, out=outs[0], days_per_batch=50)
+        tags = jobs.run_engagement_backfill(spark, grown, out=outs[1], days_per_batch=50)
+    for found, plan in ((terms, search.all_days_search_counts), (tags, engagement.all_days_engagement)):
+        expected = sorted(map(str, plan(spark, source).select(*found.columns).collect()))
+        assert sorted(map(str, found.collect())) == expected
+
+
+def test_backfill_skips_days_with_the_same_input(spark, scratch):
+    computed, first, second = [], dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+
+    def compute(batch):
+        computed.append(list(batch))
+        return spark.createDataFrame([(d, "row") for d in batch], "day date, v string")
+
+    for days in ({first: "a", second: "a"}, {first: "a", second: "b"}, {first: "a", second: "a"}):
+        assert run_backfill(spark, scratch, days, compute).count() == 2
+    assert computed == [[first, second], [second], [second]]
+
+
+def test_hot_line_is_written_by_several_tasks(spark, scratch):
+    """A line that makes up nearly all of a group doesn't end up in one file."""
+    rows = spark.range(200_000).select(F.lit("g").alias("g"), F.when(F.col("id") % 10 > 0, F.lit("hot" * 50)).otherwise(F.lit("a\nb")).alias("v"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "64k")
+    files.write_lines(rows, scratch, "v", ["g"], mode="append")
+    spark.conf.unset(size)
+    parts = spark.read.text(scratch).groupBy("_metadata.file_name").count().collect()
+    assert len(parts) > 2 and sum(r["count"] for r in parts) == 200_000
+
+
+def test_jobs_on_an_empty_log(spark, scratch):
+    for name in ("pageviews", "tenants", "dictionary"):
+        table = search.Inputs(spark, data_dir(SCALE)).read(name)
+        table.where(F.lit(name != "pageviews")).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    with pytest.raises(ValueError, match="no latest day"):
+        jobs.run_search_term_report(spark, scratch, "latest")
+    assert jobs.run_pageview_ingest(spark, scratch).count() == 0
+
+
+def test_exact_parameter_leaves_passwords_out(spark):
+    """Invented referers."""
+    urls = ["http://s/?password=no", "http://s/?keyword=no", "http://s/?a=1&word=yes%20it&b", "http://s/?password=no&word=yes"]
+    views = spark.createDataFrame([(u,) for u in urls], "referer string")
+    assert [r.phrase for r in referer_phrases(views, exact=True).collect()] == ["yes it", "yes"]
+    assert referer_phrases(views).count() == 4
+
+
 def test_publish_day_twice_is_like_once(spark, scratch):
     folder = data_dir(SCALE)
     shared = os.path.join(scratch, "shared")

@@ -67,3 +67,14 @@ def test_landing_and_counts_resume(spark, scratch, growing):
     assert landed.select("_id").distinct().count() == total
     assert same(SJ.agent_token_counts(spark, target, os.path.join(scratch, "agents")), agents.agent_token_counts(spark, target))
     assert same(SJ.line_counts(spark, target, os.path.join(scratch, "lines")), lines.line_counts(spark, target))
+
+
+def test_many_files_make_few_batches(spark, scratch):
+    source, tables = data_dir(SCALE), os.path.join(scratch, "tables")
+    views = spark.read.parquet(os.path.join(source, "pageviews.parquet"))
+    views.repartition(12).write.parquet(os.path.join(tables, "pageviews.parquet"))
+    root = os.path.join(scratch, "stream")
+    found = SJ.agent_token_counts(spark, tables, root)
+    expected = agents.agent_token_counts(spark, source).select(*found.columns)
+    assert same(found, expected)
+    assert len([d for d in os.listdir(os.path.join(root, SJ.DELTAS)) if d.startswith("batch_id=")]) == 1
