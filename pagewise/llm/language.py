@@ -53,7 +53,7 @@ def fit_text_model(rows: DataFrame, text: Column, label: Column, texts_per_langu
     known = rows.select(text.alias("text"), F.lower(label).alias("label")).where("text is not null and label is not null")
     shares = known.groupBy("label").count().where(F.col("count") >= LEAST_TEXTS)
     picked = F.pmod(F.xxhash64("text"), F.greatest(F.lit(1), F.floor(F.col("count") / texts_per_language))) == 0
-    slots = per_text(lambda: lambda text: (trigram_slots(text).tolist(),), "slots array<int>")
+    slots = per_text(lambda: lambda text: (trigram_slots(text).astype(np.int32),), "slots array<int>")
     sample = known.join(F.broadcast(shares.orderBy(F.desc("count")).limit(500)), "label").where(picked)
     counts = sample.select("label", F.explode(slots(F.col("text"))["slots"]).alias("slot")).groupBy("label", "slot").count()
     found = counts.collect()  # at most SLOTS rows for each language

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+#: Results leave Python after so many texts, so that long lists of them don't add up.
+PIECE = 128
+
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 #: Lower-cases A-Z and turns every ASCII character but letters and digits into a space.
 _WORDS = bytes(_LOWER[b] if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
@@ -57,11 +60,12 @@ def per_text(prepare: Callable[[], Callable[[bytes], tuple]], fields: str) -> Ca
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scan = prepare()
         for batch in batches:
-            rows = [scan(text.as_py() or b"") for text in batch]
-            columns = zip(*rows) if rows else [[] for _ in kinds]
-            yield pa.StructArray.from_arrays(
-                [pa.array(list(c), kind) for c, kind in zip(columns, kinds)], names=struct.names
-            )
+            for start in range(0, max(1, len(batch)), PIECE):
+                rows = [scan(text.as_py() or b"") for text in batch.slice(start, PIECE)]
+                columns = zip(*rows) if rows else [[] for _ in kinds]
+                yield pa.StructArray.from_arrays(
+                    [pa.array(list(c), kind) for c, kind in zip(columns, kinds)], names=struct.names
+                )
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     function = F.arrow_udf(run, struct)
