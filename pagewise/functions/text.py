@@ -63,4 +63,4 @@ def whole_parameter(col: Column, marker: str) -> Column:
 
     Null without one.  A ``#fragment`` stays, as in :func:`text_after_marker`.
     """
-    return F.get(F.regexp_extract_all(col, F.lit(rf"[?&#]\Q{marker}\E([^&]*)"), F.lit(1)), F.lit(0))
+    return F.get(F.regexp_extract_all(col, F.lit(rf"[?&]\Q{marker}\E([^&]*)"), F.lit(1)), F.lit(0))

@@ -97,7 +97,7 @@ def _with_shared(days: dict[_dt.date, str], *tables: DataFrame) -> dict[_dt.date
     return {day: " ".join([source, *shared]) for day, source in days.items()}
 
 
-def search_counts_for_days(inputs: Inputs, days: list[_dt.date]) -> DataFrame:
+def search_counts_for_days(inputs: Inputs, days: list[_dt.date], exact: bool = False) -> DataFrame:
     """Report rows of the given days; the scan is bounded by their time span."""
     tenants = listed_tenants(inputs.tenants)
     views = inputs.pageviews
@@ -105,28 +105,45 @@ def search_counts_for_days(inputs: Inputs, days: list[_dt.date]) -> DataFrame:
         start, _ = report_window(min(days))
         _, end = report_window(max(days))
         views = S.in_time_range(views, start, end)
-    phrases = SP.listed_day_phrases(views, tenants).where(F.col("day").isin(list(days)))
+    phrases = SP.listed_day_phrases(views, tenants, exact).where(F.col("day").isin(list(days)))
     return SP.search_term_counts(phrases, inputs.lexicon, save=True)
 
 
 def run_search_term_backfill(
-    spark: SparkSession, folder: str, out: str | None = None, days_per_batch: int = 7, resume: bool = True
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    days_per_batch: int = 7,
+    resume: bool = True,
+    exact: bool = False,
 ) -> DataFrame:
     """Search-term report for every report day, one partition per day, resumable.
 
     A rerun recomputes the days whose views, or whose tenants or dictionary,
-    have changed.
+    have changed.  With ``exact`` only the URL parameter ``word`` counts.
     """
     inputs = Inputs(spark, folder)
     listed_tenants(inputs.tenants)
     root = _out(spark, out, "search-backfill")
     days = _with_shared(report_days(inputs.pageviews), inputs.tenants, inputs.dictionary)
     table = run_backfill(
-        spark, root, days, lambda batch: search_counts_for_days(inputs, batch), days_per_batch, resume
+        spark, root, days, lambda batch: search_counts_for_days(inputs, batch, exact), days_per_batch, resume
     )
     return table.select(*REPORT_COLUMNS)
 
 
+def run_exact_parameter_search_terms(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Search terms of every report day from the URL parameter ``word`` alone, with their count files.
+
+    Texts of ``password=`` and other parameters never reach the rows or files.
+    """
+    root = _out(spark, out, "exact-terms")
+    rows = run_search_term_backfill(spark, folder, join_path(root, "rows"), exact=True)
+    named = rows.withColumn("file", F.when(F.col("kind") == SP.SEGMENTED, "count").otherwise("fullcount"))
+    files.write_count_files(named.drop("kind"), join_path(root, "count_files"), ["day", "app_id", "file"], "term")
+    return rows
+
+
 def publish_day(spark: SparkSession, folder: str, shared: str, day=None) -> DataFrame:
     """Publish day ``day``'s report rows to ``shared``, replacing only that day."""
     inputs = Inputs(spark, folder)

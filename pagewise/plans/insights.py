@@ -7,6 +7,8 @@ no row is paired with every other and nothing passes through Python.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -173,3 +175,23 @@ def count_file_text(spark: SparkSession, folder: str) -> DataFrame:
 
     counts = SP.all_days_search_counts(spark, folder)
     return count_lines_text(counts, ["app_id", "day", "kind"], "term")
+
+
+def traffic_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Where visitors come from: views per tenant, day and referring host.
+
+    Direct views have no referer; internal ones come from a host of the viewed
+    site.  A referer without a host is of unknown source.
+    """
+    views = _listed_dated_views(Inputs(spark, folder))
+    lower = lambda text: F.translate(text, ascii_uppercase, ascii_lowercase)
+    source = F.nullif(lower(F.regexp_extract("referer", r"^(?s:.*?)://([^/?#:]*)", 1)), F.lit(""))
+    own = F.exists("host", lambda host: lower(host) == F.col("source"))
+    kind = (
+        F.when(F.coalesce("referer", F.lit("")) == "", "direct")
+        .when(F.col("source").isNull(), "unknown")
+        .when(own, "internal")
+        .otherwise("external")
+    )
+    known = views.withColumn("source", source).withColumn("kind", kind)
+    return known.groupBy(F.col("c1").alias("app_id"), "day", "kind", "source").agg(F.count(F.lit(1)).alias("views"))
