@@ -98,7 +98,7 @@ def _linked(first: DataFrame, docs: DataFrame, shingle: int, percent: int) -> Da
         placed = buckets.withColumn("component", F.col("id"))
         if links is not None:
             reached = components(links)
-            placed = buckets.join(reached, "id", "left").withColumn("component", F.coalesce("component", "id"))
+            placed = stable(buckets.join(reached, "id", "left").withColumn("component", F.coalesce("component", "id")))
         pairs = reduce(DataFrame.unionAll, [_to_centres(placed, F.lit(m)) for m in masks]) if masks else _across(sketched(placed), percent)
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         if tried is not None:
