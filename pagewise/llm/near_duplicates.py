@@ -99,7 +99,7 @@ def _linked(first: DataFrame, docs: DataFrame, shingle: int, percent: int) -> Da
         if links is not None:
             reached = components(links)
             placed = stable(buckets.join(reached, "id", "left").withColumn("component", F.coalesce("component", "id")))
-        pairs = reduce(DataFrame.unionAll, [_to_centres(placed, F.lit(m)) for m in masks]) if masks else _across(sketched(placed), percent)
+        pairs = _to_centres(placed, masks) if masks else _across(sketched(placed), percent)
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
@@ -109,13 +109,21 @@ def _linked(first: DataFrame, docs: DataFrame, shingle: int, percent: int) -> Da
     return components(links)
 
 
-def _to_centres(placed: DataFrame, mask: Column) -> DataFrame:
-    """Each member with one centre of its buckets, if they are not yet in one component."""
-    centres = placed.groupBy("key").agg(F.min(F.col("id").bitwiseXOR(mask)).bitwiseXOR(mask).alias("centre"))
-    of_centre = placed.select(F.col("id").alias("centre"), F.col("component").alias("of_centre")).distinct()
-    apart = placed.join(centres, "key").select("id", "component", "centre").distinct()
-    apart = apart.join(of_centre, "centre").where("component <> of_centre")
-    return apart.groupBy(F.col("id").alias("a")).agg(F.min(F.col("centre").bitwiseXOR(mask)).bitwiseXOR(mask).alias("b"))
+def _to_centres(placed: DataFrame, masks: list[int]) -> DataFrame:
+    """Each member with one centre of its buckets for every mask, if they are not yet in one component."""
+
+    def centre(mask: int) -> Column:
+        order = F.col("id").bitwiseXOR(F.lit(mask))
+        return F.struct(
+            F.lit(mask).cast("long").alias("mask"), F.min(order).alias("order"), F.min_by("component", order).alias("of_centre")
+        )
+
+    centres = placed.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.array(*map(centre, masks)).alias("centres")
+    )
+    near = placed.join(centres.where("low < high"), "key").select("id", "component", F.inline("centres"))
+    nearest = near.where("component <> of_centre").groupBy("id", "mask").agg(F.min("order").alias("order"))
+    return nearest.select(F.col("id").alias("a"), F.col("order").bitwiseXOR(F.col("mask")).alias("b"))
 
 
 def _across(members: DataFrame, percent: int) -> DataFrame:
