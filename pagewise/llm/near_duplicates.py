@@ -36,7 +36,7 @@ GROUPS, HALVES, ROWS = 5, 4, 3
 #: Bit masks that give other orders of ids, and so other centres.  There is a
 #: comparison round for each group of masks; few documents reach the last one.
 _MASKS = [0, *(random.Random(7).getrandbits(62) for _ in range(15))]
-CENTRE_ROUNDS = (_MASKS[:1], _MASKS[1:3], _MASKS[3:])
+CENTRE_ROUNDS = (_MASKS[:3], _MASKS[3:])
 
 SKETCH_BITS = 4096
 
