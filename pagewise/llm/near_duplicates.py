@@ -28,17 +28,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from pagewise.llm.components import components
+from pagewise.llm.components import components, saved
 from pagewise.llm.texts import lower, per_text
-from pagewise.session import stable
 
 GROUPS, HALVES, ROWS = 5, 4, 3
-#: Bit masks that give other orders of ids, and so other centres.  There is a
-#: comparison round for each group of masks; few documents reach the last one.
-_MASKS = [0, *(random.Random(7).getrandbits(62) for _ in range(15))]
-CENTRE_ROUNDS = (_MASKS[:3], _MASKS[3:])
+#: Bit masks that give other orders of ids, and so other centres.
+_MASKS = [0, *(random.Random(7).getrandbits(62) for _ in range(2))]
 
 SKETCH_BITS = 4096
+#: A sketch folded to so many 64-bit words rejects most pairs at a fraction of the cost.
+FOLDED = 16
 
 #: Two odd factors for each minhash.
 _FIRST, _SECOND = np.random.default_rng(20240229).integers(0, 1 << 32, (2, GROUPS * 2 * HALVES * ROWS), np.uint32) | 1
@@ -59,7 +58,7 @@ def with_components(
     are one document.  A row without an id gets the component of its copies.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    signed = stable(docs.select("doc_id", per_text(lambda: _signer(shingle), _SIGNATURE)(F.col("text")).alias("s")))
+    signed = saved(docs.select("doc_id", per_text(lambda: _signer(shingle), _SIGNATURE)(F.col("text")).alias("s")))
     signed = signed.select("doc_id", "s.*")
     classes = signed.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("id"))
     first = signed.join(classes.where("id is not null"), "digest").where("doc_id = id").select("id", "halves")
@@ -75,8 +74,8 @@ def _linked(first: DataFrame, docs: DataFrame, shingle: int, percent: int) -> Da
     """``id, component`` of the classes that have links to others."""
     keys = first.select("id", F.explode(_table_keys(F.col("halves"))).alias("key"))
     shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    buckets = stable(keys.join(shared.select("key"), "key").distinct())
-    texts = stable(docs.join(buckets.select(F.col("id").alias("doc_id")).distinct(), "doc_id").distinct())
+    buckets = saved(keys.join(shared.select("key"), "key").distinct())
+    texts = saved(docs.join(buckets.select(F.col("id").alias("doc_id")).distinct(), "doc_id").distinct())
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         a = texts.select(F.col("doc_id").alias("a"), F.col("text").cast("binary").alias("text_a"))
@@ -89,41 +88,28 @@ def _linked(first: DataFrame, docs: DataFrame, shingle: int, percent: int) -> Da
         mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         apart = placed.join(mixed.where("low < high").select("key"), "key")
         sketch = texts.join(apart.select(F.col("id").alias("doc_id")).distinct(), "doc_id").select(
-            F.col("doc_id").alias("id"), per_text(lambda: _sketcher(shingle), "size long, bits array<long>")(F.col("text")).alias("s")
+            F.col("doc_id").alias("id"), per_text(lambda: _sketcher(shingle), _SKETCH)(F.col("text")).alias("s")
         )
         return apart.join(sketch, "id").select("key", "id", "component", "s.*")
 
-    links = tried = None
-    for masks in (*CENTRE_ROUNDS, None):
-        placed = buckets.withColumn("component", F.col("id"))
-        if links is not None:
-            reached = components(links)
-            placed = stable(buckets.join(reached, "id", "left").withColumn("component", F.coalesce("component", "id")))
-        pairs = _to_centres(placed, masks) if masks else _across(sketched(placed), percent)
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = stable(pairs)
-        new = stable(confirmed(pairs))
-        links, tried = (new, pairs) if links is None else (links.unionAll(new), tried.unionAll(pairs))
-    return components(links)
-
-
-def _to_centres(placed: DataFrame, masks: list[int]) -> DataFrame:
-    """Each member with one centre of its buckets for every mask, if they are not yet in one component."""
-
-    def centre(mask: int) -> Column:
-        order = F.col("id").bitwiseXOR(F.lit(mask))
-        return F.struct(
-            F.lit(mask).cast("long").alias("mask"), F.min(order).alias("order"), F.min_by("component", order).alias("of_centre")
-        )
+    near = components(confirmed(saved(_to_centres(buckets))))
+    placed = saved(buckets.join(near, "id", "left").withColumn("component", F.coalesce("component", "id")))
+    across = confirmed(saved(_across(sketched(placed), percent)))
+    return components(near.select(F.col("id").alias("a"), F.col("component").alias("b")).unionAll(across))
+
+
+def _to_centres(buckets: DataFrame) -> DataFrame:
+    """Each member with one centre of its buckets for every mask."""
+    orders = [F.col("id").bitwiseXOR(F.lit(mask)) for mask in _MASKS]
+    least = [F.struct(F.lit(mask).alias("mask"), F.min(order).alias("order")) for mask, order in zip(_MASKS, orders)]
+    near = buckets.join(buckets.groupBy("key").agg(F.array(*least).alias("centres")), "key").select("id", F.inline("centres"))
+    nearest = near.groupBy("id", "mask").agg(F.min("order").alias("order"))
+    return _pairs(nearest.select(F.col("id").alias("a"), F.col("order").bitwiseXOR(F.col("mask")).alias("b")))
 
-    centres = placed.groupBy("key").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.array(*map(centre, masks)).alias("centres")
-    )
-    near = placed.join(centres.where("low < high"), "key").select("id", "component", F.inline("centres"))
-    nearest = near.where("component <> of_centre").groupBy("id", "mask").agg(F.min("order").alias("order"))
-    return nearest.select(F.col("id").alias("a"), F.col("order").bitwiseXOR(F.col("mask")).alias("b"))
+
+def _pairs(found: DataFrame) -> DataFrame:
+    """Distinct pairs of different ids, the smaller one first."""
+    return found.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _across(members: DataFrame, percent: int) -> DataFrame:
@@ -135,25 +121,29 @@ def _across(members: DataFrame, percent: int) -> DataFrame:
     main = parts.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
     rest = members.join(main, "key").where("component <> main").drop("main")
     a, b = rest.alias("a"), members.alias("b")
-    unlike = reduce(
-        Column.__add__,
-        [F.bit_count(F.get("a.bits", F.lit(i)).bitwiseXOR(F.get("b.bits", F.lit(i)))) for i in range(SKETCH_BITS // 64)],
-    )
     # similarity s and sizes a and b allow for (1 - s) / (1 + s) * (a + b) shingles of only one set
-    open_ = unlike * (100 + percent) <= (F.col("a.size") + F.col("b.size")) * (100 - percent)
-    return a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component")) & open_).select(
-        F.col("a.id").alias("a"), F.col("b.id").alias("b")
+    most = (F.col("a.size") + F.col("b.size")) * (100 - percent)
+    folded = reduce(Column.__add__, [F.bit_count(F.col(f"a.f{i}").bitwiseXOR(F.col(f"b.f{i}"))) for i in range(FOLDED)])
+    whole = F.aggregate(
+        F.zip_with("a.bits", "b.bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n
     )
+    open_ = (folded * (100 + percent) <= most) & (whole * (100 + percent) <= most)
+    apart = (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component"))
+    return _pairs(a.join(b, apart & open_).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")))
 
 
 def _sketcher(size: int):
-    """The size of a text's set, and a bitmap with a bit for each shingle."""
+    """The size of a text's set, a bitmap with a bit for each shingle, and its folded words.
+
+    Folding joins bits by exclusive or, so it never adds to the difference of two bitmaps.
+    """
 
     def sketch(text: bytes) -> tuple:
         found = shingles(text, size)
         bits = np.zeros(SKETCH_BITS, np.uint8)
         bits[found % np.uint64(SKETCH_BITS)] = 1
-        return len(found), np.packbits(bits).view(np.int64).tolist()
+        words = np.packbits(bits).view(np.int64)
+        return len(found), words.tolist(), *np.bitwise_xor.reduce(words.reshape(-1, FOLDED)).tolist()
 
     return sketch
 
@@ -169,6 +159,7 @@ def _table_keys(halves: Column) -> Column:
     )
 
 
+_SKETCH = ", ".join(["size long", "bits array<long>", *(f"f{i} long" for i in range(FOLDED))])
 _SIGNATURE = "n_shingles long, digest binary, halves array<long>"
 
 
