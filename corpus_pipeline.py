@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagewise.llm.decontamination import with_contamination
-from pagewise.llm.language import fit_text_model, with_language
+from pagewise.llm.language import fit_text_model, has_letters, with_language
 from pagewise.llm.mixing import in_training_order, with_curriculum, word_count
 from pagewise.llm.near_duplicates import with_components
 from pagewise.llm.queries import repeating_schedules
@@ -15,9 +15,15 @@ from pagewise.session import fresh_folder
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is in a language; those without any letters go."""
+    """Documents whose text is in a language; those without any letters go.
+
+    Too few declared languages to learn from tell nothing against a text.
+    """
     text, declared = F.col("text"), F.col("lang")
-    found = with_language(docs, fit_text_model(docs, text, declared), text, declared, F.col("source"), F.lit(None))
+    model = fit_text_model(docs, text, declared)
+    if not model.languages:
+        return docs.where(has_letters(text))
+    found = with_language(docs, model, text, declared, F.col("source"), F.lit(None))
     return found.where("language is not null").select(docs.columns)
 
 

@@ -35,6 +35,11 @@ def trigram_slots(text: bytes) -> np.ndarray:
     return slots[b[1:-1] != 32]
 
 
+def has_letters(text: Column) -> Column:
+    """Does the text have a trigram slot?"""
+    return F.coalesce(text.rlike(r"[A-Za-z]|[^\x00-\x7F]"), F.lit(False))
+
+
 @dataclass(frozen=True)
 class TextModel:
     """Log-probabilities of trigram slots: a row for each slot, a column for each language."""
