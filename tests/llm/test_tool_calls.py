@@ -27,8 +27,10 @@ def test_links_checks_and_serialises(spark):
         (1, None, 4, None, "f", '{"y": "q"}'),
     ]
     rows = linked(spark, calls, [(1, "b", 8, "late"), (1, "b", 6, 'first "one"'), (1, "a", 6, None), (2, "a", 1, "lost")])
-    found = {(r.conv_id, r.call_id): r for r in rows}
-    assert len(rows) == len(found) == 7
+    repeats = [r for r in rows if {"repeated id", "repeated result"} & set(r.problems)]
+    assert [(r.call_id, r.turn) for r in repeats] == [("b", 8), ("b", 9)]
+    found = {(r.conv_id, r.call_id): r for r in rows if r not in repeats}
+    assert len(rows) - len(repeats) == len(found) == 7
     assert found[1, "a"].problems == [] and found[1, "a"].depth == 1
     assert found[1, "a"].message == '{"arguments":{"x":1,"y":"é"},"id":"a","name":"f"}'
     assert found[1, "b"].problems == ["x is no integer", "unknown z"]
@@ -40,6 +42,16 @@ def test_links_checks_and_serialises(spark):
     assert found[2, "a"].problems == ["result without a call"]
 
 
+def test_ids_that_start_anew_in_each_turn(spark):
+    calls = [(1, i, turn, "1" if i == "2" else None, "f", f'{{"x":{turn}}}') for turn in (1, 3, 5, 7) for i in ("1", "2")]
+    results = [(1, i, turn + 1, f"{i} of {turn}") for turn in (1, 5, 7) for i in ("1", "2")]  # turn 3 has none
+    rows = linked(spark, calls, results)
+    assert len(rows) == 8
+    for r in rows:
+        assert json.loads(r.message).get("result") == (None if r.turn == 3 else f"{r.call_id} of {r.turn}")
+        assert r.depth == int(r.call_id) - 1 and ("repeated id" in r.problems) == (r.turn > 1) and ("no result" in r.problems) == (r.turn == 3)
+
+
 def test_order_of_long_chains_and_circles(spark):
     chain = [(1, f"c{i}", 100 - i, f"c{i - 1}" if i else None, "f", '{"x":1}') for i in range(37)]
     circle = [(2, "a", 1, "b", "f", "{}"), (2, "b", 1, "a", "f", "{}")]
