@@ -3,8 +3,8 @@
 The text blocks of a page are grouped by their tag path from the root.  A path
 that holds an article has long blocks with punctuation; menus and notices have
 short ones without.  Both ratios are smoothed over neighbouring paths, fused
-into one score and held against a threshold.  The element that encloses the
-text of the paths above it is the article, so its short paragraphs stay.
+into one score and held against a threshold.  The sections that hold the text
+of the paths above it are the article, so their short paragraphs stay.
 """
 
 from __future__ import annotations
@@ -26,14 +26,16 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 _RAW = frozenset("script style noscript template textarea title iframe svg math object select button canvas audio video".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-#: Elements beside the article, and words that name such elements.
+#: Elements beside the article, and words that name such elements: their text may read like an article.
 _BESIDE = frozenset("nav footer aside form menu dialog head".split())
+_MENUS = _BESIDE - {"form"}
 _BESIDE_WORDS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies "
-    "disqus footer gdpr header login masthead menu menubar modal nav navbar navigation newsletter notice notification pager "
-    "pagination popup promo promoted related respond search share sharing sidebar signup skyscraper social sponsor sponsored "
-    "subscribe toolbar widget widgets".split()
+    "disqus footer gdpr login masthead menu menubar modal nav navbar navigation newsletter pager pagination popup promo "
+    "promoted respond signup skyscraper sponsor sponsored subscribe toolbar".split()
 )
+#: Words that also name parts of articles: the scores of such elements decide.
+_DOUBTFUL_WORDS = frozenset("header notice notification related search share sharing sidebar social widget widgets".split())
 #: Elements that an opening tag of the same kind ends.
 _CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -61,6 +63,10 @@ class _Element:
     parent: _Element | None = None
     beside: bool = False
     path: str = ""
+    doubtful: bool = False
+    held: int = 0
+    depth: int = 0
+    order: int = 0
 
 
 @dataclass
@@ -72,17 +78,57 @@ class _Block:
 
 def main_text(page: str) -> str:
     """The text of the article in a page's markup."""
-    blocks = [b for b in _blocks(page) if not b.element.beside]
+    blocks = _without_beside(_blocks(page))
     if not blocks:
         return ""
     content = _content_paths(blocks)
-    article = _enclosing([b for b in blocks if b.element.path in content])
+    blocks = [b for b in blocks if not b.element.doubtful or b.element.path in content]
+    chosen = [b for b in blocks if b.element.path in content]
+    article = _enclosing(chosen)
     while article.parent and all(
         article in around or b.element.tag in _HEADINGS or article.parent not in around
         for b, around in ((b, set(_ancestors(b.element))) for b in blocks)
     ):
         article = article.parent  # its heading may stand beside the text
-    return " ".join(b.text for b in blocks if article in _ancestors(b.element))
+    inside = any(e.tag in ("article", "main") for e in _ancestors(article))
+    prose = {b.element.path for b in chosen if _PUNCTUATION.search(b.text)}  # menus beside an article share its smoothed score
+    sections = set() if inside else {_section(b.element) for b in chosen if b.element.path in prose}
+    return " ".join(b.text for b in blocks if _section(b.element) in sections or article in _ancestors(b.element))
+
+
+def _section(element: _Element) -> _Element:
+    return next(e for e in _ancestors(element) if e.tag in _SECTIONS)
+
+
+def _without_beside(blocks: list[_Block]) -> list[_Block]:
+    """The blocks that no menu, notice, advert or the like holds.
+
+    An element around the page's article is none of these, whatever its name,
+    and on a page without one, neither is an element with most of the text.
+    """
+    elements: dict[_Element, None] = {}
+    for b in blocks:
+        for e in _ancestors(b.element):
+            if e in elements:
+                break
+            elements[e] = None
+    inner_first = sorted(elements, key=lambda e: -e.depth)
+    for b in blocks:
+        b.element.held += len(b.text)
+    for e in inner_first:
+        if e.tag in _MENUS:
+            e.held = 0
+        if e.parent:
+            e.parent.held += e.held
+    total = inner_first[-1].held if inner_first else 0
+    mains = [e for e in elements if e.tag in ("article", "main") and e.held and not any(a.tag in _MENUS for a in _ancestors(e))]
+    lead = min(mains, key=lambda e: (e.tag != "main", e.order), default=None)
+    around = set(_ancestors(lead))
+    for e in reversed(inner_first):
+        most = lead is None and e.tag not in _MENUS and 2 * e.held > total
+        e.beside = e.beside and e not in around and not most or bool(e.parent and e.parent.beside)
+        e.doubtful = e.doubtful and e not in around and not most or bool(e.parent and e.parent.doubtful)
+    return [b for b in blocks if not b.element.beside]
 
 
 def _blocks(page: str) -> list[_Block]:
@@ -107,10 +153,12 @@ def _blocks(page: str) -> list[_Block]:
                 while here.tag != name:
                     here = here.parent
                 here = here.parent or root
-        elif name not in _VOID and name not in _INLINE and name not in ("html", "body") or name in _INLINE and _is_beside(name, rest, here):
+        elif name not in _VOID and name not in _INLINE and name not in ("html", "body") or name in _INLINE and any(_beside(name, rest, here)):
             while here.parent and here.tag in _CLOSES.get(name, ()):
                 here = here.parent
-            here = _Element(name, here, here.beside or _is_beside(name, rest, here), f"{here.path}/{name}")
+            beside, doubtful = _beside(name, rest, here)
+            path = f"{here.path}/{name}{'?' if doubtful else ''}"  # doubtful elements have scores of their own
+            here = _Element(name, here, beside, path, doubtful, depth=here.depth + 1, order=at)
         if name not in _INLINE or here is not block.element:
             blocks.append(block)
             block = _Block(here)
@@ -126,13 +174,21 @@ def _ancestors(element: _Element | None):
         element = element.parent
 
 
-def _is_beside(name: str, rest: str, parent: _Element) -> bool:
-    """Is the element a menu, notice, advert or the like?  A header inside an article holds its title."""
+def _beside(name: str, rest: str, parent: _Element) -> tuple[bool, bool]:
+    """Is the element a menu, notice, advert or the like, and if not, may it be?
+
+    A header inside an article holds its title.  Ids of headings, and of
+    sections inside an article, name their topic.
+    """
     if name in ("article", "main", "body"):
-        return False
-    if name in _BESIDE or name == "header" and not any(e.tag in ("article", "main") for e in _ancestors(parent)):
-        return True
-    return any(w in _BESIDE_WORDS for m in _NAMES.finditer(rest) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower()))
+        return False, False
+    within = name in ("header", "section") and any(e.tag in ("article", "main") for e in _ancestors(parent))
+    if name in _BESIDE or name == "header" and not within:
+        return True, False
+    topic = name in _HEADINGS or name == "section" and within
+    names = [m for m in _NAMES.finditer(rest) if not (topic and m[0][:2].lower() == "id")]
+    words = {w for m in names for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
+    return not words.isdisjoint(_BESIDE_WORDS), not words.isdisjoint(_DOUBTFUL_WORDS)
 
 
 def _content_paths(blocks: list[_Block]) -> set[str]:

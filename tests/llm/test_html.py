@@ -15,6 +15,10 @@ PAGES = [
     (f"<body><div class='site-header'>Site, name.</div><div id=content><h1>A &amp; B</h1><div class=text><p>{LONG}</p><p>S<i>hor</i>t.</p></div></div><div class='cookie-notice'><p>{LONG}</p></div>", f"A & B {SAID} Short."),
     (f"<main><article><header><h1>Head</h1></header><p>{LONG}</p><aside>More</aside><form><p>Mail</p></form><section class=comments><article><p>{LONG * 3}</p></article></section></article></main>", f"Head {SAID}"),
     (f"<table><tr><td>{MENU}<td><p>{LONG}<p>a&nbsp;&#98;\n\t c &lt;p&gt;<script>if (a<b) '</p>'</script><!-- <p>no</p> --></table>", f"{SAID} a b c <p>"),
+    (f"<div class='layout with-sidebar'><article><p>{LONG}</p></article></div><div class=comments><article><p>{LONG * 3}</p></article></div>", SAID),
+    (f"<form id=search class=menu><div><p>{LONG}</p></div></form>", SAID),
+    (f"<article><h2 id='sharing-data'>Head</h2><p>{LONG}</p><section id=search><p>{LONG}</p></section><section class=related><p>{LONG}</p></section></article>", f"Head {SAID} {SAID} {SAID}"),
+    (f"<body><div><ul class=share><li>Mail</li><li>Post</li></ul><h1>Head</h1><p>{LONG}</p></div><div><p>{LONG * 5}</p></div><div><ul><li>Home</li><li>News</li></ul></div>", f"Head {SAID} {(LONG * 5).strip()}"),
     ("plain text, no tags", "plain text, no tags"),
     (MENU, ""),
     ("<p", "<p"),
