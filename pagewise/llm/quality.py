@@ -1,16 +1,18 @@
 """Document quality by co-training.
 
 Two classifiers see different sides of a document: one its text, the other what
-is known about it (source, language, length).  In each round both label the
-documents of a pool, and the labels that one is sure of become training
-examples of the other.  At the end a held-out part of the labels calibrates
-and weighs the two, and the combination scores every document.
+is known about it (source, language, length).  In each round both label all
+documents without a label, and the labels that one is sure of become training
+examples of the other.  Only sums over these examples leave the tasks.  At the
+end a held-out part of the labels calibrates and weighs the two, and the
+combination scores every document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from math import isqrt
 from zlib import crc32
 
 import numpy as np
@@ -19,9 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagewise.llm.texts import plain_words
+from pagewise.session import stable
 
 WORD_SLOTS, SIDE_SLOTS = 256, 64
-ROUNDS, SHARE_PER_ROUND, SURE = 4, 0.05, 0.9
+ROUNDS, SURE = 4, 0.9
 
 
 def text_features(text: bytes) -> np.ndarray:
@@ -65,28 +68,28 @@ class QualityModel:
         return _chance(np.concatenate((views[:, :2], (views @ self.mix)[:, None]), 1))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 6000, pool: int = 6000) -> QualityModel:
-    """Train on at most about ``most_labelled`` labelled documents and a pool as large as ``pool``.
+def fit_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 6000) -> QualityModel:
+    """Train on about ``most_labelled`` labelled documents and all without a label.
 
     ``docs`` has ``doc_id, text, source, lang, n_chars`` and ``labels`` has
-    ``doc_id, quality`` (0 or 1).  Both samples are picked by a hash of the id
-    and are bounded, so that training fits in memory at any size of the table.
+    ``doc_id, quality`` (0 or 1).  The labelled sample is picked by a hash of
+    the id and is bounded, so that it fits in memory at any size of the table.
     Labels that are null or of missing documents are ignored.  Without labels
     every score is one half.
     """
     known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    sizes = [max(1, known.count()), max(1, docs.count())]
+    share = min(1.0, most_labelled / max(1, known.count()))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / F.lit(1_000_003.0)
-    # one scan: the labelled sample from the low hashes, the pool from the high ones
-    low, high = min(1.0, most_labelled / sizes[0]), max(0.0, 1 - pool / sizes[1])
-    some = docs.where((place < low) | (place >= high)).join(known.where(place < low), "doc_id", "left").where(F.col("quality").isNotNull() | (place >= high))
-    views = some.select("quality", _features(F.col("text"), F.col("source"), F.col("lang"), F.col("n_chars")).alias("f")).toArrow()
-    if not len(views):
+    views = docs.select("doc_id", _features(F.col("text"), F.col("source"), F.col("lang"), F.col("n_chars")).alias("f"))
+    views = stable(views.join(known, "doc_id", "left").select("f", "quality", (place < share).alias("picked")))
+    sample = views.where("quality is not null and picked").select("f", "quality").toArrow()
+    if not len(sample):
         return QualityModel(np.zeros(_TEXT_WIDTH), np.zeros(SIDE_SLOTS + 1), np.zeros(3))
-    features = np.stack([np.frombuffer(f, np.float32) for f in views["f"].to_pylist()]).astype(np.float64)
-    quality = np.array([np.nan if q is None else float(q > 0) for q in views["quality"].to_pylist()])
+    features = _unpacked(sample["f"])
+    quality = np.array([float(q > 0) for q in sample["quality"].to_pylist()])
     order = np.lexsort(features.T[:8])  # reruns see the rows in one order
-    return _co_train(features[order, :_TEXT_WIDTH], features[order, _TEXT_WIDTH:], quality[order])
+    unlabelled = views.where("quality is null").select("f")
+    return _co_train(features[order, :_TEXT_WIDTH], features[order, _TEXT_WIDTH:], quality[order], lambda models: _sure_sums(unlabelled, models))
 
 
 def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -98,8 +101,7 @@ def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            rows = [np.frombuffer(f, np.float32) for f in batch.to_pylist()]
-            both = np.stack(rows).astype(np.float64) if rows else np.zeros((0, _TEXT_WIDTH + SIDE_SLOTS + 1))
+            both = _unpacked(batch)
             scores = model.score(both[:, :_TEXT_WIDTH], both[:, _TEXT_WIDTH:])
             yield pa.StructArray.from_arrays([pa.array(scores[:, i]) for i in range(3)], names=["text_score", "side_score", "quality"])
 
@@ -112,6 +114,11 @@ def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 _TEXT_WIDTH = len(text_features(b""))
 
 
+def _unpacked(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    rows = [np.frombuffer(f, np.float32) for f in packed.to_pylist()]
+    return np.stack(rows).astype(np.float64) if rows else np.zeros((0, _TEXT_WIDTH + SIDE_SLOTS + 1))
+
+
 def _features(text: Column, source: Column, lang: Column, length: Column) -> Column:
     """Both views of a document as packed 32-bit floats."""
 
@@ -139,29 +146,57 @@ def _fit(rows: np.ndarray, wanted: np.ndarray, ridge: float = 1.0) -> np.ndarray
     return weights
 
 
-def _co_train(text: np.ndarray, side: np.ndarray, quality: np.ndarray) -> QualityModel:
-    """Exchange sure labels between the views, then weigh them on held-out labels."""
-    labelled = np.flatnonzero(~np.isnan(quality))
-    held, taught = labelled[::4], labelled[np.arange(len(labelled)) % 4 > 0]
-    views = [text, side]
-    labels = [np.full(len(quality), np.nan) for _ in views]
-    for own in labels:
-        own[taught] = quality[taught]
-    models = [np.zeros(v.shape[1]) for v in views]
-    for turn in range(ROUNDS + 1):
-        for i, view in enumerate(views):
-            known = ~np.isnan(labels[i])
-            models[i] = _fit(view[known], labels[i][known]) if known.any() else models[i]
-        if turn == ROUNDS:
-            break
-        for i, view in enumerate(views):
-            other = labels[1 - i]
-            free = np.flatnonzero(np.isnan(other) & np.isnan(quality))
-            chance = _chance(view[free] @ models[i])
-            many = int(SHARE_PER_ROUND * len(free))
-            for sure, label in ((chance, 1.0), (1 - chance, 0.0)):
-                best = np.argsort(-sure, kind="stable")[:many]
-                other[free[best[sure[best] >= SURE]]] = label
-    outputs = np.stack([text[held] @ models[0], side[held] @ models[1], np.ones(len(held))], 1)
-    mix = _fit(outputs, quality[held], ridge=0.1) if len(held) else np.array([0.5, 0.5, 0.0])
-    return QualityModel(*models, mix)
+def _sure_sums(rows: DataFrame, models: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray, float]]:
+    """For each view, sums over all rows that the other view is sure of: products of features, slopes, rows."""
+    widths = [len(m) for m in models]
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(sum(w * w + w + 1 for w in widths))
+        for batch in batches:
+            both = _unpacked(batch["f"])
+            views = both[:, : widths[0]], both[:, widths[0] :]
+            chances = [_chance(view @ model) for view, model in zip(views, models)]
+            parts = []
+            for view, own, other in zip(views, chances, reversed(chances)):
+                sure = np.maximum(other, 1 - other) >= SURE
+                some = view[sure]
+                parts += [(some.T @ some).ravel(), some.T @ ((other[sure] > 0.5) - own[sure]), [len(some)]]
+            total += np.concatenate(parts)
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], names=["sums"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(np.frombuffer(s, np.float64) for batch in batches for s in batch["sums"].to_pylist())
+        if np.ndim(total):
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], names=["sums"])
+
+    sums = rows.mapInArrow(scan, "sums binary")
+    fewer = sums.repartition(1 + isqrt(rows.rdd.getNumPartitions())).mapInArrow(add, "sums binary")
+    total = sum((np.frombuffer(r["sums"], np.float64) for r in fewer.collect()), np.zeros(sum(w * w + w + 1 for w in widths)))
+    out = []
+    for w in widths:
+        out.append((total[: w * w].reshape(w, w), total[w * w : w * w + w], total[w * w + w]))
+        total = total[w * w + w + 1 :]
+    return out
+
+
+def _co_train(text: np.ndarray, side: np.ndarray, quality: np.ndarray, sure_sums: Callable) -> QualityModel:
+    """Exchange sure labels between the views, then weigh them on held-out labels.
+
+    Each round takes a step of logistic regression with the largest curvature
+    that it can have, which never overshoots.  True labels weigh as much as all
+    exchanged ones together, or more.
+    """
+    held = np.arange(len(quality)) % 4 == 0
+    views = [text[~held], side[~held]]
+    taught = quality[~held]
+    models = [_fit(v, taught) for v in views]
+    for _ in range(ROUNDS if len(taught) else 0):
+        moved = []
+        for view, model, (products, slope, many) in zip(views, models, sure_sums(models)):
+            weight = max(1.0, many / len(taught))
+            slope = slope + weight * view.T @ (taught - _chance(view @ model)) - model
+            bend = (products + weight * view.T @ view) / 4 + np.eye(len(model))
+            moved.append(model + np.linalg.solve(bend, slope))
+        models = moved
+    outputs = np.stack([text[held] @ models[0], side[held] @ models[1], np.ones(held.sum())], 1)
+    return QualityModel(*models, _fit(outputs, quality[held], ridge=0.1))

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from pagewise.llm.language import fit_text_model, with_language
-from pagewise.llm.quality import fit_quality, with_quality
+from pagewise.llm.quality import fit_quality, side_features, with_quality
 
 WORDS = {"aa": "lorem ipsum dolor sit amet elit", "bb": "wug blick dax fep toma zorp"}
 
@@ -48,3 +48,16 @@ def test_quality_on_documents_without_labels(spark):
     assert all(0 <= r.quality <= 1 for r in scored)
     unknown = with_quality(table, fit_quality(table, known.where("false"))).first()
     assert unknown.quality is not None and with_quality(table.where("false"), fit_quality(table.where("false"), known)).count() == 0
+
+
+def test_small_source_without_labels_is_taught(spark):
+    pick = random.Random(5)
+    docs = []
+    for i in range(16_000):
+        source = "late" if i % 800 == 7 else "site" if i % 3 else "dump"
+        docs.append((i, said(pick, "aa", 30) if source == "site" else said(pick, "bb", 30), source, "aa", 150))
+    table = spark.createDataFrame(docs, "doc_id long, text string, source string, lang string, n_chars long")
+    labels = [(i, int(source == "site")) for i, _, source, *_ in docs[:400] if source != "late"]
+    model = fit_quality(table, spark.createDataFrame(labels, "doc_id long, quality int"))
+    late, unseen = (model.side @ side_features(source, "aa", 150) for source in ("late", "never seen"))
+    assert late < unseen - 1
