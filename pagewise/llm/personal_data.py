@@ -1,12 +1,14 @@
 """Find and sanitise personal data and the words that give it away.
 
 Email and IP addresses, card and phone numbers are found by their form.  Hiding
-them is not enough if a word nearby is used with one of them only: it still
+them is not enough if a word is used in texts with one of them only: it still
 tells whom the text is about.  The corpus shows how much a word discloses: the
-pointwise mutual information of the word and the entity, as a share of the
-entity's own information content.  It is 1 if every use of the word is near the
-entity, and 0 if the two are unrelated.  Words that disclose much are removed,
-those that disclose less are generalised to their first letter.
+pointwise mutual information of the word and the entity over whole texts, as a
+share of the entity's own information content.  It is 1 if every text with the
+word names the entity, and 0 if the two are unrelated.  Words that disclose much
+are removed, those that disclose less are generalised to their first letter.
+A log-likelihood ratio test tells both from chance; it holds for entities that
+a single text names, too.
 
 Everything here is built from Spark's own functions.
 """
@@ -14,7 +16,6 @@ Everything here is built from Spark's own functions.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,29 +34,30 @@ KINDS = (*PATTERNS, "generalise", "remove")
 #: What a text must contain before its pattern is tried.
 _HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 _WORD = r"\p{L}{3,}+"
-#: Characters on both sides of an entity that count as near it.
-NEAR = 60
+#: The log-likelihood ratio that unrelated words and entities exceed once in 10,000 cases.
+SIGNIFICANT = 15.14
+_PLACES = 1 << 16
 
 
 def with_personal_data(
-    docs: DataFrame, text: str = "text", into: str = "personal", generalise: float = 0.8, remove: float = 0.95, least_contexts: int = 3
+    docs: DataFrame, text: str = "text", into: str = "personal", generalise: float = 0.8, remove: float = 0.95
 ) -> DataFrame:
     """``docs`` with an array column ``into`` of spans: ``kind, start, end`` (characters, end exclusive).
 
     Spans are ordered by start, then by kind as in ``KINDS``.  Spans of a kind
-    don't overlap.  Disclosing words are looked for around the entities that
-    they disclose; both limits are shares of the entity's information, and a
-    word must be near the entity in ``least_contexts`` different passages, so
-    that copies of a text prove nothing.  All counts cover all of ``docs``.
+    don't overlap.  Both limits are shares of an entity's information.  Every
+    use of a disclosing word is marked in the texts that name the entity, and
+    in all others if most texts with the word name it.  All counts cover all of
+    ``docs``; copies of a text that names an entity count once.
 
     Null and empty texts have no spans.  Rows and other columns stay as they
     are; a column already named ``into`` is replaced.
     """
     docs = docs.withColumn("_forms", _forms(F.coalesce(text, F.lit("")))).withColumn("_key", F.md5(text))
-    words = _disclosing(docs.select("_key", F.col(text).alias("_text"), "_forms"), generalise, remove, least_contexts)
-    both = F.concat("_forms", F.coalesce("_words", F.array().cast(_SORTED)))
+    words = _disclosing(docs.select("_key", F.col(text).alias("_text"), "_forms"), generalise, remove)
+    both = F.concat("_forms", *[_uses(F.col(text), f"_{kind}", KINDS.index(kind)) for kind in ("generalise", "remove")])
     ordered = F.transform(F.array_sort(both), lambda s: F.struct(_name(s["kind"]).alias("kind"), s["start"], s["end"]))
-    return docs.join(words, "_key", "left").withColumn(into, ordered).drop("_key", "_forms", "_words")
+    return docs.join(words, "_key", "left").withColumn(into, ordered).drop("_key", "_forms", "_generalise", "_remove")
 
 
 def sanitised(text: str, spans: str) -> Column:
@@ -115,52 +117,65 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(each, F.lit(0), lambda total, d: total + F.coalesce(F.when(d > 9, d - 9).otherwise(d), F.lit(0))) % 10 == 0
 
 
-def _disclosing(docs: DataFrame, generalise: float, remove: float, least_contexts: int) -> DataFrame:
-    """``_key, _words``: the spans of disclosing words in each text that has some."""
-    entity = docs.select("_key", "_text", F.explode("_forms").alias("s"))
-    begin = F.greatest(F.lit(0), F.col("s.start") - NEAR).cast("int")
-
-    def cut(start: Column, end: Column) -> Column:
-        return F.substring("_text", (start + 1).cast("int"), (end - start).cast("int"))
-
-    near = stable(
-        entity.select(
-            "_key",
-            F.lower(cut(F.col("s.start"), F.col("s.end"))).alias("entity"),
-            # without words that the ends cut
-            F.when(begin > 0, F.regexp_replace(cut(begin, F.col("s.start")), r"^\p{L}+", ""))
-            .otherwise(cut(begin, F.col("s.start")))
-            .alias("left"),
-            F.regexp_replace(cut(F.col("s.end"), F.col("s.end") + NEAR), r"\p{L}+$", "").alias("right"),
-            F.col("s.start").alias("start"),
-            F.col("s.end").alias("end"),
-        )
-    )
-    context = F.xxhash64("left", "right")
-    always = lambda found: found.isNotNull()
-    sides = [("left", F.col("start") - F.length("left")), ("right", F.col("end"))]
-    uses = reduce(
-        DataFrame.unionAll,
-        [
-            near.select("_key", "entity", context.alias("context"), F.col(side).alias("side"), at.alias("at"), F.explode(_matches(F.col(side), _WORD, 0, always)).alias("w"))
-            for side, at in sides
-        ],
-    ).select(
-        "_key", "entity", "context",
-        F.lower(F.substring("side", (F.col("w.start") + 1).cast("int"), (F.col("w.end") - F.col("w.start")).cast("int"))).alias("term"),
-        (F.col("at") + F.col("w.start")).alias("start"), (F.col("at") + F.col("w.end")).alias("end"),
+def _words(text: str) -> Column:
+    """The different words of a text in lower case."""
+    return F.array_distinct(F.transform(F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0))), F.lower))
+
+
+def _uses(text: Column, words: str, kind: int) -> Column:
+    """Spans of all uses of some words outside entities."""
+    found = _matches(text, _WORD, kind, lambda word: F.array_contains(words, F.lower(word)))
+    outside = F.filter(found, lambda w: ~F.exists("_forms", lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
+    return F.when(F.size(words) > 0, outside).otherwise(F.array().cast(_SORTED))
+
+
+def _disclosing(docs: DataFrame, generalise: float, remove: float) -> DataFrame:
+    """``_key, _generalise, _remove``: the disclosing words of each text that has some."""
+    entity = lambda s: F.lower(F.substring("_text", (s["start"] + 1).cast("int"), (s["end"] - s["start"]).cast("int")))
+    naming = stable(
+        docs.where(F.size("_forms") > 0).select("_key", F.array_distinct(F.transform("_forms", entity)).alias("entities"), _words("_text").alias("terms"))
     )
-    together = uses.groupBy("entity", "term", "context").count().groupBy("entity", "term")
-    together = together.agg(F.sum("count").alias("both"), F.count("*").alias("contexts"))
-    around = together.groupBy("entity").agg(F.sum("both").alias("slots"))
-    candidates = together.where(F.col("contexts") >= least_contexts).join(around, "entity")
-
-    everywhere = docs.select(F.explode(F.regexp_extract_all(F.lower("_text"), F.lit(_WORD), F.lit(0))).alias("term")).groupBy("term").count()
-    total = F.broadcast(everywhere.agg(F.sum("count").alias("total")))  # one row
-    information = F.ln(F.col("total") / F.col("slots"))
-    share = 1 + F.ln(F.least(F.lit(1.0), F.col("both") / F.col("count"))) / information
+    copies = naming.groupBy("_key").agg((F.count("*") - 1).alias("more"))
+    total = docs.agg(F.count("_text").alias("n")).crossJoin(copies.agg(F.coalesce(F.sum("more"), F.lit(0)).alias("more")))
+    total = F.broadcast(total.select((F.col("n") - F.col("more")).cast("double").alias("total")))  # one row
+
+    named = naming.select("_key", F.explode("entities").alias("entity")).distinct()
+    named = named.join(named.groupBy("entity").agg(F.count("*").alias("naming")), "entity")
+    # entities that only this text names disclose the same words
+    named = named.withColumn("entity", F.when(F.col("naming") == 1, F.col("_key")).otherwise(F.col("entity"))).distinct()
+
+    terms = naming.select("_key", F.explode("terms").alias("term")).groupBy("_key", "term").agg((F.count("*") - 1).alias("more"))
+    everywhere = docs.select(F.explode(_words("_text")).alias("term")).groupBy("term").agg(F.count("*").alias("texts"))
+    used = terms.groupBy("term").agg(F.sum("more").alias("more")).join(everywhere, "term")
+    used = used.select("term", (F.col("texts") - F.col("more")).alias("using")).crossJoin(total)
+    # a word in more texts than this discloses too little even if all texts with the entity use it
+    most = F.col("total") * F.pow(F.col("naming") / F.col("total"), F.lit(generalise)) * (1 + 1e-9)
+    pairs = stable(terms.select("_key", "term").join(used, "term").join(named, "_key").where(F.col("using") <= most))
+
+    together = pairs.groupBy("entity", "term").agg(F.count("*").alias("both"), *[F.first(c).alias(c) for c in ("naming", "using", "total")])
+    share = 1 + F.ln(F.col("both") / F.col("using")) / F.ln(F.col("total") / F.col("naming"))
     kind = F.when(share >= remove, KINDS.index("remove")).when(share >= generalise, KINDS.index("generalise"))
-    telling = candidates.join(everywhere, "term").crossJoin(total).where("total > slots").select("entity", "term", kind.alias("kind")).where("kind is not null")
-    # a word near two entities is treated as the one that it discloses more asks for
-    spans = uses.join(telling, ["entity", "term"]).groupBy("_key", "start", "end").agg(F.max("kind").alias("kind"))
-    return spans.groupBy("_key").agg(F.collect_list(F.struct("start", "kind", "end")).cast(_SORTED).alias("_words"))
+    telling = together.where((F.col("total") > F.col("naming")) & (_likelihood_ratio() >= SIGNIFICANT))
+    telling = stable(telling.select("entity", "term", "both", "using", kind.alias("kind")).where("kind is not null"))
+
+    here = pairs.select("_key", "entity", "term").join(telling, ["entity", "term"]).select("_key", "term", "kind")
+    anywhere = telling.where("both < using and 2 * both > using").groupBy("term").agg(F.max("kind").alias("kind"))
+    # words of other texts meet these only if their hash does; the rest never leaves its task
+    place = lambda term: F.pmod(F.xxhash64(term), F.lit(_PLACES)).cast("int")
+    taken = bytearray(_PLACES)
+    for row in anywhere.select(place("term").alias("place")).distinct().collect():  # at most _PLACES rows
+        taken[row["place"]] = 1
+    maybe = F.filter(_words("_text"), lambda word: F.substring(F.lit(taken), place(word) + 1, F.lit(1)) == F.lit(bytearray([1])))
+    others = docs.select("_key", F.explode(maybe).alias("term")).join(anywhere, "term").select("_key", "term", "kind")
+    # a word that discloses two entities is treated as the one that it discloses more asks for
+    marked = here.unionAll(others).groupBy("_key", "term").agg(F.max("kind").alias("kind"))
+    of_kind = lambda name: F.collect_list(F.when(F.col("kind") == KINDS.index(name), F.col("term"))).alias(f"_{name}")
+    return marked.groupBy("_key").agg(of_kind("generalise"), of_kind("remove"))
+
+
+def _likelihood_ratio() -> Column:
+    """How unlikely it is that word and entity meet in ``both`` texts by chance."""
+    part = lambda n: F.when(n > 0, n * F.ln(n)).otherwise(0.0)
+    both, naming, using, total = map(F.col, ("both", "naming", "using", "total"))
+    cells = part(both) + part(naming - both) + part(using - both) + part(total - naming - using + both)
+    return 2 * (cells + part(total) - part(naming) - part(total - naming) - part(using) - part(total - using))
