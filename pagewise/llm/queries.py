@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pagewise.llm import personal_data
 from pagewise.llm import secrets as secret_scan
 from pagewise.llm.decontamination import with_contamination
+from pagewise.llm.filter_audit import filter_audit, with_failures
+from pagewise.llm.fingerprints import with_near_fingerprints
 from pagewise.llm.html import with_main_text
 from pagewise.llm.language import fit_text_model, with_language
 from pagewise.llm.mixing import with_curriculum, word_count
@@ -84,6 +86,34 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return with_components(_table(spark, folder, "documents"), shingle=2)
 
 
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order they may run in.
+
+    A: under 200 words; B: under half of the words distinct; C: over 3 % capital
+    letters; D: symbols of markup or code; E: the text of an earlier document.
+    """
+    text = F.coalesce("text", F.lit(""))
+    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+    filters = {
+        "A": F.size(words) < 200,
+        "B": 100 * F.size(F.array_distinct(words)) < 50 * F.size(words),
+        "C": 100 * F.length(F.regexp_replace(text, "[^A-Z]+", "")) > 3 * F.length(text),
+        "D": text.rlike("[#$%&*|]"),
+    }
+    docs = _table(spark, folder, "documents").withColumn("part", F.coalesce("lang", F.lit("")))
+    labels = _table(spark, folder, "labels").groupBy("doc_id")
+    labels = labels.agg((F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic"))
+    failed = with_failures(docs, filters, "E", ["part"]).join(labels, "doc_id", "left")
+    return filter_audit(failed, [*filters, "E"], "part", ["good", "toxic"])
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose fingerprints of word triples differ in at most three bits."""
+    found = with_near_fingerprints(_table(spark, folder, "documents"))
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return found.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data, and words that give it away, in every document."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
