@@ -62,3 +62,11 @@ def id_insert_time(doc_id: Column) -> Column:
     secs = F.conv(F.substring(doc_id, 1, 8), 16, 10).cast("bigint")
     epoch = ntz_literal(_dt.datetime(1970, 1, 1))
     return F.timestamp_add("SECOND", secs, epoch)
+
+
+def chosen_day(day, latest) -> _dt.date:
+    """The given day, or for ``"latest"`` the one that the function ``latest`` finds."""
+    found = latest() if isinstance(day, str) and day == "latest" else as_date(day)
+    if found is None:
+        raise ValueError("there is no latest day: the input has no dated rows")
+    return found

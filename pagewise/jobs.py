@@ -15,7 +15,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagewise.functions.time import as_date, report_day, report_window
+from pagewise.functions.time import chosen_day, report_day, report_window
 from pagewise.operators import agents as A
 from pagewise.operators import catalog as C
 from pagewise.operators import engagement as E
@@ -29,7 +29,9 @@ from pagewise.plans import search as SP
 from pagewise.plans.inputs import Inputs
 from pagewise.session import fresh_folder, join_path, stable
 from pagewise.sinks import files
-from pagewise.sinks.backfill import fingerprint, run_backfill
+from pagewise.sinks.backfill import completed_days, fingerprint, pending_days, run_backfill
+from pagewise.sinks.growth import day_fingerprints
+from pagewise.sources.tables import PAGEVIEWS, TRACE_LINES, table_path
 
 log = logging.getLogger(__name__)
 
@@ -42,14 +44,6 @@ def _out(spark: SparkSession, out: str | None, label: str) -> str:
     return out or fresh_folder(spark, label)
 
 
-def _day(day, latest) -> _dt.date:
-    """The given day, or for ``"latest"`` the one that the function ``latest`` finds."""
-    found = latest() if day == "latest" else as_date(day)
-    if found is None:
-        raise ValueError("there is no latest day: the input has no dated rows")
-    return found
-
-
 # ------------------------------------------------------------- search terms
 
 
@@ -72,7 +66,7 @@ def run_search_term_report(
     ``password=`` or ``keyword=`` can reach the report.
     """
     inputs = Inputs(spark, folder)
-    day = _day(day, inputs.latest_report_day)
+    day = chosen_day(day, inputs.latest_report_day)
     rows = stable(SP.day_search_counts(inputs, day, exact=exact))
     write_search_report(rows, _out(spark, out, "search-report"), day)
     return rows.select(*REPORT_COLUMNS)
@@ -83,12 +77,16 @@ def run_latest_search_term_report(spark: SparkSession, folder: str) -> DataFrame
     return run_search_term_report(spark, folder, "latest")
 
 
-def report_days(views: DataFrame) -> dict[_dt.date, str]:
-    """Every report day that has views, with a fingerprint of them (one small row per day)."""
-    days = views.groupBy(report_day(F.col("created_at")).alias("d")).agg(
-        fingerprint("c1", "created_at", "referer").alias("source")
+def report_days(spark: SparkSession, folder: str, root: str) -> dict[_dt.date, str]:
+    """Every report day that has views, with a fingerprint of them (one small row per day).
+
+    Reads only files of the log that no earlier run for ``root`` has read.
+    """
+    read = lambda paths: spark.read.schema(PAGEVIEWS).parquet(*paths)
+    columns, seen = ["c1", "created_at", "referer"], join_path(root, "_files")
+    return day_fingerprints(
+        spark, table_path(folder, "pageviews"), read, report_day(F.col("created_at")), columns, seen
     )
-    return {r["d"]: r["source"] for r in days.where(F.col("d").isNotNull()).collect()}
 
 
 def _with_shared(days: dict[_dt.date, str], *tables: DataFrame) -> dict[_dt.date, str]:
@@ -125,13 +123,42 @@ def run_search_term_backfill(
     inputs = Inputs(spark, folder)
     listed_tenants(inputs.tenants)
     root = _out(spark, out, "search-backfill")
-    days = _with_shared(report_days(inputs.pageviews), inputs.tenants, inputs.dictionary)
+    days = _with_shared(report_days(spark, folder, root), inputs.tenants, inputs.dictionary)
     table = run_backfill(
         spark, root, days, lambda batch: search_counts_for_days(inputs, batch, exact), days_per_batch, resume
     )
     return table.select(*REPORT_COLUMNS)
 
 
+def run_search_term_refresh(spark: SparkSession, folder: str, out: str, days_per_batch: int = 7) -> DataFrame:
+    """Bring the backfilled results in ``out`` up to date, and compare them with what they were.
+
+    Returns ``app_id, day, kind, term, old_cnt, cnt``; ``old_cnt`` is 0 for a
+    term that was not there.  Only days whose views, late ones included, or
+    whose tenants or dictionary have changed are computed again; they are
+    logged and added to ``out/_refreshed``.  The files of other days stay as
+    they are.
+    """
+    inputs = Inputs(spark, folder)
+    listed_tenants(inputs.tenants)
+    days = _with_shared(report_days(spark, folder, out), inputs.tenants, inputs.dictionary)
+    done = completed_days(spark, out)
+    changed = pending_days(days, done)
+    keys = REPORT_COLUMNS[:-1]
+    old = None
+    if done:
+        old = stable(files.read_days(spark, out).where(F.col("day").isin(changed)).select(*keys, F.col("cnt").alias("old_cnt")))
+    table = run_backfill(spark, out, days, lambda batch: search_counts_for_days(inputs, batch), days_per_batch)
+    if changed:
+        log.info("search terms computed again for %s", ", ".join(map(str, changed)))
+        refreshed = spark.createDataFrame([(day,) for day in changed], "day date").withColumn("at", F.current_timestamp())
+        refreshed.coalesce(1).write.mode("append").parquet(join_path(out, "_refreshed"))
+    if old is None:
+        return table.select(*keys, F.lit(0).cast("long").alias("old_cnt"), "cnt")
+    before = F.when(F.col("day").isin(changed), F.coalesce("old_cnt", F.lit(0))).otherwise(F.col("cnt"))
+    return table.join(old, keys, "left").select(*keys, before.cast("long").alias("old_cnt"), "cnt")
+
+
 def run_exact_parameter_search_terms(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Search terms of every report day from the URL parameter ``word`` alone, with their count files.
 
@@ -147,7 +174,7 @@ def run_exact_parameter_search_terms(spark: SparkSession, folder: str, out: str
 def publish_day(spark: SparkSession, folder: str, shared: str, day=None) -> DataFrame:
     """Publish day ``day``'s report rows to ``shared``, replacing only that day."""
     inputs = Inputs(spark, folder)
-    day = _day(day, inputs.latest_report_day)
+    day = chosen_day(day, inputs.latest_report_day)
     files.replace_day(SP.day_search_counts(inputs, day), shared, day)
     return files.read_days(spark, shared).where(F.col("day") == F.lit(day)).select(*REPORT_COLUMNS)
 
@@ -216,13 +243,11 @@ def run_catalog_load(spark: SparkSession, folder: str) -> DataFrame:
 def run_trace_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Parse trace lines into a table; malformed lines go to a quarantine."""
     root = _out(spark, out, "traces")
-    parsed = stable(E.with_parsed(Inputs(spark, folder).trace_lines))
-    good = parsed.where(F.col("bad_cell") == 0).select("file_name", "sword", "dwell")
+    lines = Inputs(spark, folder).trace_lines
+    good = E.parse_traces(lines)
     good.write.mode("overwrite").parquet(join_path(root, "parsed"))
-    parsed.where(F.col("bad_cell") > 0).select("file_name", "line", "bad_cell").write.mode("overwrite").parquet(
-        join_path(root, "quarantine")
-    )
-    return good
+    E.malformed_lines(lines).write.mode("overwrite").parquet(join_path(root, "quarantine"))
+    return spark.read.schema(good.schema).parquet(join_path(root, "parsed"))
 
 
 def scores_text(scored: DataFrame) -> DataFrame:
@@ -234,14 +259,11 @@ def run_trace_scoring(spark: SparkSession, folder: str, out: str | None = None)
     """Scores file per trace file, plus the quarantine of malformed lines."""
     root = _out(spark, out, "scores")
     lines = Inputs(spark, folder).trace_lines
-    parsed = stable(E.with_parsed(lines))
-    good = parsed.where(F.col("bad_cell") == 0).select(
+    good = E.parse_traces(lines).select(
         "file_name", "sword", E.DEFAULT_MODEL.score_vector(F.col("dwell")).alias("scores")
     )
     files.write_lines(scores_text(good), join_path(root, "scores"), "text", ["file_name"])
-    parsed.where(F.col("bad_cell") > 0).select("file_name", "line", "bad_cell").write.mode("overwrite").parquet(
-        join_path(root, "quarantine")
-    )
+    E.malformed_lines(lines).write.mode("overwrite").parquet(join_path(root, "quarantine"))
     return good
 
 
@@ -261,7 +283,7 @@ def run_engagement_report(spark: SparkSession, folder: str, day=None, out: str |
     scores and by-tags files per material.
     """
     inputs = Inputs(spark, folder)
-    day = _day(day, inputs.latest_catalog_day)
+    day = chosen_day(day, inputs.latest_catalog_day)
     root = _out(spark, out, "engagement")
     report_failed_catalog(inputs.catalog.where(F.col("fetched_on") == F.lit(day)))
     day_files = EP.day_files(inputs, day)
@@ -299,13 +321,16 @@ def profiles_for_days(inputs: Inputs, days: list[_dt.date]) -> DataFrame:
     return EP.material_profiles(lines, C.material_files(catalog), inputs.lexicon)
 
 
-def catalog_days(inputs: Inputs) -> dict[_dt.date, str]:
-    """Every catalog day with a fingerprint of its catalog and of its traces."""
-    catalog = inputs.catalog.groupBy("fetched_on").agg(fingerprint("result", "urls").alias("listed"))
-    lines = inputs.trace_lines.groupBy(F.substring("file_name", -10, 10).try_cast("date").alias("fetched_on"))
-    both = catalog.join(lines.agg(fingerprint("file_name", "line").alias("traced")), "fetched_on", "left")
-    rows = both.select("fetched_on", F.concat_ws(" ", "listed", "traced").alias("source")).collect()
-    return {r["fetched_on"]: r["source"] for r in rows}
+def catalog_days(spark: SparkSession, folder: str, root: str) -> dict[_dt.date, str]:
+    """Every catalog day with a fingerprint of its catalog and of its traces.
+
+    Reads only trace files that no earlier run for ``root`` has read.
+    """
+    rows = Inputs(spark, folder).catalog.groupBy("fetched_on").agg(fingerprint("result", "urls").alias("listed")).collect()
+    read = lambda paths: spark.read.schema(TRACE_LINES).parquet(*paths)
+    day, seen = F.substring("file_name", -10, 10).try_cast("date"), join_path(root, "_files")
+    traced = day_fingerprints(spark, table_path(folder, "trace_lines"), read, day, ["file_name", "line"], seen)
+    return {r["fetched_on"]: f"{r['listed']} {traced.get(r['fetched_on'], '')}" for r in rows}
 
 
 def run_engagement_backfill(
@@ -318,7 +343,7 @@ def run_engagement_backfill(
     """
     inputs = Inputs(spark, folder)
     root = _out(spark, out, "engagement-backfill")
-    days = _with_shared(catalog_days(inputs), inputs.dictionary)
+    days = _with_shared(catalog_days(spark, folder, root), inputs.dictionary)
     table = run_backfill(spark, root, days, lambda batch: profiles_for_days(inputs, batch), days_per_batch, resume)
     return table.select(*PROFILE_COLUMNS)
 
@@ -329,7 +354,7 @@ def run_engagement_backfill(
 def run_daily_line_report(spark: SparkSession, folder: str, day=None, out: str | None = None) -> DataFrame:
     """Count file per selected daily file, cnt descending then line."""
     lines = Inputs(spark, folder).daily_lines
-    day = LP.latest_crawl_day(lines) if day == "latest" else as_date(day)
+    day = chosen_day(day, lambda: LP.latest_crawl_day(lines))
     counts = stable(L.line_counts(L.selected_for_day(lines, day)))
     files.write_count_files(counts, join_path(_out(spark, out, "line-counts"), "counts"), ["path"], "line")
     return counts

@@ -51,6 +51,12 @@ def parse_traces(lines: DataFrame) -> DataFrame:
     return with_parsed(lines).where(F.col("bad_cell") == 0).select("file_name", "sword", "dwell")
 
 
+def parse_scores(lines: DataFrame) -> DataFrame:
+    """``file_name, sword, scores`` from the lines of scores files: the phrase, then a score per page."""
+    scores = F.transform(_cells(F.col("line")), lambda cell: cell.cast("bigint"))
+    return lines.select("file_name", F.split("line", "\t", 2)[0].alias("sword"), scores.alias("scores"))
+
+
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Malformed rows with the position of their first bad cell."""
     return with_parsed(lines).where(F.col("bad_cell") > 0).select("file_name", "line", "bad_cell")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagewise.functions.time import as_date
+from pagewise.functions.time import as_date, chosen_day
 from pagewise.operators import lines as L
 from pagewise.plans.inputs import Inputs
 
@@ -36,7 +36,7 @@ def latest_daily_line_report(spark: SparkSession, folder: str) -> DataFrame:
 def daily_file_selection(spark: SparkSession, folder: str, day=None) -> DataFrame:
     """Files selected for one day with their line counts: ``path, lines``."""
     lines = Inputs(spark, folder).daily_lines
-    day = latest_crawl_day(lines) if day == "latest" else as_date(day)
+    day = chosen_day(day, lambda: latest_crawl_day(lines))
     chosen = L.selected_for_day(lines, day)
     return chosen.groupBy("path").agg(F.count(F.lit(1)).alias("lines"))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagewise.functions.time import as_date, report_day, report_window
+from pagewise.functions.time import as_date, chosen_day, report_day, report_window
 from pagewise.functions.text import whitespace_tokens
 from pagewise.operators import search as S
 from pagewise.operators import segmentation as seg
@@ -119,9 +119,10 @@ def tenant_window_views(spark: SparkSession, folder: str, app_id: str | None = N
     inputs = Inputs(spark, folder)
     if app_id is None:
         views = for_listed_tenants(inputs.pageviews, listed_tenants(inputs.tenants))
-        app_id = views.groupBy("c1").count().orderBy(F.desc("count"), "c1").first()["c1"]
+        most = views.groupBy("c1").count().orderBy(F.desc("count"), "c1").first()
+        app_id = most["c1"] if most else ""
     if start is None or end is None:
-        start, end = report_window(inputs.latest_report_day())
+        start, end = report_window(chosen_day("latest", inputs.latest_report_day))
     views = S.in_time_range(S.for_tenant(inputs.pageviews, app_id), start, end)
     return views.select("_id", "c1", "created_at", "referer", "agent")
 
@@ -213,7 +214,7 @@ def all_days_search_counts(spark: SparkSession, folder: str) -> DataFrame:
 def search_phrase_extract(spark: SparkSession, folder: str, day=None) -> DataFrame:
     """Per search view of a report day: phrase and its all-words segments."""
     inputs = Inputs(spark, folder)
-    day = as_date(day) if day != "latest" else inputs.latest_report_day()
+    day = chosen_day(day, inputs.latest_report_day)
     start, end = report_window(day)
     views = S.in_time_range(inputs.pageviews, start, end)
     phrases = listed_day_phrases(views, listed_tenants(inputs.tenants))

@@ -49,6 +49,11 @@ def completed_days(spark: SparkSession, root: str) -> dict[_dt.date, str]:
     return {r["day"]: r["source"] for r in sorted(rows, key=lambda r: r["recorded_at"])}
 
 
+def pending_days(days: dict[_dt.date, str], done: dict[_dt.date, str]) -> list[_dt.date]:
+    """Days whose input is new, has changed or is gone since they were recorded."""
+    return sorted(d for d in {*days, *done} if d not in done or done[d] != days.get(d, ""))
+
+
 def record_days(spark: SparkSession, root: str, days: dict[_dt.date, str]) -> None:
     now = _dt.datetime.now(_dt.timezone.utc)
     rows = [(d, source, now) for d, source in days.items()]
@@ -74,7 +79,7 @@ def run_backfill(
     crash would, so restarts can be exercised.
     """
     done = completed_days(spark, root) if resume else {}
-    pending = sorted(d for d in {*days, *done} if d not in done or done[d] != days.get(d, ""))
+    pending = pending_days(days, done)
     batches = [pending[i : i + days_per_batch] for i in range(0, len(pending), days_per_batch)]
     for number, batch in enumerate(batches):
         if stop_after_batches is not None and number >= stop_after_batches:

@@ -47,6 +47,8 @@ DICTIONARY = T.StructType(
     ]
 )
 
+SEGMENTED_TEXT = T.StructType([T.StructField("line", T.StringType())])
+
 SCHEMAS = {
     "pageviews": PAGEVIEWS,
     "tenants": TENANTS,
@@ -54,6 +56,7 @@ SCHEMAS = {
     "trace_lines": TRACE_LINES,
     "daily_lines": DAILY_LINES,
     "dictionary": DICTIONARY,
+    "segmented_text": SEGMENTED_TEXT,
 }
 
 

@@ -167,9 +167,17 @@ def current_totals(spark: SparkSession, root: str, keys: list[str], measures: li
 # --------------------------------------------------------------- queries
 
 
-def pageview_ingest(spark: SparkSession, folder: str, root: str) -> DataFrame:
-    """Land page views continuously, partitioned by report day, exactly once."""
-    views = stream_table(spark, folder, "pageviews").withColumn("report_day", report_day(F.col("created_at")))
+def land_pageviews(spark: SparkSession, folder: str, root: str, batch_bytes: int = 64 << 30) -> DataFrame:
+    """Land page views continuously, partitioned by report day, exactly once.
+
+    Returns all rows landed so far with their ``run``: 1 for the first call for
+    ``root``, and one more for each later call, which lands only what is new.
+    Views without a report day also go to ``root/quarantine``.
+    """
+    run = len(_committed(spark, join_path(root, "_runs"), "run")) + 1
+    spark.range(1).write.parquet(join_path(root, "_runs", f"run={run}"))
+    views = stream_table(spark, folder, "pageviews", batch_bytes)
+    views = views.withColumn("run", F.lit(run)).withColumn("report_day", report_day(F.col("created_at")))
     table = (
         views.writeStream.queryName("pageview_landing")
         .format("parquet")
@@ -188,10 +196,19 @@ def pageview_ingest(spark: SparkSession, folder: str, root: str) -> DataFrame:
     )
     _await(table)
     _await(quarantine)
-    landed = spark.read.parquet(join_path(root, "table"))
-    return landed.select(
-        "_id", "c1", "created_at", "referer", "agent", "brand", "host", F.col("report_day").cast("date")
-    )
+    landed = spark.read.schema(views.schema).parquet(join_path(root, "table"))
+    return landed.select("_id", "c1", "created_at", "referer", "agent", "brand", "host", "report_day", "run")
+
+
+def pageview_ingest(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """All page views landed by now, without the runs that landed them."""
+    return land_pageviews(spark, folder, root).drop("run")
+
+
+def differing_rows(landed: DataFrame, expected: DataFrame) -> DataFrame:
+    """Rows lost, repeated or changed by a landing: those of one side only."""
+    lost = expected.exceptAll(landed).withColumn("change", F.lit("lost"))
+    return lost.unionAll(landed.exceptAll(expected).withColumn("change", F.lit("added")))
 
 
 def search_term_counts(spark: SparkSession, folder: str, root: str) -> DataFrame:
