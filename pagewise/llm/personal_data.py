@@ -7,8 +7,8 @@ pointwise mutual information of the word and the entity over whole texts, as a
 share of the entity's own information content.  It is 1 if every text with the
 word names the entity, and 0 if the two are unrelated.  Words that disclose much
 are removed, those that disclose less are generalised to their first letter.
-A log-likelihood ratio test tells both from chance; it holds for entities that
-a single text names, too.
+A log-likelihood ratio test tells both from chance, and one text alone is no
+evidence: word and entity must meet in at least two different texts.
 
 Everything here is built from Spark's own functions.
 """
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +37,10 @@ _HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 _WORD = r"\p{L}{3,}+"
 #: The log-likelihood ratio that unrelated words and entities exceed once in 10,000 cases.
 SIGNIFICANT = 15.14
-_PLACES = 1 << 16
+#: Word and entity must meet in so many different texts: a single one tells nothing, however large the table.
+LEAST_TEXTS = 2
+#: Bound on the size of the filter for words of other texts, and the bits of one of its bitmaps.
+MOST_PLACES, _BITMAP = 1 << 22, 1 << 15
 
 
 def with_personal_data(
@@ -140,9 +144,8 @@ def _disclosing(docs: DataFrame, generalise: float, remove: float) -> DataFrame:
     total = F.broadcast(total.select((F.col("n") - F.col("more")).cast("double").alias("total")))  # one row
 
     named = naming.select("_key", F.explode("entities").alias("entity")).distinct()
-    named = named.join(named.groupBy("entity").agg(F.count("*").alias("naming")), "entity")
-    # entities that only this text names disclose the same words
-    named = named.withColumn("entity", F.when(F.col("naming") == 1, F.col("_key")).otherwise(F.col("entity"))).distinct()
+    naming_texts = named.groupBy("entity").agg(F.count("*").alias("naming")).where(F.col("naming") >= LEAST_TEXTS)
+    named = named.join(naming_texts, "entity")
 
     terms = naming.select("_key", F.explode("terms").alias("term")).groupBy("_key", "term").agg((F.count("*") - 1).alias("more"))
     everywhere = docs.select(F.explode(_words("_text")).alias("term")).groupBy("term").agg(F.count("*").alias("texts"))
@@ -155,17 +158,16 @@ def _disclosing(docs: DataFrame, generalise: float, remove: float) -> DataFrame:
     together = pairs.groupBy("entity", "term").agg(F.count("*").alias("both"), *[F.first(c).alias(c) for c in ("naming", "using", "total")])
     share = 1 + F.ln(F.col("both") / F.col("using")) / F.ln(F.col("total") / F.col("naming"))
     kind = F.when(share >= remove, KINDS.index("remove")).when(share >= generalise, KINDS.index("generalise"))
-    telling = together.where((F.col("total") > F.col("naming")) & (_likelihood_ratio() >= SIGNIFICANT))
+    certain = (F.col("both") >= LEAST_TEXTS) & (_likelihood_ratio() >= SIGNIFICANT)
+    telling = together.where((F.col("total") > F.col("naming")) & certain)
     telling = stable(telling.select("entity", "term", "both", "using", kind.alias("kind")).where("kind is not null"))
 
     here = pairs.select("_key", "entity", "term").join(telling, ["entity", "term"]).select("_key", "term", "kind")
     anywhere = telling.where("both < using and 2 * both > using").groupBy("term").agg(F.max("kind").alias("kind"))
     # words of other texts meet these only if their hash does; the rest never leaves its task
-    place = lambda term: F.pmod(F.xxhash64(term), F.lit(_PLACES)).cast("int")
-    taken = bytearray(_PLACES)
-    for row in anywhere.select(place("term").alias("place")).distinct().collect():  # at most _PLACES rows
-        taken[row["place"]] = 1
-    maybe = F.filter(_words("_text"), lambda word: F.substring(F.lit(taken), place(word) + 1, F.lit(1)) == F.lit(bytearray([1])))
+    taken = _taken_places(anywhere)
+    hit = lambda word: F.substring(F.lit(taken), _place(word, len(taken)) + 1, F.lit(1)) == F.lit(bytearray([1]))
+    maybe = F.filter(_words("_text"), hit)
     others = docs.select("_key", F.explode(maybe).alias("term")).join(anywhere, "term").select("_key", "term", "kind")
     # a word that discloses two entities is treated as the one that it discloses more asks for
     marked = here.unionAll(others).groupBy("_key", "term").agg(F.max("kind").alias("kind"))
@@ -173,6 +175,26 @@ def _disclosing(docs: DataFrame, generalise: float, remove: float) -> DataFrame:
     return marked.groupBy("_key").agg(of_kind("generalise"), of_kind("remove"))
 
 
+def _place(term: Column, places: int) -> Column:
+    return F.pmod(F.xxhash64(term), F.lit(places)).cast("int")
+
+
+def _taken_places(words: DataFrame) -> bytearray:
+    """A byte for each place, 1 if the hash of a ``term`` leads there.
+
+    There are 64 places or more for each word, so that few others pass.
+    Beyond ``MOST_PLACES`` more of them pass, and the join removes those.
+    """
+    places = min(MOST_PLACES, max(_BITMAP, 1 << (64 * words.count()).bit_length()))
+    place = _place(F.col("term"), places) + 1
+    parts = words.groupBy(F.bitmap_bucket_number(place).alias("part"))
+    taken = bytearray(places)
+    for part, bits in parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position(place))).collect():
+        start = (part - 1) * _BITMAP
+        taken[start : start + _BITMAP] = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little").tobytes()
+    return taken
+
+
 def _likelihood_ratio() -> Column:
     """How unlikely it is that word and entity meet in ``both`` texts by chance."""
     part = lambda n: F.when(n > 0, n * F.ln(n)).otherwise(0.0)
