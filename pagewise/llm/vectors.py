@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 #: Cells per dimension, and queries that are compared with a block at once.
 CELLS, QUERY_BLOCK = 64, 1024
 
+_LONGS = -(1 << 63), (1 << 63) - 1
 _PACK = "ids binary, vectors binary, width int"
 
 
@@ -32,18 +33,24 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, vec_id: str = "vec
     Rows without an id, and vectors that are null, empty or hold nulls or
     values that aren't finite, take no part.  Only vectors of equal length are
     compared.  Rows that repeat an id are candidates of their own, but no row
-    answers a query with its id.  Scores are exact while they stay below 2^53.
+    answers a query with its id.  Scores are exact for components up to 2^61
+    (larger ones count as that) and end at the largest or smallest long.
     """
-    whole = F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("long"))
+    most = float(1 << 61)
+    kept = lambda x: F.greatest(F.lit(-most), F.least(F.lit(most), x.cast("double") * scale))
+    whole = F.transform(vector, lambda x: F.floor(kept(x)).cast("long"))
     sound = F.size(vector) > 0
-    sound &= F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) < float(1 << 40)))
+    sound &= F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) < float("inf")))
     known = vectors.where(F.col(vec_id).isNotNull() & F.coalesce(sound, F.lit(False)))
     asked = known.where(queries).select(F.col(vec_id).alias("id"), whole.alias("v")).dropDuplicates(["id"])
     blocks = max(1, -(-asked.count() // QUERY_BLOCK))
     asked = asked.repartition(blocks).mapInArrow(_packed, _PACK).toDF("query_ids", "queries", "query_width")
     packs = known.select(F.col(vec_id).alias("id"), whole.alias("v")).mapInArrow(_packed, _PACK)
-    # each block of the table with each block of queries; a row is a whole block
-    compared = packs.join(asked, F.col("width") == F.col("query_width"))
+    # each block of the table with each block of queries; a row is a whole block, and the table's blocks are dealt to salts
+    tasks = vectors.sparkSession.sparkContext.defaultParallelism
+    packs = packs.withColumn("salt", F.pmod(F.xxhash64("ids"), F.lit(tasks)))
+    asked = asked.withColumn("query_salt", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    compared = packs.join(asked, (F.col("width") == F.col("query_width")) & (F.col("salt") == F.col("query_salt")))
     found = compared.mapInArrow(_searcher(k), "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
@@ -83,13 +90,20 @@ def _block(ids: np.ndarray, vectors: np.ndarray, asked: np.ndarray, queries: np.
     step = (vectors.max(0) - least) // CELLS + 1
     cells = ((vectors - least) // step).astype(np.uint8)
     corners = (cells * step + least).astype(np.float64)
+    largest = np.abs(vectors).max() * float(vectors.shape[1])
     out: list[list[np.ndarray]] = [[], [], []]
     for start in range(0, len(asked), 128):  # bounds the memory of the score table
         some = queries[start : start + 128]
         bounds = some.astype(np.float64) @ corners.T + (np.maximum(some, 0) * (step - 1)).sum(1, dtype=np.float64)[:, None]
-        for query, vector, bound in zip(asked[start : start + 128], some, bounds):
+        most = np.abs(some).max(1) * largest  # no score is larger
+        bounds += most[:, None] * 2.0**-40  # sums of doubles are not exact
+        for query, vector, bound, limit in zip(asked[start : start + 128], some, bounds, most):
             order = np.argsort(-bound, kind="stable")
             read, rows, scores = 0, order[:0], vector[:0]
+            if limit >= 2.0**62:  # these scores need whole numbers of any size
+                rows = np.flatnonzero(ids != query)
+                scores = np.clip(vectors[rows].astype(object) @ vector.astype(object), *_LONGS).astype(np.int64)
+                read = len(order)
             while read < len(order):
                 last = np.partition(scores, -k)[-k] if len(scores) >= k else None
                 if last is not None and bound[order[read]] < last:
@@ -98,7 +112,7 @@ def _block(ids: np.ndarray, vectors: np.ndarray, asked: np.ndarray, queries: np.
                 read += len(more)
                 more = more[ids[more] != query]
                 rows, scores = np.concatenate((rows, more)), np.concatenate((scores, vectors[more] @ vector))
-            best = np.lexsort((ids[rows], -scores))[:k]
+            best = np.lexsort((ids[rows], ~scores))[:k]
             for column, values in zip(out, (np.full(len(best), query), ids[rows[best]], scores[best])):
                 column.append(values)
     return [np.concatenate(c) if c else np.empty(0, np.int64) for c in out]
