@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagewise.llm.components import saved
 from pagewise.llm.texts import per_text
 
 SLOTS = 8192
@@ -52,14 +53,15 @@ def fit_text_model(rows: DataFrame, text: Column, label: Column, texts_per_langu
     """Learn the languages that ``label`` names from about ``texts_per_language`` texts of each.
 
     The sample is bounded so that training doesn't grow with the table; texts
-    are picked by a hash.  Labels are compared in lower case.  Rows without a
+    are picked by a hash.  A label needs five texts to count as a language; there
+    is no limit on the number of languages.  Labels are compared in lower case.  Rows without a
     text or label are left out.
     """
     known = rows.select(text.alias("text"), F.lower(label).alias("label")).where("text is not null and label is not null")
     shares = known.groupBy("label").count().where(F.col("count") >= LEAST_TEXTS)
     picked = F.pmod(F.xxhash64("text"), F.greatest(F.lit(1), F.floor(F.col("count") / texts_per_language))) == 0
     slots = per_text(lambda: lambda text: (trigram_slots(text).astype(np.int32),), "slots array<int>")
-    sample = known.join(F.broadcast(shares.orderBy(F.desc("count")).limit(500)), "label").where(picked)
+    sample = known.join(saved(shares), "label").where(picked)
     counts = sample.select("label", F.explode(slots(F.col("text"))["slots"]).alias("slot")).groupBy("label", "slot").count()
     found = counts.collect()  # at most SLOTS rows for each language
     languages = tuple(sorted({r["label"] for r in found}))
@@ -94,6 +96,7 @@ def with_language(
     best = F.array_position("_text", F.array_max("_text"))
     votes = F.array(*[F.count(F.when(best == i + 1, 1)).cast("double") for i in range(many)])
     seen = scored.where("_text is not null").groupBy("_suffix", "_host", "_declared").agg(votes.alias("votes"))
+    seen = saved(seen)
 
     def total(*keys: str) -> DataFrame:
         return seen.groupBy(*keys).agg(F.array(*[F.sum(F.get("votes", F.lit(i))) for i in range(many)]).alias("votes"))
@@ -106,7 +109,8 @@ def with_language(
     claims = total("_declared").where("_declared <> ''").crossJoin(everything)
     claims = claims.select("_declared", F.zip_with("votes", "all", lambda n, of: (n + 0.1) / (of + 1)).alias("_claim"))
 
-    known = scored.join(hosts, ["_suffix", "_host"], "left").join(claims, "_declared", "left")
+    # as saved tables of known size they are broadcast if they are small, and the texts stay where they are
+    known = scored.join(saved(hosts), ["_suffix", "_host"], "left").join(saved(claims), "_declared", "left")
     none = F.array(*[F.lit(1.0)] * many)
     prior = F.zip_with(F.coalesce("_prior", none), F.coalesce("_claim", none), lambda p, c: F.ln(p) + F.ln(c))
     known = known.withColumn("_posterior", F.zip_with("_text", prior, lambda t, p: t + p))
