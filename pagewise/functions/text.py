@@ -64,3 +64,16 @@ def whole_parameter(col: Column, marker: str) -> Column:
     Null without one.  A ``#fragment`` stays, as in :func:`text_after_marker`.
     """
     return F.get(F.regexp_extract_all(col, F.lit(rf"[?&]\Q{marker}\E([^&]*)"), F.lit(1)), F.lit(0))
+
+
+def escaped_line(col: Column) -> Column:
+    """Text as one line: line breaks as ``\\n`` and ``\\r``, and a backslash doubled."""
+    for plain, written in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        col = F.replace(col, F.lit(plain), F.lit(written))
+    return col
+
+
+def unescaped_line(col: Column) -> Column:
+    """The text that :func:`escaped_line` wrote as one line."""
+    piece = lambda p: F.when(p == "\\n", "\n").when(p == "\\r", "\r").when(p == "\\\\", "\\").otherwise(p)
+    return F.array_join(F.transform(F.regexp_extract_all(col, F.lit(r"\\.|[^\\]+"), F.lit(0)), piece), "")

@@ -15,12 +15,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagewise.functions.text import escaped_line
 from pagewise.functions.time import chosen_day, report_day, report_window
 from pagewise.operators import agents as A
 from pagewise.operators import catalog as C
 from pagewise.operators import engagement as E
 from pagewise.operators import lines as L
 from pagewise.operators import search as S
+from pagewise.operators.downloads import DownloadModel, download_chances, fit_downloads, log_loss
 from pagewise.operators.tenants import listed_tenants
 from pagewise.plans import agents as AP
 from pagewise.plans import engagement as EP
@@ -67,7 +69,7 @@ def run_search_term_report(
     """
     inputs = Inputs(spark, folder)
     day = chosen_day(day, inputs.latest_report_day)
-    rows = stable(SP.day_search_counts(inputs, day, exact=exact))
+    rows = stable(SP.day_search_counts(inputs, day, exact=exact, save=True))
     write_search_report(rows, _out(spark, out, "search-report"), day)
     return rows.select(*REPORT_COLUMNS)
 
@@ -175,7 +177,7 @@ def publish_day(spark: SparkSession, folder: str, shared: str, day=None) -> Data
     """Publish day ``day``'s report rows to ``shared``, replacing only that day."""
     inputs = Inputs(spark, folder)
     day = chosen_day(day, inputs.latest_report_day)
-    files.replace_day(SP.day_search_counts(inputs, day), shared, day)
+    files.replace_day(SP.day_search_counts(inputs, day, save=True), shared, day)
     return files.read_days(spark, shared).where(F.col("day") == F.lit(day)).select(*REPORT_COLUMNS)
 
 
@@ -185,11 +187,15 @@ def run_publish_latest_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_search_phrase_extract(spark: SparkSession, folder: str, day=None, out: str | None = None) -> DataFrame:
-    """Phrase, segment and whole-term extracts per tenant for one report day."""
+    """Phrase, segment and whole-term extracts per tenant for one report day.
+
+    Phrases that hold line breaks are escaped, so that each stays one line;
+    :func:`pagewise.functions.text.unescaped_line` reads them back unchanged.
+    """
     rows = stable(SP.search_phrase_extract(spark, folder, day))
     root = _out(spark, out, "extracts")
     by = ["app_id", "day"]
-    files.write_lines(rows, join_path(root, "phrases"), "phrase", by)
+    files.write_lines(rows.withColumn("phrase", escaped_line(F.col("phrase"))), join_path(root, "phrases"), "phrase", by)
     files.write_lines(rows.select(*by, F.explode("segments").alias("s")), join_path(root, "segments"), "s", by)
     terms = rows.select(*by, F.explode(S.whitespace_tokens(F.col("phrase"))).alias("t"))
     files.write_lines(terms, join_path(root, "whole"), "t", by)
@@ -348,6 +354,39 @@ def run_engagement_backfill(
     return table.select(*PROFILE_COLUMNS)
 
 
+def run_download_prediction(
+    spark: SparkSession, folder: str, day: _dt.date = _dt.date(2024, 4, 1), out: str | None = None
+) -> DataFrame:
+    """Chance of a download for every trace from ``day`` on, learnt from the days before.
+
+    Returns ``file_name, line, copies, downloaded, chance``.  The model is saved
+    in ``out/model``, and its log loss on the predicted days in ``out/quality``
+    next to that of always predicting the learning days' share.
+    """
+    inputs, root = Inputs(spark, folder), _out(spark, out, "downloads")
+    listed = C.material_files(inputs.catalog).select("file_name", "day").distinct()
+    lines = E.weighted_lines(inputs.trace_lines, ["file_name"]).join(listed, "file_name")
+    parsed = E.with_parsed(lines).where(F.col("bad_cell") == 0)
+    # the day is the end of the name; what stands before names the material
+    material = F.expr("substring(file_name, 1, length(file_name) - 11)")
+    downloaded = F.array_contains("dwell", F.lit(-1).cast("long"))
+    traces = stable(
+        parsed.select("file_name", "line", "day", material.alias("material"), "sword", "n", downloaded.alias("downloaded"))
+    )
+    past = traces.where(F.col("day") < F.lit(day)).groupBy("material", "sword")
+    past = past.agg(F.sum("n").alias("n"), F.sum(F.when(F.col("downloaded"), F.col("n")).otherwise(0)).alias("downloads"))
+    fit_downloads(stable(past), inputs.lexicon).save(join_path(root, "model"))
+    model = DownloadModel.load(spark, join_path(root, "model"))
+    asked = traces.where(F.col("day") >= F.lit(day))
+    found = asked.join(download_chances(asked, model, inputs.lexicon), ["material", "sword"])
+    found = stable(found.select("file_name", "line", F.col("n").alias("copies"), "downloaded", "chance"))
+    losses = (log_loss(found), log_loss(found.withColumn("share", F.lit(model.share)), "share"))
+    log.info("log loss of download chances: %s, of the past share alone: %s", *losses)
+    quality = spark.createDataFrame([losses], "log_loss double, share_log_loss double")
+    quality.coalesce(1).write.mode("overwrite").parquet(join_path(root, "quality"))
+    return found
+
+
 # ------------------------------------------------------- lines and browsers
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pagewise.functions.scoring import DEFAULT_MODEL, ScoreModel
 from pagewise.operators import segmentation as seg
+from pagewise.session import stable
 
 _INTEGER = r"^-?[0-9]+\z"
 
@@ -142,6 +143,7 @@ def tag_sums_from_phrases(phrase_sums: DataFrame, lexicon, keys: list[str]) -> D
     line holding the phrase, so the phrase's sums add once per token.  The
     result has the shape of :func:`tag_position_sums`.
     """
+    phrase_sums = stable(phrase_sums)  # used twice: for the phrases to cut, and for their sums
     tags = seg.best_path_arrays(phrase_sums.select(F.col("sword").alias("phrase")), lexicon)
     joined = phrase_sums.join(tags, phrase_sums["sword"] == tags["phrase"])
     exploded = joined.select(*keys, "pos", "occ", "total", F.explode("tokens").alias("tag"))

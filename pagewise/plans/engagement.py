@@ -161,12 +161,6 @@ def engagement_report(spark: SparkSession, folder: str, day=None) -> DataFrame:
     return material_profiles(inputs.trace_lines, day_files(inputs, day), inputs.lexicon)
 
 
-def latest_engagement_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The engagement report of the most recent catalog day."""
-    inputs = Inputs(spark, folder)
-    return material_profiles(inputs.trace_lines, day_files(inputs, inputs.latest_catalog_day()), inputs.lexicon)
-
-
 def all_days_engagement(spark: SparkSession, folder: str) -> DataFrame:
     """Engagement rows for every catalog day at once, without writing them."""
     return all_profiles(Inputs(spark, folder))

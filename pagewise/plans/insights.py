@@ -169,14 +169,6 @@ def approx_top_terms(spark: SparkSession, folder: str, phi: float = 0.005) -> Da
     return totals.where(F.col("cnt") >= F.lit(phi) * grand)
 
 
-def count_file_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Count-file lines per tenant, day and kind: ``count<TAB>term``, largest first."""
-    from pagewise.operators.lines import count_lines_text
-
-    counts = SP.all_days_search_counts(spark, folder)
-    return count_lines_text(counts, ["app_id", "day", "kind"], "term")
-
-
 def traffic_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Where visitors come from: views per tenant, day and referring host.
 

@@ -27,12 +27,6 @@ def daily_line_report(spark: SparkSession, folder: str, day=None) -> DataFrame:
     return L.line_counts(chosen)
 
 
-def latest_daily_line_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The line-count report of the most recent crawl day."""
-    lines = Inputs(spark, folder).daily_lines
-    return L.line_counts(L.selected_for_day(lines, latest_crawl_day(lines)))
-
-
 def daily_file_selection(spark: SparkSession, folder: str, day=None) -> DataFrame:
     """Files selected for one day with their line counts: ``path, lines``."""
     lines = Inputs(spark, folder).daily_lines

@@ -66,13 +66,15 @@ def search_term_counts(phrases: DataFrame, lexicon, save: bool = False) -> DataF
     return whole.select(*cols).unionByName(segmented.select(*cols))
 
 
-def day_search_counts(inputs: Inputs, day, check_tenants: bool = True, exact: bool = False) -> DataFrame:
-    """Report rows of one report day; scans only that day's views."""
+def day_search_counts(
+    inputs: Inputs, day, check_tenants: bool = True, exact: bool = False, save: bool = False
+) -> DataFrame:
+    """Report rows of one report day; scans only that day's views, and once with ``save``."""
     day = as_date(day)
     start, end = report_window(day)
     tenants = listed_tenants(inputs.tenants, check=check_tenants)
     views = S.in_time_range(inputs.pageviews, start, end)
-    return search_term_counts(listed_day_phrases(views, tenants, exact), inputs.lexicon)
+    return search_term_counts(listed_day_phrases(views, tenants, exact), inputs.lexicon, save)
 
 
 # ------------------------------------------------------------ view queries
@@ -199,12 +201,6 @@ def search_term_report(spark: SparkSession, folder: str, day=None) -> DataFrame:
     return day_search_counts(Inputs(spark, folder), day)
 
 
-def latest_search_term_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The search-term report of the most recent report day in the log."""
-    inputs = Inputs(spark, folder)
-    return day_search_counts(inputs, inputs.latest_report_day())
-
-
 def all_days_search_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Report rows for every report day at once, without writing them."""
     inputs = Inputs(spark, folder)
@@ -222,8 +218,3 @@ def search_phrase_extract(spark: SparkSession, folder: str, day=None) -> DataFra
     return phrases.join(tokens, "phrase").select(
         "_id", "app_id", "day", "phrase", F.col("tokens").alias("segments")
     )
-
-
-def latest_search_phrase_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """Phrase extracts of the most recent report day in the log."""
-    return search_phrase_extract(spark, folder, "latest")

@@ -59,6 +59,31 @@ def related_search_words(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.select(F.inline(both), "views", lift.alias("lift"))
 
 
+def tenant_lookalikes(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """For each listed tenant, the ``k`` others whose visitors search for the most similar words.
+
+    Similarity is the cosine of the tenants' counts by word.  Only tenants that
+    share a word meet, and products are summed before they leave a task.
+    """
+    inputs = Inputs(spark, folder)
+    weights = phrase_weights(listed_day_phrases(inputs.pageviews, listed_tenants(inputs.tenants)), ["app_id"])
+    profiles = stable(segmented_term_counts_from(stable(weights), inputs.lexicon, ["app_id"]))
+    lengths = profiles.groupBy("app_id").agg(F.sqrt(F.sum(F.col("cnt") * F.col("cnt"))).alias("length"))
+    a, b = (profiles.select("term", F.col("app_id").alias(end), F.col("cnt").alias(f"{end}_cnt")) for end in "ab")
+    common = a.join(b, "term").where("a < b").groupBy("a", "b").agg(F.sum(F.col("a_cnt") * F.col("b_cnt")).alias("common"))
+    for end in "ab":
+        common = common.join(lengths.select(F.col("app_id").alias(end), F.col("length").alias(f"{end}_length")), end)
+    cosine = F.least(F.lit(1.0), F.round(F.col("common") / (F.col("a_length") * F.col("b_length")), 9))
+    both = F.array(
+        F.struct(F.col("a").alias("app_id"), F.col("b").alias("similar_app_id")),
+        F.struct(F.col("b").alias("app_id"), F.col("a").alias("similar_app_id")),
+    )
+    found = common.select(F.inline(both), cosine.alias("similarity")).where("similarity > 0")
+    best = Window.partitionBy("app_id").orderBy(F.desc("similarity"), "similar_app_id")
+    ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("app_id", "rank", "similar_app_id", "similarity")
+
+
 def search_and_forum_words(spark: SparkSession, folder: str) -> DataFrame:
     """How often each word is searched for, and mentioned in the crawled texts, day by day."""
     inputs = Inputs(spark, folder)

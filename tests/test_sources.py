@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from pagewise import jobs
+from pagewise.functions.text import escaped_line, unescaped_line
 from pagewise.operators import engagement as E
 from pagewise.operators.tenants import TenantListUnavailable
 from pagewise.sources import tables
@@ -75,3 +76,10 @@ def test_pageviews_as_json_lines(spark, scratch):
     back = tables.read_pageviews(spark, os.path.join(scratch, "pv"), "json")
     assert back.schema == views.schema
     assert back.exceptAll(views).count() == 0 and views.exceptAll(back).count() == 0
+
+
+def test_lines_with_breaks_read_back_unchanged(spark):
+    texts = ["a\nb", "\\n", "\\", "\r\n", "\\\\n\n\\", "", "plain 好", "\\r\\\r"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").withColumn("line", escaped_line(F.col("t")))
+    found = rows.select("line", unescaped_line(F.col("line")).alias("back")).collect()
+    assert [r["back"] for r in found] == texts and not any("\n" in r["line"] or "\r" in r["line"] for r in found)

@@ -91,6 +91,20 @@ def test_related_search_words(spark, searched):
     assert len(found) == len(wanted)
 
 
+def test_tenant_lookalikes(spark):
+    profiles = defaultdict(Counter)
+    for r in search.segmented_term_counts(spark, data_dir(SCALE)).collect():
+        profiles[r["app_id"]][r["term"]] += r["cnt"]
+    length = {a: math.sqrt(sum(n * n for n in p.values())) for a, p in profiles.items()}
+    wanted = {}
+    for a, mine in profiles.items():
+        common = {b: sum(n * other[t] for t, n in mine.items()) for b, other in profiles.items() if b != a}
+        near = sorted((-round(n / (length[a] * length[b]), 9), b) for b, n in common.items() if n)
+        wanted |= {(a, rank): (b, pytest.approx(-s, abs=2e-9)) for rank, (s, b) in enumerate(near[:5], 1)}
+    found = words.tenant_lookalikes(spark, data_dir(SCALE)).collect()
+    assert {(r[0], r[1]): (r[2], r[3]) for r in found} == wanted and wanted
+
+
 def test_search_and_forum_words(spark, inputs, lexicon):
     wanted = defaultdict(lambda: [0, 0])
     for r in search.segmented_term_counts(spark, data_dir(SCALE)).collect():
