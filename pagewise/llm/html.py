@@ -23,9 +23,9 @@ _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 #: Elements whose content is not text of the page.
-_RAW = frozenset("script style noscript template textarea title iframe svg math object select button canvas audio video".split())
+_RAW = frozenset("script style noscript template textarea title iframe svg object select button canvas audio video".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+_INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark math mfrac mi mn mo mrow msqrt msub msup mtext q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements beside the article, and words that name such elements: their text may read like an article.
 _BESIDE = frozenset("nav footer aside form menu dialog head".split())
 _MENUS = _BESIDE - {"form"}
@@ -36,6 +36,8 @@ _BESIDE_WORDS = frozenset(
 )
 #: Words that also name parts of articles: the scores of such elements decide.
 _DOUBTFUL_WORDS = frozenset("header notice notification related search share sharing sidebar social widget widgets".split())
+#: Inside an article these may name its topic, too.
+_TOPIC_WORDS = frozenset("banner login menu modal popup signup toolbar".split())
 #: Elements that an opening tag of the same kind ends.
 _CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -93,7 +95,10 @@ def main_text(page: str) -> str:
     inside = any(e.tag in ("article", "main") for e in _ancestors(article))
     prose = {b.element.path for b in chosen if _PUNCTUATION.search(b.text)}  # menus beside an article share its smoothed score
     sections = set() if inside else {_section(b.element) for b in chosen if b.element.path in prose}
-    return " ".join(b.text for b in blocks if _section(b.element) in sections or article in _ancestors(b.element))
+    parts = {article}
+    if article.tag == "article":  # one that is published in several elements side by side
+        parts |= {e for b in chosen for e in _ancestors(b.element) if e.tag == "article" and e.parent is article.parent}
+    return " ".join(b.text for b in blocks if _section(b.element) in sections or not parts.isdisjoint(_ancestors(b.element)))
 
 
 def _section(element: _Element) -> _Element:
@@ -182,13 +187,15 @@ def _beside(name: str, rest: str, parent: _Element) -> tuple[bool, bool]:
     """
     if name in ("article", "main", "body"):
         return False, False
-    within = name in ("header", "section") and any(e.tag in ("article", "main") for e in _ancestors(parent))
+    inside = any(e.tag in ("article", "main") for e in _ancestors(parent))
+    within = name in ("header", "section") and inside
     if name in _BESIDE or name == "header" and not within:
         return True, False
     topic = name in _HEADINGS or name == "section" and within
     names = [m for m in _NAMES.finditer(rest) if not (topic and m[0][:2].lower() == "id")]
     words = {w for m in names for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-    return not words.isdisjoint(_BESIDE_WORDS), not words.isdisjoint(_DOUBTFUL_WORDS)
+    certain = _BESIDE_WORDS - _TOPIC_WORDS if inside else _BESIDE_WORDS
+    return not words.isdisjoint(certain), not words.isdisjoint(_DOUBTFUL_WORDS | _TOPIC_WORDS)
 
 
 def _content_paths(blocks: list[_Block]) -> set[str]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from pagewise.llm import html
 from pagewise.llm.html import main_text, with_main_text
 
 LONG = "This sentence, like the others here, is long enough to be prose. " * 4
@@ -19,6 +20,9 @@ PAGES = [
     (f"<form id=search class=menu><div><p>{LONG}</p></div></form>", SAID),
     (f"<article><h2 id='sharing-data'>Head</h2><p>{LONG}</p><section id=search><p>{LONG}</p></section><section class=related><p>{LONG}</p></section></article>", f"Head {SAID} {SAID} {SAID}"),
     (f"<body><div><ul class=share><li>Mail</li><li>Post</li></ul><h1>Head</h1><p>{LONG}</p></div><div><p>{LONG * 5}</p></div><div><ul><li>Home</li><li>News</li></ul></div>", f"Head {SAID} {(LONG * 5).strip()}"),
+    (f"<article><p>{LONG}</p><p class=banner>{LONG}</p><section class=login-guide><p>{LONG}</p></section><p>So <math><mi>x</mi></math>.</p></article>", f"{SAID} {SAID} {SAID} So x."),
+    (f"<article><p>{LONG}</p><div class=menu><p>Home</p><p>News</p></div></article>", SAID),
+    (f"<main>{MENU}<article><p>{LONG * 2}</p></article><article><p>{LONG}</p></article></main>", f"{(LONG * 2).strip()} {SAID}"),
     ("plain text, no tags", "plain text, no tags"),
     (MENU, ""),
     ("<p", "<p"),
@@ -41,3 +45,10 @@ def test_table_with_odd_rows(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, PAGES[0][0], "y"), (2, PAGES[0][0], "y")], "page_id long, html string, text string")
     assert [r.text for r in with_main_text(pages).orderBy("page_id").collect()] == ["", PAGES[0][1], PAGES[0][1]]
     assert with_main_text(pages.where("false")).count() == 0
+
+
+def test_path_scores_decide(monkeypatch):
+    page = f"<article><p>{LONG}</p><div class=related><p>One</p><p>Two</p></div></article>"
+    assert main_text(page) == SAID
+    monkeypatch.setattr(html, "_content_paths", lambda blocks: {b.element.path for b in blocks})
+    assert main_text(page) == f"{SAID} One Two"
