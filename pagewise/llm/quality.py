@@ -81,15 +81,15 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 6000) -
     share = min(1.0, most_labelled / max(1, known.count()))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / F.lit(1_000_003.0)
     views = docs.select("doc_id", _features(F.col("text"), F.col("source"), F.col("lang"), F.col("n_chars")).alias("f"))
-    views = stable(views.join(known, "doc_id", "left").select("f", "quality", (place < share).alias("picked")))
-    sample = views.where("quality is not null and picked").select("f", "quality").toArrow()
+    views = stable(views.join(known, "doc_id", "left").select("doc_id", "f", "quality", (place < share).alias("picked")))
+    sample = views.where("quality is not null and picked").select("doc_id", "f", "quality").toArrow()
+    sample = sample.sort_by([("doc_id", "ascending"), ("f", "ascending")])  # reruns see the rows in one order
     if not len(sample):
         return QualityModel(np.zeros(_TEXT_WIDTH), np.zeros(SIDE_SLOTS + 1), np.zeros(3))
     features = _unpacked(sample["f"])
     quality = np.array([float(q > 0) for q in sample["quality"].to_pylist()])
-    order = np.lexsort(features.T[:8])  # reruns see the rows in one order
     unlabelled = views.where("quality is null").select("f")
-    return _co_train(features[order, :_TEXT_WIDTH], features[order, _TEXT_WIDTH:], quality[order], lambda models: _sure_sums(unlabelled, models))
+    return _co_train(features[:, :_TEXT_WIDTH], features[:, _TEXT_WIDTH:], quality, lambda models: _sure_sums(unlabelled, models))
 
 
 def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

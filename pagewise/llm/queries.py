@@ -75,10 +75,19 @@ def repeating_schedules(docs: DataFrame) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of every document a mix by source weights takes."""
+    """How many words of every document a mix by source weights takes, and when.
+
+    Sorted by ``position``, the point in training (0 to 1) at which the first
+    pass reads the document; documents that are left out come last, without one.
+    ``passes`` lists every pass.
+    """
     docs = _table(spark, folder, "documents")
     sized = docs.select("doc_id", "source", word_count("text").alias("size"))
-    return with_curriculum(sized, repeating_schedules(docs)).select("doc_id", "size", "source_size", "target", "taken")
+    planned = with_curriculum(sized, repeating_schedules(docs))
+    first = F.array_min(F.transform("passes", lambda p: p["position"])).alias("position")
+    return planned.select("doc_id", "size", "source_size", "target", "taken", first, "passes").orderBy(
+        F.col("position").asc_nulls_last(), "doc_id"
+    )
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

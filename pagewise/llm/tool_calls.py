@@ -34,6 +34,7 @@ def linked_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> Da
     Returns ``conv_id, call_id, turn, depth, problems, message``, sorted so
     that a call follows the one it depends on.  ``message`` is canonical JSON
     without white space: keys in order, numbers in their shortest form.
+    Arguments that can't be parsed stand in it as the string that was given.
     ``problems`` names what is wrong: arguments that are no JSON object, an
     unknown tool, missing, unknown or ill-typed parameters, no result, a
     result without a call, an unknown or circular dependency, a repeated id or
@@ -69,8 +70,9 @@ def linked_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> Da
         F.col("_order_problem"),
     ]
     listed = F.concat(F.array_compact(F.array(*problems)), F.when(known & given.isNotNull(), _mistakes(given, F.col("_parameters"))).otherwise(F.array().cast("array<string>")))
+    kept = F.coalesce(arguments, F.col("arguments").cast("variant"))
     message = F.to_json(
-        F.struct(arguments.alias("arguments"), F.col("call_id").alias("id"), "name", F.col("answer.content").alias("result"))
+        F.struct(kept.alias("arguments"), F.col("call_id").alias("id"), "name", F.col("answer.content").alias("result"))
     )
     return whole.select(
         *key, F.coalesce("turn", "answer.turn").alias("turn"), F.coalesce("depth", F.lit(0)).alias("depth"), listed.alias("problems"), message.alias("message")
@@ -94,9 +96,10 @@ def _paired(events: DataFrame) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*key, "_exchange", "_kind").orderBy("turn", "call", "answer"))
     unanswered = F.greatest(F.lit(0), F.count("call").over(exchange) - F.count("answer").over(exchange))
     placed = numbered.withColumn("_place", place + F.when(F.col("_kind") == 1, unanswered).otherwise(0))
-    return placed.groupBy(*key, "_exchange", "_place").agg(
-        F.max("call").alias("call"), F.max("answer").alias("answer"), F.max(F.when(F.col("_kind") == 0, F.col("_n"))).alias("_n"), F.max("_calls").alias("_calls")
-    ).drop("_exchange", "_place")
+    asked = placed.where("_kind = 0").select(*key, "_exchange", "_place", "call", "_n", F.col("_calls").alias("_asked"))
+    given_back = placed.where("_kind = 1").select(*key, "_exchange", "_place", "answer", F.col("_calls").alias("_answered"))
+    linked = asked.join(given_back.hint("shuffle_hash"), [*key, "_exchange", "_place"], "full")
+    return linked.select(*key, "call", "answer", "_n", F.coalesce("_asked", "_answered").alias("_calls"))
 
 
 def _mistakes(given: Column, parameters: Column) -> Column:

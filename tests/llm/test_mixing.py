@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagewise.llm.mixing import in_training_order, with_curriculum, word_count
-from pagewise.llm.queries import repeating_schedules
+from pagewise.llm.queries import repeating_schedules, source_mix
 
 
 def reshared(sizes, weights, passes=3):
@@ -65,3 +65,13 @@ def test_odd_rows(spark):
     rows = with_curriculum(sized, repeating_schedules(docs)).collect()
     assert sorted((r.size, r.taken) for r in rows) == [(0, 0), (0, 0), (2, 2)]
     assert with_curriculum(sized.where("false"), repeating_schedules(docs)).count() == 0
+
+
+def test_documents_come_in_training_order(spark, scratch):
+    texts = [(i, f"{i % 7}", "word " * (i * 5 % 11)) for i in range(60)] + [(60, None, None)]
+    spark.createDataFrame(texts, "doc_id long, source string, text string").write.parquet(f"{scratch}/documents.parquet")
+    rows = source_mix(spark, scratch).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(61))
+    read = [r for r in rows if r.taken]
+    assert rows[: len(read)] == read and all(r.position is None and not r.passes for r in rows[len(read) :])
+    assert [r.position for r in read] == sorted(min(p.position for p in r.passes) for r in read)

@@ -38,6 +38,7 @@ def test_links_checks_and_serialises(spark):
     assert '"z":[1,{"a":null,"b":2}]' in found[1, "b"].message
     assert found[1, "c"].problems == ["no result", "unknown tool", "unknown dependency"]
     assert "arguments are no JSON object" in found[1, "d"].problems and "arguments are no JSON object" in found[1, "e"].problems
+    assert json.loads(found[1, "e"].message)["arguments"] == "not json" and json.loads(found[1, "d"].message)["arguments"] == [1]
     assert found[1, None].problems == ["no result", "missing x"]
     assert found[2, "a"].problems == ["result without a call"]
 
