@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagewise.functions.text import percent_decode_utf8, text_after_marker, whitespace_tokens
@@ -67,6 +67,74 @@ def top_terms(totals: DataFrame, key: str, k: int) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select(key, "rank", "term", "cnt")
 
 
+def rising_search_terms(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """Per day, the ``k`` terms whose use rose most above the seven days before.
+
+    ``expected`` is the term's count of those days, scaled to the day's total,
+    and ``rise`` the excess over it in units of its spread.  The first seven
+    days with terms, and days after a week without any, have no rows.
+    """
+    counts = term_daily_trend(spark, folder).select("day", "term", "cnt", F.unix_date("day").alias("_n"))
+    week = lambda window: window.orderBy("_n").rangeBetween(-7, -1)
+    # one row per calendar day, so a single window over them stays small
+    days = counts.groupBy("_n").agg(F.sum("cnt").alias("_total"))
+    days = days.select("_n", "_total", F.sum("_total").over(week(Window)).alias("_week"), F.min("_n").over(Window.partitionBy()).alias("_first"))
+    days = days.where("_week > 0 and _n >= _first + 7")
+    before = F.coalesce(F.sum("cnt").over(week(Window.partitionBy("term"))), F.lit(0))
+    known = counts.withColumn("_before", before).join(days, "_n")
+    known = known.withColumn("expected", F.col("_before") * F.col("_total") / F.col("_week"))
+    known = known.withColumn("rise", F.round((F.col("cnt") - F.col("expected")) / F.sqrt(F.col("expected") + 1), 9))
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("rise"), "term"))
+    ranked = known.where("rise > 0").withColumn("rank", rank).where(F.col("rank") <= k)
+    return ranked.select("day", "rank", "term", "cnt", "expected", "rise")
+
+
+def search_phrase_slips(spark: SparkSession, folder: str, factor: float = 10) -> DataFrame:
+    """Phrases that one edit turns into a phrase with ``factor`` times the views or more."""
+    inputs = Inputs(spark, folder)
+    views = for_listed_tenants(inputs.pageviews, listed_tenants(inputs.tenants))
+    return likely_slips(S.referer_phrases(views).groupBy("phrase").agg(F.count(F.lit(1)).alias("views")), factor)
+
+
+def likely_slips(phrases: DataFrame, factor: float = 10) -> DataFrame:
+    """``phrase, views, suggestion, suggestion_views`` from distinct ``phrase, views``.
+
+    An edit inserts, deletes or replaces a character, or swaps two neighbours;
+    it never touches a digit.  Phrases under four characters take no part.
+    Every edit is an equality of shortened or swapped phrases.  Of the phrases
+    that share a shortened form only the most viewed one is kept before the
+    join, so no pairs within such a group arise.  That one can't be a slip of
+    the others as long as ``factor`` is above 1, which it must be.
+    """
+    if factor <= 1:
+        raise ValueError("factor must be above 1")
+    phrases = phrases.where(F.char_length("phrase") >= 4)
+    at = phrases.select("phrase", "views", F.explode(F.sequence(F.lit(1), F.char_length("phrase"))).alias("at"))
+    here, following = F.substring("phrase", F.col("at"), F.lit(1)), F.substring("phrase", F.col("at") + 1, F.lit(1))
+    head = F.substring("phrase", F.lit(1), F.col("at") - 1)
+    tail = lambda skipped: F.substring("phrase", F.col("at") + skipped, F.char_length("phrase"))
+    free = lambda char: ~char.between("0", "9")
+    shorter = at.where(free(here)).select("phrase", "views", "at", F.concat(head, tail(1)).alias("form"))
+    swapped = at.where(free(here) & free(following) & (following != "")).select(
+        "phrase", "views", F.concat(head, following, here, tail(2)).alias("form")
+    )
+    best = lambda: _most_viewed(F.col("phrase"), F.col("views")).alias("best")
+    known = phrases.select(F.col("phrase").alias("form"), F.struct("phrase", "views").alias("best"))
+    inserted = shorter.groupBy("form").agg(best()).join(phrases.select("phrase", "views", F.col("phrase").alias("form")), "form")
+    replaced = shorter.join(shorter.groupBy("form", "at").agg(best()), ["form", "at"])
+    found = [inserted, replaced, shorter.join(known, "form"), swapped.join(known, "form")]
+    each = [f.select("phrase", "views", "best.*").toDF("phrase", "views", "other", "other_views") for f in found]
+    pairs = each[0].unionAll(each[1]).unionAll(each[2]).unionAll(each[3])
+    pairs = pairs.where((F.col("other") != F.col("phrase")) & (F.col("other_views") >= factor * F.col("views")))
+    chosen = pairs.groupBy("phrase", "views").agg(_most_viewed(F.col("other"), F.col("other_views")).alias("best"))
+    return chosen.select("phrase", "views", F.col("best.phrase").alias("suggestion"), F.col("best.views").alias("suggestion_views"))
+
+
+def _most_viewed(phrase: Column, views: Column) -> Column:
+    """The phrase with the most views, among equals the first in code-point order."""
+    return F.min_by(F.struct(phrase.alias("phrase"), views.alias("views")), F.struct(-views, phrase))
+
+
 def top_terms_per_tenant(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent whole terms of each listed tenant."""
     counts = _term_counts(Inputs(spark, folder))

@@ -21,6 +21,25 @@ TERM_DAILY_TREND = with_ctes(
     *_WHOLE, "SELECT term, day, sum(cnt)::BIGINT AS cnt, count(*) AS tenants FROM whole GROUP BY term, day"
 )
 
+RISING_SEARCH_TERMS = with_ctes(
+    *_WHOLE,
+    "daily AS (SELECT day, term, sum(cnt)::BIGINT AS cnt FROM whole GROUP BY ALL)",
+    "totals AS (SELECT day, sum(cnt)::BIGINT AS n FROM daily GROUP BY day)",
+    """weeks AS (
+  SELECT t.day, t.n, sum(b.n)::BIGINT AS b FROM totals t JOIN totals b ON b.day BETWEEN t.day - 7 AND t.day - 1
+  WHERE t.day >= (SELECT min(day) FROM totals) + 7 GROUP BY ALL)""",
+    """used AS (
+  SELECT d.day, d.term, d.cnt, coalesce(sum(p.cnt), 0)::BIGINT AS before
+  FROM daily d LEFT JOIN daily p ON p.term = d.term AND p.day BETWEEN d.day - 7 AND d.day - 1 GROUP BY ALL)""",
+    "scaled AS (SELECT day, term, cnt, before * n / b AS expected FROM used JOIN weeks USING (day))",
+    "risen AS (SELECT *, round((cnt - expected) / sqrt(expected + 1), 9) AS rise FROM scaled)",
+    """ranked AS (
+  SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY rise DESC, term COLLATE "binary") AS INTEGER) AS rank,
+         term, cnt, expected, rise
+  FROM risen WHERE rise > 0)""",
+    "SELECT * FROM ranked WHERE rank <= 20",
+)
+
 TOP_TERMS_PER_TENANT = with_ctes(
     *_WHOLE,
     "totals AS (SELECT app_id, term, sum(cnt)::BIGINT AS cnt FROM whole GROUP BY ALL)",

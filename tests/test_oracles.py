@@ -53,6 +53,7 @@ CASES = [
     ("material_page_scores", engagement.material_page_scores, engagement_sql.MATERIAL_PAGE_SCORES),
     ("search_referral_share", insights.search_referral_share, insights_sql.SEARCH_REFERRAL_SHARE),
     ("term_daily_trend", insights.term_daily_trend, insights_sql.TERM_DAILY_TREND),
+    ("rising_search_terms", insights.rising_search_terms, insights_sql.RISING_SEARCH_TERMS),
     ("top_terms_per_tenant", insights.top_terms_per_tenant, insights_sql.TOP_TERMS_PER_TENANT),
     ("new_terms_by_day", insights.new_terms_by_day, insights_sql.NEW_TERMS_BY_DAY),
     ("idle_tenants_by_day", insights.idle_tenants_by_day, insights_sql.IDLE_TENANTS_BY_DAY),
