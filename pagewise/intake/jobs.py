@@ -29,6 +29,7 @@ LINE_TABLES = {"traces": ("trace_lines", "file_name"), "text": ("daily_lines", "
 def load_raw_files(spark: SparkSession, raw: str, folder: str) -> None:
     """Write each kind of raw file to its table in ``folder``; every report runs on that folder.
 
+    The files themselves are listed in ``<kind>_files`` tables beside them.
     A rerun replaces the tables.  Failed catalog responses are logged with
     their status text, and kept in their table.
     """
@@ -40,7 +41,8 @@ def load_raw_files(spark: SparkSession, raw: str, folder: str) -> None:
     save(read_catalog_response(spark, join_path(raw, "catalog")), "catalog_snapshots")
     report_failed_catalog(read_table(spark, folder, "catalog_snapshots"))
     for kind, (name, key) in LINE_TABLES.items():
-        save(raw_lines(raw_files(spark, join_path(raw, kind))).withColumnRenamed("name", key), name)
+        save(raw_files(spark, join_path(raw, kind)), f"{kind}_files")
+        save(raw_lines(spark.read.parquet(table_path(folder, f"{kind}_files"))).withColumnRenamed("name", key), name)
 
 
 def profiles_from_score_lines(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def profiles_from_score_lines(lines: DataFrame, dictionary: DataFrame) -> DataFr
     return E.profiles_of_lines(scored, lexicon(dictionary), ["file_name"])
 
 
-def file_account(spark: SparkSession, raw: str, folder: str) -> DataFrame:
+def file_account(spark: SparkSession, folder: str) -> DataFrame:
     """``kind, name, records, rejected`` for every raw file, those without records included."""
     catalog = read_table(spark, folder, "catalog_snapshots")
     broken = F.filter("urls", lambda url: url.isNull() | url["router"].isNull() | url["page"].isNull())
@@ -68,7 +70,7 @@ def file_account(spark: SparkSession, raw: str, folder: str) -> DataFrame:
         days.select(F.lit("catalog"), F.date_format("fetched_on", "yyyy-MM-dd"), "records", "rejected"),
     ]
     for kind, counted in lines.items():
-        present = raw_files(spark, join_path(raw, kind)).select("name")
+        present = spark.read.parquet(table_path(folder, f"{kind}_files")).select("name")
         parts.append(present.join(counted, "name", "left").select(F.lit(kind), "name", "records", "rejected"))
     account = parts[0]
     for part in parts[1:]:
@@ -97,4 +99,4 @@ def run_raw_files_intake(spark: SparkSession, raw: str, dictionary: DataFrame, o
     files.write_lines(profile_text(profiles, ["file_name"]), join_path(out, "bytags"), "text", ["file_name"])
     counts = L.line_counts(L.with_file_day(read_table(spark, folder, "daily_lines")))
     files.write_count_files(counts, join_path(out, "counts"), ["path"], "line")
-    return file_account(spark, raw, folder)
+    return file_account(spark, folder)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 #: A task reads about so much; larger files are split.
 RANGE_BYTES = 128 << 20
 _CHUNK = 4 << 20
+_ROWS = 10_000
 
 
 def list_files(spark: SparkSession, root: str) -> list[tuple[str, int, int]]:
@@ -33,12 +34,40 @@ def list_files(spark: SparkSession, root: str) -> list[tuple[str, int, int]]:
     return sorted(found)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, as every task can open it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
+def file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system that ``uri`` names, and the path there."""
+    return fs.FileSystem.from_uri(uri if "://" in uri else uri.removeprefix("file:"))
+
+
 def raw_files(spark: SparkSession, root: str) -> DataFrame:
-    """``name, uri, bytes`` of every file below ``root``; the name is the path from there."""
-    base = spark._jvm.org.apache.hadoop.fs.Path(root)
-    base = base.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(base).toString().rstrip("/") + "/"
-    rows = [(uri.removeprefix(base), uri, size) for uri, size, _ in list_files(spark, root)]
-    return spark.createDataFrame(rows, "name string, uri string, bytes long")
+    """``name, uri, bytes`` of every file below ``root``; the name is the path from there.
+
+    A task lists the files, so that they don't pass through the driver.
+    """
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in (uri for batch in batches for uri in batch["root"].to_pylist()):
+            system, path = file_system(folder)
+            files = system.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=True))
+            for at in range(0, len(files), _ROWS):
+                some = [file for file in files[at : at + _ROWS] if file.is_file and not file.path.endswith(".crc")]
+                paths = [file.path for file in some]
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "name": pa.array([name.removeprefix(path).lstrip("/") for name in paths], pa.string()),
+                        "uri": pa.array([folder.removesuffix(path) + name for name in paths], pa.string()),
+                        "bytes": pa.array([file.size for file in some], pa.int64()),
+                    }
+                )
+
+    folders = spark.createDataFrame([(qualified(spark, root).rstrip("/"),)], "root string")
+    return folders.mapInArrow(found, "name string, uri string, bytes long")
 
 
 def raw_lines(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
@@ -52,17 +81,23 @@ def raw_lines(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     dealt = ranges.repartition(max(tasks, files.sparkSession.sparkContext.defaultParallelism))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                for lines in _lines_from(row["uri"], row["start"], row["start"] + range_bytes):
-                    yield pa.RecordBatch.from_pydict({"name": [row["name"]] * len(lines), "line": pa.array(lines, pa.binary())})
+        names, lines, size = [], [], 0
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            for some in _lines_from(row["uri"], row["start"], row["start"] + range_bytes):
+                names += [row["name"]] * len(some)
+                lines += some
+                size += sum(map(len, some))
+                if size >= _CHUNK or len(lines) >= _ROWS:  # small files share a batch
+                    yield pa.RecordBatch.from_pydict({"name": pa.array(names, pa.string()), "line": pa.array(lines, pa.binary())})
+                    names, lines, size = [], [], 0
+        yield pa.RecordBatch.from_pydict({"name": pa.array(names, pa.string()), "line": pa.array(lines, pa.binary())})
 
     return dealt.mapInArrow(read, "name string, line binary").select("name", F.col("line").cast("string").alias("line"))
 
 
 def _lines_from(uri: str, start: int, end: int) -> Iterator[list[bytes]]:
     """The lines that begin at ``start`` or later and before ``end``, some at a time."""
-    system, path = fs.FileSystem.from_uri(uri if "://" in uri else uri.removeprefix("file:"))
+    system, path = file_system(uri)
     with system.open_input_file(path) as file:
         at = max(start - 1, 0)  # the byte before tells whether a line begins here
         file.seek(at)

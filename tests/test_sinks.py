@@ -255,3 +255,20 @@ def test_search_phrase_extracts(spark, scratch):
     ):
         written = sorted(line for path in glob.glob(os.path.join(scratch, kind, "*", "*")) for line in group_lines(path))
         assert written == expected, kind
+
+
+def test_each_small_group_is_one_file_that_spark_reads_back(spark, scratch):
+    names = ["a/b=1", "50% {x}", "r-1-p-2024-03-01", "_hidden", "", None]  # made up for the test
+    rows = spark.createDataFrame([(name, f"line {i}") for name in names for i in range(3)], "g string, v string")
+    for _ in range(2):  # a rerun replaces the files
+        files.write_lines(rows, scratch, "v", ["g"])
+    written = [name for _, _, found in os.walk(scratch) for name in found if "SUCCESS" not in name]
+    assert len(written) == 5 and all(name.startswith("part-") for name in written)
+    back = spark.read.text(scratch).groupBy("g").count().collect()
+    assert {r["g"]: r["count"] for r in back} == {**{name: 3 for name in names[:4]}, None: 6}
+
+
+def test_count_files_keep_null_and_empty_groups_together(spark, scratch):
+    rows = [(a, b, "t", 1) for a in (None, "") for b in ("x", "y")]
+    files.write_count_files(spark.createDataFrame(rows, "a string, b string, term string, cnt long"), scratch, ["a", "b"], "term")
+    assert spark.read.text(scratch).count() == 4
