@@ -10,6 +10,7 @@ import regex
 
 import model
 from conftest import data_dir
+from pagewise.operators import segmentation as seg
 from pagewise.operators.discovery import word_candidates
 from pagewise.operators.lines import with_file_day
 from pagewise.plans import engagement, search, words
@@ -152,3 +153,14 @@ def test_segmentation_check(spark, inputs, lexicon):
     found = words.segmentation_check(spark, data_dir(SCALE)).collect()
     assert {r["word"]: [r["occurrences"], r["found"]] for r in found} == wanted
     assert all(r["known"] == (r["word"] in lexicon) for r in found) and len(found) == len(wanted)
+
+
+def test_words_of_a_run_are_found_by_their_first_two_characters(spark):
+    # made up for the test: words that share a beginning, overlap, or are one character
+    dictionary = spark.createDataFrame([("人民", 9), ("人民币", 5), ("民币", 2), ("币", 3), ("人民大会堂", 4)], "word string, freq long")
+    runs = ["人民币", "人民大会", "堂币", "水"]
+    phrases = spark.createDataFrame([(run,) for run in runs], "phrase string")
+    every = {r["phrase"]: r["tokens"] for r in seg.all_words_arrays(phrases, dictionary).collect()}
+    assert every == {"人民币": ["人民", "人民币", "民币"], "人民大会": ["人民", "大", "会"], "堂币": ["堂", "币"], "水": ["水"]}
+    best = {r["phrase"]: r["tokens"] for r in seg.best_path_arrays(phrases, dictionary).collect()}
+    assert best == {"人民币": ["人民币"], "人民大会": ["人民", "大", "会"], "堂币": ["堂", "币"], "水": ["水"]}
