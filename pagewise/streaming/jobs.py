@@ -35,6 +35,7 @@ from pagewise.operators.tenants import listed_tenants
 from pagewise.plans import search as SP
 from pagewise.plans.inputs import Inputs
 from pagewise.session import join_path
+from pagewise.sinks.backfill import fingerprint
 from pagewise.sources.tables import SCHEMAS, table_path
 
 DELTAS = "deltas"
@@ -206,7 +207,19 @@ def pageview_ingest(spark: SparkSession, folder: str, root: str) -> DataFrame:
 
 
 def differing_rows(landed: DataFrame, expected: DataFrame) -> DataFrame:
-    """Rows lost, repeated or changed by a landing: those of one side only."""
+    """Rows lost, repeated or changed by a landing: those of one side only.
+
+    Report days are compared by fingerprint first, so that only the rows of
+    days that differ are compared one by one.
+    """
+    day = F.col("report_day")
+    marks = [
+        {r["report_day"]: r["mark"] for r in rows.groupBy(day).agg(fingerprint(*expected.columns).alias("mark")).collect()}
+        for rows in (landed, expected)
+    ]
+    differ = [d for d in {**marks[0], **marks[1]} if marks[0].get(d) != marks[1].get(d)]
+    chosen = F.coalesce(day.isin([d for d in differ if d]), F.lit(None in differ))
+    landed, expected = landed.where(chosen), expected.where(chosen)
     lost = expected.exceptAll(landed).withColumn("change", F.lit("lost"))
     return lost.unionAll(landed.exceptAll(expected).withColumn("change", F.lit("added")))
 

@@ -104,3 +104,10 @@ def test_a_stopped_landing_goes_on(spark, scratch, log):
     assert SJ.differing_rows(unbroken.limit(3), unbroken).count() == unbroken.count() - 3
     undated = spark.read.parquet(os.path.join(root, "quarantine"))
     assert undated.count() == landed.where("report_day is null").count() > 0
+
+
+def test_differing_rows_on_days_and_without_a_day(spark):
+    expected = spark.sql("select * from values ('a', date'2024-03-01'), ('b', date'2024-03-02'), ('c', null) as t(_id, report_day)")
+    landed = expected.where("_id != 'c'").unionAll(expected.where("_id = 'b'"))
+    found = SJ.differing_rows(landed, expected).collect()
+    assert {(r["_id"], r["change"]) for r in found} == {("c", "lost"), ("b", "added")} and len(found) == 2
