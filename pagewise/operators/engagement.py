@@ -6,8 +6,9 @@ is malformed when any cell is not an optional ``-`` followed by ASCII digits
 within the 64-bit range (empty cells included).  Malformed lines never reach
 the scores; they are kept for the quarantine.
 
-Identical lines of a file are combined first (``n`` = copies), so repeated
-lines and a dominant material cost one row each before any shuffle of tags.
+Repeated lines (``n`` = copies) are combined before any shuffle of tags: whole
+lines where each is reported, and sums per phrase and position for profiles,
+which every task adds up before it sends them.
 """
 
 from __future__ import annotations

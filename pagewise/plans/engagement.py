@@ -20,7 +20,7 @@ MATERIAL_DAY = ["router", "page", "day"]
 def material_profiles(trace_lines: DataFrame, files: DataFrame, lexicon) -> DataFrame:
     """``router, page, day, tag, cnt, means`` of listed material files."""
     listed = E.listed_trace_lines(trace_lines, files)
-    scored = E.scored(E.weighted_lines(listed, MATERIAL_DAY))
+    scored = E.scored(listed.withColumn("n", F.lit(1)))
     return E.profiles_of_lines(scored, lexicon, MATERIAL_DAY)
 
 
@@ -103,7 +103,7 @@ def trace_tags(spark: SparkSession, folder: str) -> DataFrame:
 def tag_profiles_from_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per trace file (no catalog) and tag: ``cnt`` and ``means``."""
     inputs = Inputs(spark, folder)
-    scored = E.scored(E.weighted_lines(inputs.trace_lines, ["file_name"]))
+    scored = E.scored(inputs.trace_lines.withColumn("n", F.lit(1)))
     return E.profiles_of_lines(scored, inputs.lexicon, ["file_name"])
 
 
