@@ -21,6 +21,12 @@ from pagewise.session import stable
 
 _INTEGER = r"^-?[0-9]+\z"
 
+#: Neighbouring page positions whose score sums share a row, and a column for each.
+BLOCK = 8
+TOTALS = [f"total_{i}" for i in range(BLOCK)]
+#: The columns of position sums that add up.
+MEASURES = ["occ", "cells", *TOTALS]
+
 
 def _cells(line: Column) -> Column:
     fields = F.split(line, "\t", -1)
@@ -85,30 +91,44 @@ def tag_occurrences(scored_lines: DataFrame, lexicon, keep: list[str]) -> DataFr
     return joined.select(*keep, F.posexplode("tokens").alias("tag_pos", "tag"))
 
 
-def tag_position_sums(occurrences: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key, tag and position: occurrences reaching it and their score sum.
+def _position_sums(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``*keys, block, occ, cells`` and :data:`TOTALS` from rows of ``scores`` and their copies ``n``.
 
-    Rows with a null ``pos`` stand for occurrences without cells.  Sums from
-    separate batches of lines simply add up, which streams rely on.
+    A row stands for :data:`BLOCK` neighbouring positions, so that lines aren't
+    spread into a row per cell.  Each line counts in block 0, even without cells.
     """
-    cells = occurrences.select(*keys, "tag", "n", F.posexplode_outer("scores").alias("pos", "score"))
-    return cells.groupBy(*keys, "tag", "pos").agg(
-        F.sum("n").cast("bigint").alias("occ"), F.sum(F.col("score") * F.col("n")).cast("bigint").alias("total")
+    size, start = F.greatest(F.size("scores"), F.lit(0)), F.col("block") * BLOCK
+    last = F.greatest(F.floor((size - 1) / BLOCK).cast("int"), F.lit(0))
+    blocks = rows.select(*keys, "n", "scores", F.explode(F.sequence(F.lit(0), last)).alias("block"))
+    cells = F.least(size - start, F.lit(BLOCK)) * F.col("n")
+    totals = [F.sum(F.get("scores", start + i) * F.col("n")).cast("bigint").alias(name) for i, name in enumerate(TOTALS)]
+    return blocks.groupBy(*keys, "block").agg(
+        F.sum("n").cast("bigint").alias("occ"), F.sum(cells).cast("bigint").alias("cells"), *totals
     )
 
 
-def profiles_from_sums(by_pos: DataFrame, keys: list[str]) -> DataFrame:
+def tag_position_sums(occurrences: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, tag and block of positions: occurrences, cells and score sums.
+
+    A position that no occurrence reaches has a null sum.  Sums from separate
+    batches of lines simply add up, which streams rely on.
+    """
+    return _position_sums(occurrences, [*keys, "tag"])
+
+
+def profiles_from_sums(sums: DataFrame, keys: list[str]) -> DataFrame:
     """``cnt`` and ``means`` per key and tag from position sums.
 
-    Each occurrence has exactly one row at position 0 or null, which gives the
-    divisor; the per-tag arrays hold one small entry per page position.
+    Each occurrence is counted in block 0, which gives the divisor; the per-tag
+    arrays hold one small entry per block of positions.
     """
-    first_slot = F.col("pos").isNull() | (F.col("pos") == 0)
-    grouped = by_pos.groupBy(*keys, "tag").agg(
-        F.sum(F.when(first_slot, F.col("occ"))).cast("bigint").alias("cnt"),
-        F.array_sort(F.collect_list(F.when(F.col("pos").isNotNull(), F.struct("pos", "total")))).alias("sums"),
+    block = F.struct("block", F.array(*TOTALS).alias("totals"))
+    grouped = sums.groupBy(*keys, "tag").agg(
+        F.sum(F.when(F.col("block") == 0, F.col("occ"))).cast("bigint").alias("cnt"),
+        F.array_sort(F.collect_list(block)).alias("blocks"),
     )
-    means = F.transform(F.col("sums"), lambda x: x["total"].cast("double") / F.col("cnt"))
+    totals = F.filter(F.flatten(F.transform("blocks", lambda x: x["totals"])), lambda total: total.isNotNull())
+    means = F.transform(totals, lambda total: total.cast("double") / F.col("cnt"))
     return grouped.select(*keys, "tag", "cnt", means.alias("means"))
 
 
@@ -117,23 +137,19 @@ def tag_profiles(occurrences: DataFrame, keys: list[str]) -> DataFrame:
 
     ``means[p]`` divides the sum of scores at ``p`` by all occurrences, so a
     shorter vector counts in the divisor; the length is the longest vector.
-    Aggregates by position first (map-side combined), then assembles the
-    short per-tag arrays, so no tag's vectors are ever held in one list.
+    Aggregates by blocks of positions first (map-side combined), then assembles
+    the short per-tag arrays, so no tag's vectors are ever held in one list.
     """
     return profiles_from_sums(tag_position_sums(occurrences, keys), keys)
 
 
 def sword_position_sums(scored_lines: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key, phrase and position: lines reaching it (``occ``) and their score sum.
+    """Per key, phrase and block of positions: lines (``occ``), cells and score sums.
 
     Lines are combined per phrase before any tag is attached, so a phrase
-    shared by a large share of lines becomes one row per key and position.
-    A null ``pos`` stands for lines without cells.
+    shared by a large share of lines becomes one row per key and block.
     """
-    cells = scored_lines.select(*keys, "sword", "n", F.posexplode_outer("scores").alias("pos", "score"))
-    return cells.groupBy(*keys, "sword", "pos").agg(
-        F.sum("n").cast("bigint").alias("occ"), F.sum(F.col("score") * F.col("n")).cast("bigint").alias("total")
-    )
+    return _position_sums(scored_lines, [*keys, "sword"])
 
 
 def tag_sums_from_phrases(phrase_sums: DataFrame, lexicon, keys: list[str]) -> DataFrame:
@@ -146,10 +162,8 @@ def tag_sums_from_phrases(phrase_sums: DataFrame, lexicon, keys: list[str]) -> D
     phrase_sums = stable(phrase_sums)  # used twice: for the phrases to cut, and for their sums
     tags = seg.best_path_arrays(phrase_sums.select(F.col("sword").alias("phrase")), lexicon)
     joined = phrase_sums.join(tags, phrase_sums["sword"] == tags["phrase"])
-    exploded = joined.select(*keys, "pos", "occ", "total", F.explode("tokens").alias("tag"))
-    return exploded.groupBy(*keys, "tag", "pos").agg(
-        F.sum("occ").cast("bigint").alias("occ"), F.sum("total").cast("bigint").alias("total")
-    )
+    exploded = joined.select(*keys, "block", *MEASURES, F.explode("tokens").alias("tag"))
+    return exploded.groupBy(*keys, "tag", "block").agg(*[F.sum(m).cast("bigint").alias(m) for m in MEASURES])
 
 
 def profiles_of_lines(scored_lines: DataFrame, lexicon, keys: list[str]) -> DataFrame:

@@ -204,16 +204,15 @@ def material_page_scores(spark: SparkSession, folder: str) -> DataFrame:
 def tag_score_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per tag and day over all listed materials: occurrences, materials, mean score.
 
-    Built from the tag position sums: occurrences are the rows at the first
-    position (or without cells), cells and score sums the rows with a position.
+    Built from the tag position sums: occurrences are those of the first block
+    of positions, cells and score sums those of all blocks.
     """
     sums = listed_tag_sums(Inputs(spark, folder))
-    first_slot = F.col("pos").isNull() | (F.col("pos") == 0)
-    has_cell = F.col("pos").isNotNull()
+    score_sum = sum((F.coalesce(F.col(name), F.lit(0)) for name in E.TOTALS), F.lit(0))
     per_material = sums.groupBy("tag", "day", "router", "page").agg(
-        F.sum(F.when(first_slot, F.col("occ"))).alias("occ"),
-        F.sum(F.when(has_cell, F.col("occ"))).alias("cells"),
-        F.sum(F.when(has_cell, F.col("total"))).alias("score_sum"),
+        F.sum(F.when(F.col("block") == 0, F.col("occ"))).alias("occ"),
+        F.sum("cells").alias("cells"),
+        F.sum(score_sum).alias("score_sum"),
     )
     per_day = per_material.groupBy("tag", "day").agg(
         F.sum("occ").cast("bigint").alias("occurrences"),

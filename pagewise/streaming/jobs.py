@@ -255,7 +255,7 @@ def engagement(spark: SparkSession, folder: str, root: str) -> DataFrame:
         scored = E.scored(E.weighted_lines(listed, keys))
         sums = E.tag_sums_from_phrases(E.sword_position_sums(scored, keys), lexicon, keys)
         sums.write.mode("overwrite").parquet(join_path(root, DELTAS, f"batch_id={batch_id}"))
-        compact(spark, root, [*keys, "tag", "pos"], ["occ", "total"], COMPACT_EVERY)
+        compact(spark, root, [*keys, "tag", "block"], E.MEASURES, COMPACT_EVERY)
 
     query = (
         stream_table(spark, folder, "trace_lines")
@@ -266,7 +266,7 @@ def engagement(spark: SparkSession, folder: str, root: str) -> DataFrame:
         .start()
     )
     _await(query)
-    sums = current_totals(spark, root, [*keys, "tag", "pos"], ["occ", "total"], COMPACT_EVERY)
+    sums = current_totals(spark, root, [*keys, "tag", "block"], E.MEASURES, COMPACT_EVERY)
     return E.profiles_from_sums(sums, keys).select("router", "page", "day", "tag", "cnt", "means")
 
 

@@ -215,3 +215,14 @@ def test_search_engagement_join_relates_checked_parts(spark):
         for r in insights.search_engagement_join(spark, folder).collect()
     }
     assert got == expected and got
+
+
+def test_long_traces_share_rows_of_sums(spark):
+    lines = [("m", "book\t" + "\t".join(["5000"] * 19)), ("m", "book\t500"), ("m", "book")]
+    scored = EP.E.scored(EP.E.weighted_lines(spark.createDataFrame(lines, "file_name string, line string"), ["file_name"]))
+    sums = EP.E.sword_position_sums(scored, ["file_name"])
+    assert sums.count() == 3, "a row per cell makes profiles of long traces slow"
+    by_tag = sums.withColumnRenamed("sword", "tag")
+    (row,) = EP.E.profiles_from_sums(by_tag, ["file_name"]).collect()
+    assert row["cnt"] == sum(r["occ"] for r in sums.where("block = 0").collect())
+    assert len(row["means"]) == 19 and row["means"][1:] == [2 / row["cnt"]] * 18
