@@ -97,8 +97,12 @@ def _with_shared(days: dict[_dt.date, str], *tables: DataFrame) -> dict[_dt.date
     return {day: " ".join([source, *shared]) for day, source in days.items()}
 
 
-def search_counts_for_days(inputs: Inputs, days: list[_dt.date], exact: bool = False) -> DataFrame:
-    """Report rows of the given days; the scan is bounded by their time span."""
+def save_phrases_for_days(inputs: Inputs, days: list[_dt.date], exact: bool = False) -> DataFrame:
+    """Phrases of the given days with their views and segments, saved in a folder per day.
+
+    The log is scanned once, bounded by the days' time span, and each phrase is
+    segmented once, however many batches of days read the result.
+    """
     tenants = listed_tenants(inputs.tenants)
     views = inputs.pageviews
     if days:
@@ -106,7 +110,29 @@ def search_counts_for_days(inputs: Inputs, days: list[_dt.date], exact: bool = F
         _, end = report_window(max(days))
         views = S.in_time_range(views, start, end)
     phrases = SP.listed_day_phrases(views, tenants, exact).where(F.col("day").isin(list(days)))
-    return SP.search_term_counts(phrases, inputs.lexicon, save=True)
+    found = SP.with_segments(stable(SP.phrase_weights(phrases)), inputs.lexicon)
+    folder = fresh_folder(inputs.spark, "phrases")
+    found.hint("rebalance", "day").write.partitionBy("day").parquet(folder)
+    return files.read_days(inputs.spark, folder, schema=found.schema)
+
+
+def search_counts_for_days(phrases: DataFrame, days: list[_dt.date]) -> DataFrame:
+    """Report rows of the given days, from the phrases that :func:`save_phrases_for_days` has saved."""
+    return SP.term_counts_of_segmented(phrases.where(F.col("day").isin(list(days))))
+
+
+def _backfill_search_terms(
+    inputs: Inputs, root: str, days: dict[_dt.date, str], days_per_batch: int, resume: bool = True, exact: bool = False
+) -> DataFrame:
+    saved = []
+
+    def compute(batch: list[_dt.date]) -> DataFrame:
+        return search_counts_for_days(saved[0], batch)
+
+    def prepare(pending: list[_dt.date]) -> None:
+        saved.append(save_phrases_for_days(inputs, pending, exact))
+
+    return run_backfill(inputs.spark, root, days, compute, days_per_batch, resume, prepare=prepare)
 
 
 def run_search_term_backfill(
@@ -126,9 +152,7 @@ def run_search_term_backfill(
     listed_tenants(inputs.tenants)
     root = _out(spark, out, "search-backfill")
     days = _with_shared(report_days(spark, folder, root), inputs.tenants, inputs.dictionary)
-    table = run_backfill(
-        spark, root, days, lambda batch: search_counts_for_days(inputs, batch, exact), days_per_batch, resume
-    )
+    table = _backfill_search_terms(inputs, root, days, days_per_batch, resume, exact)
     return table.select(*REPORT_COLUMNS)
 
 
@@ -150,7 +174,7 @@ def run_search_term_refresh(spark: SparkSession, folder: str, out: str, days_per
     old = None
     if done:
         old = stable(files.read_days(spark, out).where(F.col("day").isin(changed)).select(*keys, F.col("cnt").alias("old_cnt")))
-    table = run_backfill(spark, out, days, lambda batch: search_counts_for_days(inputs, batch), days_per_batch)
+    table = _backfill_search_terms(inputs, out, days, days_per_batch)
     if changed:
         log.info("search terms computed again for %s", ", ".join(map(str, changed)))
         refreshed = spark.createDataFrame([(day,) for day in changed], "day date").withColumn("at", F.current_timestamp())

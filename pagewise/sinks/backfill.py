@@ -68,6 +68,7 @@ def run_backfill(
     days_per_batch: int = 7,
     resume: bool = True,
     stop_after_batches: int | None = None,
+    prepare: Callable[[list[_dt.date]], None] | None = None,
 ) -> DataFrame:
     """Compute ``compute(batch_days)`` for every pending day and return the table.
 
@@ -76,11 +77,15 @@ def run_backfill(
     ``resume`` (the default) days recorded with the same fingerprint are
     skipped, and recorded days that have no input any more are emptied;
     without it every day is recomputed and replaced.  ``stop_after_batches`` stops early, as a
-    crash would, so restarts can be exercised.
+    crash would, so restarts can be exercised.  ``prepare`` is called once,
+    with all pending days, before the first ``compute``, so that work which
+    batches share needn't be done for each.
     """
     done = completed_days(spark, root) if resume else {}
     pending = pending_days(days, done)
     batches = [pending[i : i + days_per_batch] for i in range(0, len(pending), days_per_batch)]
+    if prepare and (batches or not done):
+        prepare(pending)
     for number, batch in enumerate(batches):
         if stop_after_batches is not None and number >= stop_after_batches:
             break

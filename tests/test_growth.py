@@ -65,6 +65,7 @@ def test_refresh_counts_late_views_and_leaves_other_days(spark, scratch, log, mo
         raise AssertionError("the log was read again")
 
     monkeypatch.setattr(jobs, "search_counts_for_days", no_reading)
+    monkeypatch.setattr(jobs, "save_phrases_for_days", no_reading)
     monkeypatch.setattr(growth, "percent_decode_utf8", no_reading)  # used only where files are read
     state = day_files(out)
     again = jobs.run_search_term_refresh(spark, folder, out).collect()

@@ -106,6 +106,13 @@ def test_backfills_follow_a_growing_log(spark, scratch):
         assert sorted(map(str, found.collect())) == expected
 
 
+def test_search_backfill_scans_the_log_once_for_all_batches(spark, scratch, monkeypatch):
+    scans, phrases = [], jobs.SP.listed_day_phrases
+    monkeypatch.setattr(jobs.SP, "listed_day_phrases", lambda *given: scans.append(1) or phrases(*given))
+    found = jobs.run_search_term_backfill(spark, data_dir(SCALE), scratch, days_per_batch=20)
+    assert found.select("day").distinct().count() > 20 and len(scans) == 1
+
+
 def test_backfill_skips_days_with_the_same_input(spark, scratch):
     computed, first, second = [], dt.date(2024, 1, 1), dt.date(2024, 1, 2)
 
