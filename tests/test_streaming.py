@@ -78,3 +78,9 @@ def test_many_files_make_few_batches(spark, scratch):
     expected = agents.agent_token_counts(spark, source).select(*found.columns)
     assert same(found, expected)
     assert len([d for d in os.listdir(os.path.join(root, SJ.DELTAS)) if d.startswith("batch_id=")]) == 1
+
+
+def test_engagement_stream_keeps_a_row_per_block_of_pages(spark, scratch):
+    profiles = SJ.engagement(spark, data_dir("sf0.001"), scratch)
+    blocks = profiles.selectExpr("sum(greatest(ceil(size(means) / 8), 1)) AS n").first()["n"]
+    assert spark.read.parquet(os.path.join(scratch, SJ.DELTAS)).count() == blocks
