@@ -113,6 +113,13 @@ def test_search_backfill_scans_the_log_once_for_all_batches(spark, scratch, monk
     assert found.select("day").distinct().count() > 20 and len(scans) == 1
 
 
+def test_count_file_text_segments_phrases_once(spark, monkeypatch):
+    calls, segmented = [], jobs.SP.with_segments
+    monkeypatch.setattr(jobs.SP, "with_segments", lambda *given: calls.append(1) or segmented(*given))
+    text = jobs.run_count_file_text(spark, data_dir(SCALE))
+    assert text.select("day").distinct().count() > 7 and len(calls) == 1
+
+
 def test_backfill_skips_days_with_the_same_input(spark, scratch):
     computed, first, second = [], dt.date(2024, 1, 1), dt.date(2024, 1, 2)
 
