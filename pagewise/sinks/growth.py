@@ -42,9 +42,14 @@ def day_fingerprints(
     paths = [row["uri"] for row in new.select("uri").collect()]
     if paths:
         rows = read([path] if len(paths) == len(listed) else paths)
-        file = percent_decode_utf8(_plain(F.col("_metadata.file_path")))
-        total = F.sum(F.xxhash64(*columns).cast("decimal(38,0)")).alias("total")
-        counted = rows.groupBy(file.alias("file"), day.alias("day")).agg(F.count("*").alias("n"), total)
+        # sums of half hashes fit in a long
+        mark, path = F.xxhash64(*columns), F.col("_metadata.file_path").alias("path")
+        halves = F.sum(F.shiftright(mark, 32)).alias("high"), F.sum(mark.bitwiseAND(F.lit(0xFFFFFFFF))).alias("low")
+        sums = rows.groupBy(path, day.alias("day")).agg(F.count("*").alias("n"), *halves)
+        # explode has Spark decode a path once per file and day; as a join key it would be tested for null in each row
+        file = F.explode(F.array(percent_decode_utf8(_plain(F.col("path"))))).alias("file")
+        total = F.expr("cast(cast(high as decimal(20, 0)) * 4294967296 + low as decimal(38, 0))").alias("total")
+        counted = sums.select(file, "day", "n", total)
         new.join(counted, "file", "left").select(*_FILE, "day", "n", "total").write.mode("append").parquet(seen)
         known = spark.read.schema(_SEEN).parquet(seen)
     days = known.join(present, _FILE, "left_semi").where("day is not null").groupBy("day")

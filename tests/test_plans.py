@@ -50,3 +50,9 @@ def test_daily_report_prunes_by_time(spark):
 def test_trace_files_join_catalog_by_broadcast(spark):
     text = plan_text(engagement.material_page_scores(spark, data_dir(SCALE)))
     assert "BroadcastHashJoin" in text
+
+
+def test_phrases_are_decoded_once(spark):
+    df = search.phrase_term_counts(spark, data_dir(SCALE))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("unhex(") == 1
