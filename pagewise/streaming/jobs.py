@@ -123,12 +123,18 @@ def rollup(deltas: DataFrame, keys: list[str], measures: list[str]) -> DataFrame
 
 
 def read_current(
-    spark: SparkSession, root: str, keys: list[str], measures: list[str], through: int | None = None
+    spark: SparkSession,
+    root: str,
+    keys: list[str],
+    measures: list[str],
+    through: int | None = None,
+    by: list[str] | None = None,
 ) -> DataFrame:
     """Current totals: the latest compacted snapshot plus the deltas after it.
 
     ``through`` stops at that batch, so a compaction never folds in a batch
-    that a running stream is still writing.
+    that a running stream is still writing.  ``by`` names those of the keys by
+    which the caller groups the totals; one shuffle then serves both groupings.
     """
     snapshots = _committed(spark, join_path(root, SNAPSHOTS), "upto")
     upto = snapshots[-1] if snapshots else -1
@@ -138,6 +144,8 @@ def read_current(
     parts = deltas.drop("batch_id")
     if snapshots:
         parts = spark.read.parquet(join_path(root, SNAPSHOTS, f"upto={upto}")).unionByName(parts)
+    if by:
+        parts = parts.repartition(*by)
     return rollup(parts, keys, measures)
 
 
@@ -160,9 +168,11 @@ def compact(spark: SparkSession, root: str, keys: list[str], measures: list[str]
     current.write.mode("overwrite").parquet(join_path(root, SNAPSHOTS, f"upto={last}"))
 
 
-def current_totals(spark: SparkSession, root: str, keys: list[str], measures: list[str], every: int) -> DataFrame:
+def current_totals(
+    spark: SparkSession, root: str, keys: list[str], measures: list[str], every: int, by: list[str] | None = None
+) -> DataFrame:
     compact(spark, root, keys, measures, every)
-    return read_current(spark, root, keys, measures)
+    return read_current(spark, root, keys, measures, by=by)
 
 
 # --------------------------------------------------------------- queries
@@ -266,7 +276,7 @@ def engagement(spark: SparkSession, folder: str, root: str) -> DataFrame:
         .start()
     )
     _await(query)
-    sums = current_totals(spark, root, [*keys, "tag", "block"], E.MEASURES, COMPACT_EVERY)
+    sums = current_totals(spark, root, [*keys, "tag", "block"], E.MEASURES, COMPACT_EVERY, by=[*keys, "tag"])
     return E.profiles_from_sums(sums, keys).select("router", "page", "day", "tag", "cnt", "means")
 
 

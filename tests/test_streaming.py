@@ -84,3 +84,8 @@ def test_engagement_stream_keeps_a_row_per_block_of_pages(spark, scratch):
     profiles = SJ.engagement(spark, data_dir("sf0.001"), scratch)
     blocks = profiles.selectExpr("sum(greatest(ceil(size(means) / 8), 1)) AS n").first()["n"]
     assert spark.read.parquet(os.path.join(scratch, SJ.DELTAS)).count() == blocks
+
+
+def test_engagement_totals_are_shuffled_once(spark, scratch):
+    profiles = SJ.engagement(spark, data_dir("sf0.001"), scratch)
+    assert profiles._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
