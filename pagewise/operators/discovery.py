dictionary_candidates: the strings that begin at a character are shuffled together

Symptom: On 500,000 crawled lines dictionary_candidates wrote 454 MB of shuffle data and read 518 MB, for 28 MB of Parquet input.
Evidence: Each position of the text sent up to four strings with their neighbours, and all of these were shuffled again to count the strings (twice) and to find what stands beside them.
Fix: A position sends one text to the task of its first three characters, where longer strings are counted and rare ones dropped in place; only pairs of characters are shuffled once more. A string found in a large share of distinct runs still has its texts in one task (on a small input with uneven words 6,993 of 241,983 rows).
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1380 -> 869 s, shuffle 3.99 -> 1.07 GB, spill 0.00 -> 0.31 GB, read 0.24 -> 0.24 GB, longest task 38 -> 33 s, peak JVM execution memory of a task 857 -> 1616 MB; at 6 GB of input CPU 5327 -> 3624 s, shuffle 20.70 -> 6.04 GB, spill 6.36 -> 3.19 GB, read 1.47 -> 1.47 GB, longest task 203 -> 41 s, peak JVM execution memory of a task 1988 -> 1757 MB; with hot keys, at 1 GB of input CPU 1069 -> 770 s, shuffle 3.68 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 853 -> 1381 MB.

@@ -6,9 +6,10 @@ the word stands next to many different characters (freedom).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagewise.functions.text import HAN_RUN
 from pagewise.session import stable
 
 #: Stands for a line's start and end; no line holds it.
@@ -16,29 +17,42 @@ EDGE = "\n"
 
 
 def han_contexts(lines: DataFrame, longest: int = 4) -> DataFrame:
-    """``term, before, after, n``: all strings of up to ``longest`` Han characters of the column ``line``.
+    """``head, term, before, after, n``: all strings of up to ``longest`` Han characters of the column ``line``.
 
     ``before`` and ``after`` are the characters around them, ``n`` counts their
     occurrences.  Each distinct run of Han characters is cut once.
+
+    All strings that begin at a character travel as one text, to the task of its
+    ``head``: the first three characters.  So the contexts of a string of three
+    characters or more are in one partition, and a grouping by ``head`` and more
+    needs no shuffle.  A shorter string has a head for each text that follows it;
+    pairs of characters are too uneven to send all texts of one to one task.
     """
     padded = F.concat(F.lit(EDGE), F.col("line"), F.lit(EDGE))
     run = F.regexp_extract_all(padded, F.lit(r"\P{IsHan}\p{IsHan}+"), F.lit(0))
     after = F.regexp_extract_all(padded, F.lit(r"\p{IsHan}+(\P{IsHan})"), F.lit(1))
     runs = lines.select(F.explode(F.zip_with(run, after, lambda left, right: F.concat(left, right))).alias("run")).groupBy("run").agg(F.count("*").alias("n"))
-    end = F.length("run")
+    starts = runs.select("run", "n", F.explode(F.sequence(F.lit(2), F.length("run") - 1)).alias("at"))
+    texts = starts.select(F.substring("run", F.col("at") - 1, F.lit(longest + 2)).alias("text"), "n")
+    head = F.substring("text", 2, 3)
+    texts = texts.repartition(head).withColumn("head", head)
+    strings = F.transform(
+        F.sequence(F.lit(1), F.length("text") - 2),
+        lambda size: F.struct(
+            F.substring("text", F.lit(2), size).alias("term"),
+            F.substring("text", 1, 1).alias("before"),
+            F.substring("text", size + 2, F.lit(1)).alias("after"),
+        ),
+    )
+    return texts.select("head", "n", F.inline(strings))
 
-    def strings_at(start):
-        return F.transform(
-            F.sequence(F.lit(1), F.least(F.lit(longest), end - start)),
-            lambda size: F.struct(
-                F.substring("run", start, size).alias("term"),
-                F.substring("run", start - 1, F.lit(1)).alias("before"),
-                F.substring("run", start + size, F.lit(1)).alias("after"),
-            ),
-        )
 
-    strings = runs.select("n", F.inline(F.flatten(F.transform(F.sequence(F.lit(2), end - 1), strings_at))))
-    return strings.groupBy("term", "before", "after").agg(F.sum("n").alias("n"))
+def _freedom(beside: DataFrame, *keys: str) -> DataFrame:
+    """``term, cnt, freedom`` from the characters ``next`` to each term, ``n`` times on a ``side``."""
+    share = F.sum("n") / F.col("cnt")
+    shares = beside.groupBy(*keys, "cnt", "side", "next").agg(share.alias("p"))
+    entropies = [F.abs(F.sum(F.when(F.col("side") == side, F.col("p") * F.ln("p")))) for side in ("before", "after")]
+    return shares.groupBy(*keys, "cnt").agg(F.least(*entropies).alias("freedom")).select("term", "cnt", "freedom")
 
 
 def word_candidates(lines: DataFrame, known: DataFrame, least_count: int = 5, longest: int = 4) -> DataFrame:
@@ -49,25 +63,38 @@ def word_candidates(lines: DataFrame, known: DataFrame, least_count: int = 5, lo
     a and b times.  Freedom is the entropy of the characters before it or of
     those after it, whichever is less.
     """
-    contexts = stable(han_contexts(lines, longest))
-    terms = contexts.groupBy("term").agg(F.sum("n").alias("cnt")).where(F.col("cnt") >= least_count)
-    han = contexts.where(F.length("term") == 1).agg(F.sum("n")).first()[0] or 0
-    new = stable(terms.where(F.length("term") > 1).join(known.select(F.col("word").alias("term")), "term", "left_anti"))
+    contexts, frequent = han_contexts(lines, longest), F.col("cnt") >= least_count
+    side = lambda term, side, char: F.struct(term.alias("term"), F.lit(side).alias("side"), char.alias("next"))
+    term, before, after = F.col("term"), F.col("before"), F.col("after")
+
+    long = contexts.where(F.length("term") > 2).withColumn("cnt", F.sum("n").over(Window.partitionBy("head", "term")))
+    sides = F.array(side(term, "before", before), side(term, "after", after))
+    long = long.where(frequent).select("head", "cnt", "n", F.inline(sides))
 
+    # three characters in a row tell what follows the first two and what precedes the last two
+    last_two = F.concat(F.substring("term", 2, 1), "after")
+    sides = F.array(
+        side(term, "after", after),
+        F.when(after.rlike(HAN_RUN), side(last_two, "before", F.substring("term", 1, 1))),
+        F.when(~before.rlike(HAN_RUN), side(term, "before", before)),
+    )
+    pairs = contexts.where(F.length("term") == 2).select("head", "n", F.inline(F.array_compact(sides)))
+    pairs = pairs.groupBy("head", "term", "side", "next").agg(F.sum("n").alias("n"))
+    followed = F.sum(F.when(F.col("side") == "after", F.col("n")))
+    pairs = pairs.select("term", "side", "next", "n", followed.over(Window.partitionBy("term")).alias("cnt")).where(frequent)
+
+    single = contexts.where(F.length("term") == 1).groupBy("term").agg(F.sum("n").alias("cnt"))
+    longer = _freedom(long, "head", "term").unionByName(_freedom(pairs, "term"))
+    found = stable(longer.unionByName(single, allowMissingColumns=True))
+    han = found.where(F.length("term") == 1).agg(F.sum("cnt")).first()[0] or 0
+    terms = found.where(frequent).select("term", "cnt")
+    new = found.where(F.length("term") > 1).join(known.select(F.col("word").alias("term")), "term", "left_anti")
     at = F.explode(F.sequence(F.lit(1), F.length("term") - 1)).alias("at")
-    cuts = new.select("term", "cnt", at).withColumns(
+    cuts = new.select("term", "cnt", "freedom", at).withColumns(
         {"left": F.substring("term", F.lit(1), F.col("at")), "right": F.substring("term", F.col("at") + 1, F.length("term"))}
     )
     # a part occurs at least as often as the whole, so it is among the terms
     cuts = cuts.join(terms.select(F.col("term").alias("left"), F.col("cnt").alias("a")), "left")
     cuts = cuts.join(terms.select(F.col("term").alias("right"), F.col("cnt").alias("b")), "right")
     together = F.col("cnt").cast("double") * F.lit(han) / (F.col("a").cast("double") * F.col("b"))
-    cohesion = cuts.groupBy("term").agg(F.min(together).alias("cohesion"))
-
-    sides = F.array(*[F.struct(F.lit(side).alias("side"), F.col(side).alias("next")) for side in ("before", "after")])
-    beside = contexts.join(new, "term").select("term", "cnt", "n", F.inline(sides))
-    share = F.sum("n") / F.col("cnt")
-    entropy = beside.groupBy("term", "cnt", "side", "next").agg(share.alias("p")).groupBy("term", "side")
-    entropy = entropy.agg(F.abs(F.sum(F.col("p") * F.ln("p"))).alias("entropy"))
-    freedom = entropy.groupBy("term").agg(F.min("entropy").alias("freedom"))
-    return new.join(cohesion, "term").join(freedom, "term").select("term", "cnt", "cohesion", "freedom")
+    return cuts.groupBy("term", "cnt").agg(F.min(together).alias("cohesion"), F.first("freedom").alias("freedom"))

@@ -11,7 +11,7 @@ import regex
 import model
 from conftest import data_dir
 from pagewise.operators import segmentation as seg
-from pagewise.operators.discovery import word_candidates
+from pagewise.operators.discovery import han_contexts, word_candidates
 from pagewise.operators.lines import with_file_day
 from pagewise.plans import engagement, search, words
 from pagewise.plans.inputs import Inputs
@@ -83,6 +83,24 @@ def test_candidates_at_edges_and_beside_single_characters(spark):
     assert word_candidates(table.limit(0), known).count() == 0
 
 
+def test_candidates_of_repeated_and_missing_lines(spark):
+    lines = ["好人好", "好人好", "大好人", None, "", "大好人大", None, "大好人"]
+    table = spark.createDataFrame([(line,) for line in lines], "line string")
+    known = spark.createDataFrame([(None,), ("大好",), ("大好",)], "word string")
+    found = {r["term"]: (r["cnt"], r["cohesion"]) for r in word_candidates(table, known, least_count=2).collect()}
+    part = pytest.approx(2 * 16 / (5 * 7))
+    assert found == {"好人": (5, pytest.approx(5 * 16 / (7 * 5))), "大好人": (3, pytest.approx(2.4)), "好人好": (2, part), "人好": (2, part)}
+
+
+def test_contexts_of_a_string_share_a_partition(spark):
+    """The strings that begin at a character are shuffled together, once, and then counted in place."""
+    table = spark.createDataFrame([("大好人a大好人",)], "line string")
+    counts = han_contexts(table).groupBy("head", "term").count()
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("HashAggregate") < plan.index("Generate") < plan.index("Exchange"), plan
+    assert {(r["term"], r["count"]) for r in counts.where("length(term) > 2").collect()} == {("大好人", 2)}
+
+
 def test_related_search_words(spark, searched):
     single = Counter(word for view in searched for word in view)
     pairs = Counter((a, b) for view in searched for a in view for b in view if a != b)
