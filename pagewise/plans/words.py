tenant_lookalikes: a tenant's sums with 16 others share a row

Symptom: On 1,500,000 views of 1,800 tenants tenant_lookalikes wrote 848 MB of shuffle data and read 876 MB, for 50 MB of Parquet input.
Evidence: Most tenants share some word, so each task sent a sum for nearly every pair of tenants, with both of their ids as text: 17.7 million rows and 626 MB in one stage.
Fix: Tenants get numbers in the order of their ids, and one row holds a tenant's sums with up to 16 neighbouring numbers. The ids come back when the ranks are known. Where partitions are not coalesced and hold one tenant each, rows hold only one sum.
Effect: at 1 GB of input CPU 1572 -> 489 s, shuffle 1.88 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 104 -> 10 s, peak JVM execution memory of a task 369 -> 203 MB; at 6 GB of input CPU 6336 -> 1328 s, shuffle 6.35 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 2.56 -> 2.56 GB, longest task 272 -> 27 s, peak JVM execution memory of a task 470 -> 440 MB; with hot keys, at 1 GB of input CPU 1645 -> 499 s, shuffle 1.80 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 122 -> 9 s, peak JVM execution memory of a task 352 -> 195 MB.

@@ -20,6 +20,9 @@ from pagewise.session import stable
 #: A word, unlike a punctuation mark, holds a letter or digit.
 WORDLIKE = r"[\p{L}\p{N}]"
 
+#: Neighbouring tenants whose sums with another tenant share a row.
+BLOCK = 16
+
 
 def dictionary_candidates(spark: SparkSession, folder: str, least_count: int = 5) -> DataFrame:
     """Strings of the crawled texts that behave like words but are missing from the dictionary."""
@@ -59,28 +62,50 @@ def related_search_words(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.select(F.inline(both), "views", lift.alias("lift"))
 
 
+def _common_counts(profiles: DataFrame) -> DataFrame:
+    """``a, b, common``: the sum of ``cnt`` times ``cnt`` over the terms that the tenants ``a < b`` share.
+
+    ``profiles`` has ``number, term, cnt``.  Most tenants share some word, so each
+    task has sums for nearly all pairs; therefore a row holds a tenant's sums
+    with :data:`BLOCK` others that have neighbouring numbers.
+    """
+    profiles = profiles.repartition("term")
+    number, columns = F.col("number"), range(BLOCK)
+    counts = [F.sum(F.when(number % BLOCK == i, F.col("cnt"))).alias(f"cnt_{i}") for i in columns]
+    others = profiles.groupBy("term", F.floor(number / BLOCK).alias("block")).agg(*counts)
+    met = profiles.join(others, "term").where(number < (F.col("block") + 1) * BLOCK)
+    sums = met.groupBy("number", "block").agg(*[F.sum(F.col("cnt") * F.col(f"cnt_{i}")).alias(f"common_{i}") for i in columns])
+    each = F.posexplode(F.array(*[f"common_{i}" for i in columns])).alias("i", "common")
+    pairs = sums.select(number.alias("a"), "block", each).where(F.col("common").isNotNull())
+    return pairs.select("a", (F.col("block") * BLOCK + F.col("i")).alias("b"), "common").where("a < b")
+
+
 def tenant_lookalikes(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """For each listed tenant, the ``k`` others whose visitors search for the most similar words.
 
     Similarity is the cosine of the tenants' counts by word.  Only tenants that
-    share a word meet, and products are summed before they leave a task.
+    share a word meet, and products are summed before they leave a task.  Until
+    the ranks are known, a number stands for each tenant.
     """
     inputs = Inputs(spark, folder)
     weights = phrase_weights(listed_day_phrases(inputs.pageviews, listed_tenants(inputs.tenants)), ["app_id"])
     profiles = stable(segmented_term_counts_from(stable(weights), inputs.lexicon, ["app_id"]))
     lengths = profiles.groupBy("app_id").agg(F.sqrt(F.sum(F.col("cnt") * F.col("cnt"))).alias("length"))
-    a, b = (profiles.select("term", F.col("app_id").alias(end), F.col("cnt").alias(f"{end}_cnt")) for end in "ab")
-    common = a.join(b, "term").where("a < b").groupBy("a", "b").agg(F.sum(F.col("a_cnt") * F.col("b_cnt")).alias("common"))
+    # numbered in the order of app_id, so that numbers break ties as the ids would
+    tenants = stable(lengths.orderBy("app_id").withColumn("number", F.monotonically_increasing_id()))
+    common = _common_counts(profiles.join(tenants, "app_id").select("number", "term", "cnt"))
     for end in "ab":
-        common = common.join(lengths.select(F.col("app_id").alias(end), F.col("length").alias(f"{end}_length")), end)
+        common = common.join(tenants.select(F.col("number").alias(end), F.col("length").alias(f"{end}_length")), end)
     cosine = F.least(F.lit(1.0), F.round(F.col("common") / (F.col("a_length") * F.col("b_length")), 9))
     both = F.array(
-        F.struct(F.col("a").alias("app_id"), F.col("b").alias("similar_app_id")),
-        F.struct(F.col("b").alias("app_id"), F.col("a").alias("similar_app_id")),
+        F.struct(F.col("a").alias("number"), F.col("b").alias("similar")),
+        F.struct(F.col("b").alias("number"), F.col("a").alias("similar")),
     )
     found = common.select(F.inline(both), cosine.alias("similarity")).where("similarity > 0")
-    best = Window.partitionBy("app_id").orderBy(F.desc("similarity"), "similar_app_id")
+    best = Window.partitionBy("number").orderBy(F.desc("similarity"), "similar")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    ranked = ranked.join(tenants.select("number", "app_id"), "number")
+    ranked = ranked.join(tenants.select(F.col("number").alias("similar"), F.col("app_id").alias("similar_app_id")), "similar")
     return ranked.select("app_id", "rank", "similar_app_id", "similarity")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 from collections import Counter, defaultdict
 
@@ -124,6 +125,36 @@ def test_tenant_lookalikes(spark):
     assert {(r[0], r[1]): (r[2], r[3]) for r in found} == wanted and wanted
 
 
+def test_common_counts_of_tenants(spark):
+    """Sums with neighbouring tenants share a row, across blocks and gaps in the numbers too."""
+    counts = {(n, t): n % 5 + t for n in [*range(40), 1 << 33, (1 << 33) + 17] for t in range(4) if (n + t) % 3}
+    profiles = spark.createDataFrame([(n, str(t), c) for (n, t), c in counts.items()], "number long, term string, cnt long")
+    wanted = Counter()
+    for (a, t), c in counts.items():
+        for (b, u), d in counts.items():
+            if a < b and t == u:
+                wanted[a, b] += c * d
+    common = words._common_counts(profiles)
+    assert sorted((r["a"], r["b"], r["common"]) for r in common.collect()) == sorted((*pair, n) for pair, n in wanted.items())
+    plan = common._jdf.queryExecution().optimizedPlan().toString()
+    assert f"common_{words.BLOCK - 1}" in plan
+
+
+def test_tenant_lookalikes_of_odd_lists(spark, tmp_path):
+    """A tenant listed twice counts once; one without searches has no row; ties go by app_id."""
+    view = "_id string, c1 string, created_at timestamp_ntz, referer string, agent string, brand string, host array<string>"
+    at = datetime.datetime(2024, 3, 1, 9)
+    searched = [("c", "好人"), ("a", "好人"), ("b", "好人"), ("b", "好人"), ("d", "x"), ("f", ""), ("unlisted", "好人"), (None, "好人")]
+    rows = [(str(i), tenant, at, f"https://s.example/?word={phrase}", None, None, None) for i, (tenant, phrase) in enumerate(searched)]
+    rows += [("no day", "d", None, "https://s.example/?word=好人", None, None, None), ("no referer", "e", at, None, None, None, None)]
+    spark.createDataFrame(rows, view).write.parquet(f"{tmp_path}/pageviews.parquet")
+    spark.createDataFrame([(t,) for t in "abbcdef"], "app_id string").write.parquet(f"{tmp_path}/tenants.parquet")
+    spark.createDataFrame([("好人", 3, "n")], "word string, freq long, tag string").write.parquet(f"{tmp_path}/dictionary.parquet")
+    found = sorted(tuple(r) for r in words.tenant_lookalikes(spark, str(tmp_path), k=2).collect())
+    near = {"a": "bc", "b": "ac", "c": "ab"}
+    assert found == [(t, rank, other, 1.0) for t, others in near.items() for rank, other in enumerate(others, 1)]
+
+
 def test_search_and_forum_words(spark, inputs, lexicon):
     wanted = defaultdict(lambda: [0, 0])
     for r in search.segmented_term_counts(spark, data_dir(SCALE)).collect():
