@@ -152,23 +152,28 @@ def sword_position_sums(scored_lines: DataFrame, keys: list[str]) -> DataFrame:
     return _position_sums(scored_lines, [*keys, "sword"])
 
 
-def tag_sums_from_phrases(phrase_sums: DataFrame, lexicon, keys: list[str]) -> DataFrame:
+def tag_sums_from_phrases(phrase_sums: DataFrame, lexicon, keys: list[str], together: bool = False) -> DataFrame:
     """Tag position sums from phrase position sums.
 
     Each best-path token of a phrase is one occurrence of that tag in every
     line holding the phrase, so the phrase's sums add once per token.  The
-    result has the shape of :func:`tag_position_sums`.
+    result has the shape of :func:`tag_position_sums`.  With ``together`` all
+    blocks of a key and tag are in one partition, so that profiles are made
+    from them without another shuffle.
     """
     phrase_sums = stable(phrase_sums)  # used twice: for the phrases to cut, and for their sums
     tags = seg.best_path_arrays(phrase_sums.select(F.col("sword").alias("phrase")), lexicon)
     joined = phrase_sums.join(tags, phrase_sums["sword"] == tags["phrase"])
     exploded = joined.select(*keys, "block", *MEASURES, F.explode("tokens").alias("tag"))
+    if together:
+        exploded = exploded.repartition(*keys, "tag")
     return exploded.groupBy(*keys, "tag", "block").agg(*[F.sum(m).cast("bigint").alias(m) for m in MEASURES])
 
 
 def profiles_of_lines(scored_lines: DataFrame, lexicon, keys: list[str]) -> DataFrame:
     """``*keys, tag, cnt, means`` from scored, weighted lines."""
-    return profiles_from_sums(tag_sums_from_phrases(sword_position_sums(scored_lines, keys), lexicon, keys), keys)
+    sums = tag_sums_from_phrases(sword_position_sums(scored_lines, keys), lexicon, keys, together=True)
+    return profiles_from_sums(sums, keys)
 
 
 def listed_trace_lines(trace_lines: DataFrame, files: DataFrame) -> DataFrame:

@@ -226,3 +226,15 @@ def test_long_traces_share_rows_of_sums(spark):
     (row,) = EP.E.profiles_from_sums(by_tag, ["file_name"]).collect()
     assert row["cnt"] == sum(r["occ"] for r in sums.where("block = 0").collect())
     assert len(row["means"]) == 19 and row["means"][1:] == [2 / row["cnt"]] * 18
+
+
+def test_profiles_are_made_where_their_sums_are(spark):
+    """One shuffle by file and tag serves the sums and the profiles, with repeated, malformed and missing lines."""
+    rows = [("m", "书 书\t1000\t5000")] * 2 + [("m", "\t100"), ("m", "书\tx"), ("m", None), ("n", "书"), (None, "书\t-1")]
+    dictionary = spark.createDataFrame([("书", 3, "n")], "word string, freq long, tag string")
+    scored = EP.E.scored(EP.E.weighted_lines(spark.createDataFrame(rows, "file_name string, line string"), ["file_name"]))
+    profiles = EP.E.profiles_of_lines(scored, dictionary, ["file_name"])
+    found = {(r["file_name"], r["tag"]): (r["cnt"], r["means"]) for r in profiles.collect()}
+    assert found == {("m", "书"): (4, [1, 2]), ("m", " "): (2, [1, 2]), ("n", "书"): (1, []), (None, "书"): (1, [5])}
+    plan = profiles._jdf.queryExecution().executedPlan().toString()
+    assert "partial_sum(occ" in plan[: plan.index("Exchange")], plan
